@@ -1,0 +1,75 @@
+"""Frequent items from bounded memory (mergeable Misra-Gries summaries).
+
+Each task folds its rows into at most ``k`` counters: rows arrive in Arrow batches, a batch's
+value counts (vectorised in pandas) are added to the counters and, whenever more than ``k``
+remain, the (k+1)-th largest count is subtracted from all and non-positive counters dropped.
+Every counter then under-counts its item by at most rows_in_task / (k + 1). The per-task
+summaries are added per item by a Spark aggregation, so the merged estimate of any item
+under-counts it by at most N / (k + 1) over N rows, and never over-counts it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_NULL_KEY = "\u0000null"
+
+
+def _fold(counters: pd.Series, k: int) -> pd.Series:
+    if len(counters) <= k:
+        return counters
+    cut = counters.nlargest(k + 1).iloc[-1]
+    counters = counters - cut
+    return counters[counters > 0]
+
+
+def frequent_item_summaries(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Per task, at most ``k`` (value, count) counters plus the task's row count.
+
+    Returns rows (``value`` string, ``is_null`` boolean, ``n`` long, ``rows`` long) where the
+    row with ``rows`` set carries the task's row count and no value.
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            values = pdf[col].astype(object).where(pdf[col].notna(), _NULL_KEY)
+            rows += len(values)
+            counters = _fold(counters.add(values.value_counts(), fill_value=0).astype("int64"), k)
+        keys = counters.index.to_series()
+        yield pd.DataFrame(
+            {
+                "value": keys.where(keys != _NULL_KEY, None).tolist() + [None],
+                "is_null": (keys == _NULL_KEY).tolist() + [None],
+                "n": counters.astype("int64").tolist() + [0],
+                "rows": [0] * len(counters) + [rows],
+            }
+        )
+
+    return df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+        summarize, "value string, is_null boolean, n long, rows long"
+    )
+
+
+def heavy_hitters(df: DataFrame, col: str, share: float, k: int) -> DataFrame:
+    """Values whose estimated count is at least ``share`` of all rows, with the estimate.
+
+    Over N rows, every value with at least ``share * N + N / (k + 1)`` rows is reported, none
+    with fewer than ``share * N`` rows is, and each estimate is within N / (k + 1) below the
+    true count. Returns (``col``, ``n_est`` double).
+    """
+    summaries = frequent_item_summaries(df, col, k)
+    total = summaries.select(F.sum("rows")).scalar()
+    merged = (
+        summaries.where(F.col("is_null").isNotNull())
+        .groupBy("value", "is_null")
+        .agg(F.sum("n").alias("n_est"))
+    )
+    return merged.where(F.col("n_est") >= F.lit(share) * total).select(
+        F.when(~F.col("is_null"), F.col("value")).alias(col), F.col("n_est").cast("double").alias("n_est")
+    )
