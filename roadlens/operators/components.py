@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import checkpoint_dir
+
 
 def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label each ``node`` of ``edges`` (node, via) with the smallest node of its component.
 
     Returns (``node``, ``component``).
     """
+    checkpoint_dir(edges.sparkSession)
     edges = edges.select(node, via).distinct().checkpoint()
     labels = edges.groupBy(node).agg(F.min(node).alias("component"))
     while True:

@@ -1,12 +1,15 @@
 """Where jobs keep their durable intermediate state.
 
 Streaming checkpoints, saved models and lineage-cutting tables live under the shared folder the
-cluster names in ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``). Jobs never fall
-back to a machine-local temporary folder: on a cluster that would not survive a lost executor.
+cluster names in ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``). On a cluster
+without that setting the jobs refuse to run rather than fall back to a machine-local folder,
+which would not survive a lost executor; only a local-mode session, which runs on one machine,
+gets a folder of its own when none is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +24,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so a folder of its own is reachable by every task.
+        local = tempfile.mkdtemp(prefix="roadlens-checkpoints-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a directory every executor can reach."
