@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ def exclude_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
 def matching(df: DataFrame, cols: Iterable[str], keyword: str, ignore_case: bool = False) -> DataFrame:
     """Keep rows where any of ``cols`` contains ``keyword``.
 
-    Case-sensitive and unanchored by default; the test is ``contains``, which Parquet readers
-    receive as a pushed ``StringContains`` filter when a single column is tested.
+    Case-sensitive and unanchored by default. The case-sensitive test is a bare ``contains``
+    (a NULL column yields NULL, which ``where`` drops), so Spark hands it to the scan as a
+    pushed ``StringContains`` filter.
     """
-    return df.where(any_contains(cols, keyword, ignore_case))
+    if ignore_case:
+        return df.where(any_contains(cols, keyword, ignore_case=True))
+    return df.where(reduce(or_, [F.col(c).contains(keyword) for c in cols]))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions import any_contains, casualties, damage_level
+from roadlens.functions import casualties, damage_level
 from roadlens.operators import (
     count_by,
     credited_sum,
@@ -110,7 +110,7 @@ def ethnicity_pairs(
 
 def factor_zip_pairs(units: DataFrame, persons: DataFrame, keyword: str) -> DataFrame:
     """(person, unit) pairs sharing a crash per driver ZIP, units citing ``keyword``."""
-    flagged = units.where(any_contains(FACTOR_COLUMNS, keyword))
+    flagged = matching(units, FACTOR_COLUMNS, keyword)
     zips = persons.where(F.col("DRVR_ZIP").isNotNull())
     return pair_counts(flagged, zips, "CRASH_ID", [], ["DRVR_ZIP"])
 
