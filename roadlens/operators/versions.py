@@ -27,3 +27,12 @@ def latest_versions(
     if first_col:
         cols.append(F.col(first_col))
     return out.select(*cols)
+
+
+def merge_versions(current: DataFrame, deliveries: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Upsert ``deliveries`` into the ``current`` table: per key the later ``order_col`` wins.
+
+    Applying the same deliveries twice, in another order or split into other batches gives the
+    same table, because the result only depends on the set of rows seen.
+    """
+    return latest_versions(current.unionByName(deliveries), key, order_col)
