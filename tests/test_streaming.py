@@ -83,3 +83,20 @@ def test_report_stream_final_state(spark, odd_dir, scratch_dir):
         release(3)
     final = jobs.run_report_stream(spark, sources, work, out, max_files_per_trigger=1)
     assert_same(final, odd_dir, jobs.STREAM_CRASH_REPORT_SQL)
+
+
+def test_current_table_upserts_and_replays(spark, sf001, scratch_dir):
+    from roadlens.plans import crash_feed
+    from roadlens.sources import read_table
+    from roadlens.streaming import current_table
+
+    live, release = staged(sf001, "crashes", scratch_dir, 4, 2)
+    table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
+    current_table.run_current_table(spark, live, table, ck, max_files_per_trigger=1)
+    release(4)
+    current_table.run_current_table(spark, live, table, ck, max_files_per_trigger=1)
+    result = current_table.read_current(spark, table)
+    assert_same(result, sf001, crash_feed.LATEST_CRASH_VERSIONS_SQL)
+    # Re-applying a batch that was already applied changes nothing.
+    again = current_table.upsert_batch(spark, table, read_table(spark, sf001, "crashes"), 99)
+    assert normalized(spark.read.parquet(again).collect()) == normalized(result.collect())
