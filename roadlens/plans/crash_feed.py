@@ -111,6 +111,26 @@ def crash_day_hour_profile_of(crashes: DataFrame) -> DataFrame:
     )
 
 
+def severity_by_speed_limit_of(crashes: DataFrame) -> DataFrame:
+    """Crashes and fatal crashes per posted speed limit; NULL, 0 and negatives mean unknown."""
+    cur = current_crashes(crashes)
+    limit = F.when(F.col("CRASH_SPEED_LIMIT") > 0, F.col("CRASH_SPEED_LIMIT"))
+    return _fatal_share(cur.groupBy(limit.alias("speed_limit")))
+
+
+def county_fatality_rate_of(crashes: DataFrame) -> DataFrame:
+    """Crashes, fatal crashes and the fatal share per county."""
+    return _fatal_share(current_crashes(crashes).groupBy("CNTY_NAME"))
+
+
+def _fatal_share(grouped) -> DataFrame:
+    out = grouped.agg(
+        F.count(F.lit(1)).alias("n_crashes"),
+        F.count(F.when(is_killed("CRASH_SEV_ID"), 1)).alias("n_fatal"),
+    )
+    return out.withColumn("fatal_share", F.col("n_fatal").cast("double") / F.col("n_crashes"))
+
+
 # Jobs over a data directory -------------------------------------------------------------------
 
 
@@ -158,6 +178,40 @@ def crash_day_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return crash_day_hour_profile_of(_crashes(spark, data_dir))
 
 
+def crash_severity_by_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, fatal crashes and fatal share per posted speed limit (unknown limits as NULL)."""
+    return severity_by_speed_limit_of(_crashes(spark, data_dir))
+
+
+def county_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, fatal crashes and fatal share per county, each crash by its current version."""
+    return county_fatality_rate_of(_crashes(spark, data_dir))
+
+
+def body_style_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per body style, the crashes its units were in and how many of them are currently fatal.
+
+    Units are reduced to distinct (crash, body style) pairs before the join with the current
+    crash versions, so a crash counts once per style however many such units it has; units of
+    crashes missing from the feed are left out.
+    """
+    styles = (
+        read_table(spark, data_dir, "crash_units")
+        .where(F.col("CRASH_ID").isNotNull())
+        .select("CRASH_ID", "VEH_BODY_STYL_ID")
+        .distinct()
+    )
+    fatal = current_crashes(_crashes(spark, data_dir)).select(
+        "CRASH_ID", is_killed("CRASH_SEV_ID").cast("int").alias("_fatal")
+    )
+    return _fatal_share_from_flag(styles.join(fatal, "CRASH_ID").groupBy("VEH_BODY_STYL_ID"))
+
+
+def _fatal_share_from_flag(grouped) -> DataFrame:
+    out = grouped.agg(F.count(F.lit(1)).alias("n_crashes"), F.sum("_fatal").cast("long").alias("n_fatal"))
+    return out.withColumn("fatal_share", F.col("n_fatal").cast("double") / F.col("n_crashes"))
+
+
 # DuckDB SQL of the same results -----------------------------------------------------------------
 
 _CURRENT_SQL = """
@@ -234,3 +288,26 @@ SELECT CAST(isodow(crash_day) AS INTEGER) AS weekday,
        COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS n_fatal
 FROM state GROUP BY 1, 2
 """
+
+CRASH_SEVERITY_BY_SPEED_LIMIT_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT CASE WHEN CRASH_SPEED_LIMIT > 0 THEN CRASH_SPEED_LIMIT END AS speed_limit, COUNT(*) AS n_crashes,
+       COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS n_fatal,
+       CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
+FROM state GROUP BY 1
+"""
+
+COUNTY_FATALITY_RATE_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT CNTY_NAME, COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS n_fatal,
+       CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
+FROM state GROUP BY 1
+"""
+
+BODY_STYLE_FATAL_CRASHES_SQL = f"""
+WITH {_CURRENT_SQL},
+styles AS (SELECT DISTINCT CRASH_ID, VEH_BODY_STYL_ID FROM crash_units WHERE CRASH_ID IS NOT NULL)
+SELECT VEH_BODY_STYL_ID, COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS n_fatal,
+       CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
+FROM styles JOIN state USING (CRASH_ID) GROUP BY 1
+"""

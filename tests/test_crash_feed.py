@@ -12,6 +12,9 @@ CASES = [
     (crash_feed.agency_late_share, crash_feed.AGENCY_LATE_SHARE_SQL),
     (crash_feed.fatal_crash_grid, crash_feed.FATAL_CRASH_GRID_SQL),
     (crash_feed.crash_day_hour_profile, crash_feed.CRASH_DAY_HOUR_PROFILE_SQL),
+    (crash_feed.crash_severity_by_speed_limit, crash_feed.CRASH_SEVERITY_BY_SPEED_LIMIT_SQL),
+    (crash_feed.county_fatality_rate, crash_feed.COUNTY_FATALITY_RATE_SQL),
+    (crash_feed.body_style_fatal_crashes, crash_feed.BODY_STYLE_FATAL_CRASHES_SQL),
 ]
 
 
@@ -22,7 +25,7 @@ def test_matches_sql(spark, job, sql, scale, sf001, odd_dir):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
-def test_percentiles_independent_of_session_time_zone(spark, sf001):
+def test_calendar_fields_independent_of_session_time_zone(spark, sf001):
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
     try:
         shifted = sorted(crash_feed.crash_day_hour_profile(spark, sf001).collect())
