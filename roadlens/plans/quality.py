@@ -26,21 +26,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _unpivot(wide: DataFrame, table: str, columns: list[str], fields: list[str]) -> DataFrame:
-    """Turn one wide row of ``<field>__<column>`` aggregates into one row per column."""
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(table).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    *[F.col(f"{f}__{c}").alias(f) for f in fields],
-                )
-                for c in columns
-            ]
-        )
+def _cells(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per (column, value) cell: ``column_name`` and ``v``, the value as exact text.
+
+    Values are compared as their text: timestamps as epoch microseconds and doubles with
+    negative zero folded into zero, so equal values give equal text.
+    """
+
+    def as_text(c: str, dtype: str) -> F.Column:
+        if dtype == "timestamp":
+            return F.unix_micros(F.col(c)).cast("string")
+        if dtype == "double":
+            return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).cast("string")
+        return F.col(c).cast("string")
+
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c, t).alias("v")) for c, t in columns])
     )
-    return wide.select(rows.alias("r")).select("r.*")
+    return df.select(cells.alias("cell")).select("cell.*")
 
 
 def distinct_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,38 +107,45 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placeholder_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per text column of every table: NULL, blank, NA and UNKNOWN counts."""
+    """Per text column of every table: NULL, blank, NA and UNKNOWN counts.
+
+    Each table is unpivoted into (column, value) cells and counted per column, so the
+    aggregation has five counters per column instead of five per column in one wide row.
+    """
     frames = []
-    fields = ["n_rows", "n_null", "n_blank", "n_na", "n_unknown"]
     for name in ALL_TABLES:
         df = read_table(spark, data_dir, name)
-        text_cols = [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, T.StringType)]
-        aggs = []
-        for c in text_cols:
-            norm = trimmed_upper(c)
-            aggs += [
-                _n().alias(f"n_rows__{c}"),
-                F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_null__{c}"),
-                F.count(F.when(F.trim(F.col(c)) == "", 1)).alias(f"n_blank__{c}"),
-                F.count(F.when(norm == "NA", 1)).alias(f"n_na__{c}"),
-                F.count(F.when(norm == "UNKNOWN", 1)).alias(f"n_unknown__{c}"),
-            ]
-        frames.append(_unpivot(df.agg(*aggs), name, text_cols, fields))
+        text_cols = [(f.name, "string") for f in SCHEMAS[name].fields if isinstance(f.dataType, T.StringType)]
+        cells = _cells(df, text_cols)
+        norm = trimmed_upper("v")
+        frames.append(
+            cells.groupBy("column_name").agg(
+                _n().alias("n_rows"),
+                F.count(F.when(F.col("v").isNull(), 1)).alias("n_null"),
+                F.count(F.when(F.trim(F.col("v")) == "", 1)).alias("n_blank"),
+                F.count(F.when(norm == "NA", 1)).alias("n_na"),
+                F.count(F.when(norm == "UNKNOWN", 1)).alias("n_unknown"),
+            ).select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_blank", "n_na", "n_unknown")
+        )
     return _union(frames)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of every table: NULL count and number of distinct non-NULL values."""
+    """Per column of every table: NULL count and number of distinct non-NULL values.
+
+    Each table is unpivoted into (column, value) cells; cells are counted per distinct value
+    (partial aggregation absorbs repeats in every map task) and then per column.
+    """
     frames = []
     for name in ALL_TABLES:
         df = read_table(spark, data_dir, name)
-        aggs = []
-        for c in df.columns:
-            aggs += [
-                F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_null__{c}"),
-                F.count_distinct(F.col(c)).alias(f"n_distinct__{c}"),
-            ]
-        frames.append(_unpivot(df.agg(*aggs), name, df.columns, ["n_null", "n_distinct"]))
+        per_value = _cells(df, df.dtypes).groupBy("column_name", "v").agg(_n().alias("_c"))
+        frames.append(
+            per_value.groupBy("column_name").agg(
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("_c"))), F.lit(0)).cast("long").alias("n_null"),
+                F.count("v").alias("n_distinct"),
+            ).select(F.lit(name).alias("table_name"), "column_name", "n_null", "n_distinct")
+        )
     return _union(frames)
 
 
