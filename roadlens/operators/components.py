@@ -19,7 +19,11 @@ from roadlens.session import checkpoint_dir
 def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label each ``node`` of ``edges`` (node, via) with the smallest node of its component.
 
-    Returns (``node``, ``component``).
+    Each round takes the minimum label over node -> value -> node hops and then jumps every
+    label to its own label's label, so a chain of length L settles in about log2(L) rounds
+    rather than L. Labels only ever decrease and always name a node of the same component, so
+    at the fixed point every node carries its component's smallest node. Returns
+    (``node``, ``component``).
     """
     checkpoint_dir(edges.sparkSession)
     edges = edges.select(node, via).distinct().checkpoint()
@@ -27,12 +31,16 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     while True:
         via_min = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("_m"))
         hop = edges.join(via_min, via).groupBy(node).agg(F.min("_m").alias("_m"))
-        updated = (
-            labels.join(hop, node)
-            .select(node, F.least("component", "_m").alias("component"), (F.col("_m") < F.col("component")).alias("_changed"))
+        stepped = labels.join(hop, node).select(
+            node, F.least("component", "_m").alias("_c1"), F.col("component").alias("_c0")
+        )
+        parent = stepped.select(F.col(node).alias("_p"), F.col("_c1").alias("_pc"))
+        jumped = (
+            stepped.join(parent, stepped["_c1"] == parent["_p"])
+            .select(node, F.least("_c1", "_pc").alias("component"), "_c0")
             .checkpoint()
         )
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
+        changed = jumped.where(F.col("component") != F.col("_c0")).count()
+        labels = jumped.select(node, "component")
         if changed == 0:
             return labels

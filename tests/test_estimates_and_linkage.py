@@ -90,3 +90,14 @@ def test_components_on_a_chain(spark):
 def test_linked_groups_match_sql(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_same(linkage.linked_crash_groups(spark, d), d, linkage.LINKED_CRASH_GROUPS_SQL)
+
+
+def test_components_on_a_long_chain(spark):
+    # A made-up chain of 200 records linked pairwise, built in shuffled order.
+    n = 200
+    rows = []
+    for i in range(1, n):
+        rows += [(i, f"v{i}"), (i + 1, f"v{i}")]
+    edges = spark.createDataFrame(rows[::-1], "node long, via string").repartition(8)
+    got = dict(connected_components(edges, "node", "via").collect())
+    assert got == {i: 1 for i in range(1, n + 1)}
