@@ -3,17 +3,20 @@
 Records (for example crashes) link through attribute values (for example vehicle numbers) that
 several of them share. Labels start as each record's own id and are propagated by minimum over
 record -> value -> record hops, each hop an aggregation; iteration stops when no label changes.
-Every iteration is checkpointed to the session's checkpoint folder, so lineage stays short and
-a lost executor only recomputes the current step. No pairs of records are ever materialised:
-each value contributes one row per record it touches.
+Every round's labels are written as a table under the session's checkpoint folder and read
+back, so lineage stays one round long, each round is computed once, and a lost executor only
+recomputes the current round. No pairs of records are ever materialised: each value
+contributes one row per record it touches.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import checkpoint_dir
+from roadlens.session import job_dir
 
 
 def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
@@ -25,21 +28,23 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     at the fixed point every node carries its component's smallest node. Returns
     (``node``, ``component``).
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select(node, via).distinct().checkpoint()
+    spark = edges.sparkSession
+    work = job_dir(spark, "components")
+    edges.select(node, via).distinct().write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
     labels = edges.groupBy(node).agg(F.min(node).alias("component"))
-    while True:
+    for round_number in itertools.count():
         via_min = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("_m"))
         hop = edges.join(via_min, via).groupBy(node).agg(F.min("_m").alias("_m"))
         stepped = labels.join(hop, node).select(
             node, F.least("component", "_m").alias("_c1"), F.col("component").alias("_c0")
         )
         parent = stepped.select(F.col(node).alias("_p"), F.col("_c1").alias("_pc"))
-        jumped = (
-            stepped.join(parent, stepped["_c1"] == parent["_p"])
-            .select(node, F.least("_c1", "_pc").alias("component"), "_c0")
-            .checkpoint()
-        )
+        path = f"{work}/labels-{round_number}"
+        stepped.join(parent, stepped["_c1"] == parent["_p"]).select(
+            node, F.least("_c1", "_pc").alias("component"), "_c0"
+        ).write.parquet(path)
+        jumped = spark.read.parquet(path)
         changed = jumped.where(F.col("component") != F.col("_c0")).count()
         labels = jumped.select(node, "component")
         if changed == 0:
