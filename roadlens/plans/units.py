@@ -16,13 +16,8 @@ from roadlens.functions import (
     damage_level,
     lenient_int,
 )
-from roadlens.operators import credited_sum, pair_counts, rank_band, top_per_group
-from roadlens.plans.report import (
-    FACTOR_COLUMNS,
-    ethnicity_pairs,
-    factor_zip_pairs,
-    make_casualties,
-)
+from roadlens.operators import credited_sum, pair_counts, top_per_group
+from roadlens.plans.report import FACTOR_COLUMNS, ethnicity_pairs, make_casualties
 from roadlens.sources import read_table
 
 # Contributing-factor keywords counted by ``factor_keyword_unit_counts``.
