@@ -12,6 +12,7 @@ pruning, so each analysis reads only the columns it uses.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,14 +83,17 @@ def report_results(tables: Tables) -> dict[str, DataFrame]:
     return {folder: fn(tables).select(*cols) for folder, (fn, cols) in RESULTS.items()}
 
 
-def write_report(tables: Tables, out_dir: str) -> list[str]:
-    """Write the eight result folders under ``out_dir``; returns their paths."""
-    paths = []
-    for folder, df in report_results(tables).items():
-        path = f"{out_dir.rstrip('/')}/{folder}"
-        write_result(df, path)
-        paths.append(path)
-    return paths
+def write_report(tables: Tables, out_dir: str, concurrency: int = 8) -> list[str]:
+    """Write the eight result folders under ``out_dir``; returns their paths.
+
+    The eight writes are independent Spark jobs; up to ``concurrency`` of them are submitted at
+    once from a thread pool, so the cluster stays busy while one job is in a narrow final stage.
+    """
+    jobs = [(f"{out_dir.rstrip('/')}/{folder}", df) for folder, df in report_results(tables).items()]
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for future in [pool.submit(write_result, df, path) for path, df in jobs]:
+            future.result()
+    return [path for path, _ in jobs]
 
 
 def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -111,13 +115,13 @@ def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_report(
-    spark: SparkSession, in_dir: str, out_dir: str, input_format: str = "parquet"
+    spark: SparkSession, in_dir: str, out_dir: str, input_format: str = "parquet", concurrency: int = 8
 ) -> DataFrame:
     """The whole batch job: read the tables in ``in_dir``, write the report to ``out_dir``.
 
     Returns the written lines as (result, field_1, field_2).
     """
-    write_report(read_report_tables(spark, in_dir, input_format), out_dir)
+    write_report(read_report_tables(spark, in_dir, input_format), out_dir, concurrency)
     return read_report(spark, out_dir)
 
 
