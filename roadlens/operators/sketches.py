@@ -16,36 +16,31 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NULL_KEY = "\u0000null"
-
-
-def _fold(counters: pd.Series, k: int) -> pd.Series:
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    counters = counters - cut
-    return counters[counters > 0]
-
-
 def frequent_item_summaries(df: DataFrame, col: str, k: int) -> DataFrame:
     """Per task, at most ``k`` (value, count) counters plus the task's row count.
 
     Returns rows (``value`` string, ``is_null`` boolean, ``n`` long, ``rows`` long) where the
-    row with ``rows`` set carries the task's row count and no value.
+    row with ``rows`` set carries the task's row count and no value. The task function is a
+    self-contained closure, so executors need only pandas, not this package.
     """
+    null_key = "\u0000null"
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         rows = 0
         for pdf in batches:
-            values = pdf[col].astype(object).where(pdf[col].notna(), _NULL_KEY)
+            values = pdf[col].astype(object).where(pdf[col].notna(), null_key)
             rows += len(values)
-            counters = _fold(counters.add(values.value_counts(), fill_value=0).astype("int64"), k)
+            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
         keys = counters.index.to_series()
         yield pd.DataFrame(
             {
-                "value": keys.where(keys != _NULL_KEY, None).tolist() + [None],
-                "is_null": (keys == _NULL_KEY).tolist() + [None],
+                "value": keys.where(keys != null_key, None).tolist() + [None],
+                "is_null": (keys == null_key).tolist() + [None],
                 "n": counters.astype("int64").tolist() + [0],
                 "rows": [0] * len(counters) + [rows],
             }
@@ -62,14 +57,18 @@ def heavy_hitters(df: DataFrame, col: str, share: float, k: int) -> DataFrame:
     Over N rows, every value with at least ``share * N + N / (k + 1)`` rows is reported, none
     with fewer than ``share * N`` rows is, and each estimate is within N / (k + 1) below the
     true count. Returns (``col``, ``n_est`` double).
+
+    N is a plain row count of the input, evaluated as a scalar subquery: it needs no Python
+    and, over Parquet, reads only row-group metadata.
     """
-    summaries = frequent_item_summaries(df, col, k)
-    total = summaries.select(F.sum("rows")).scalar()
+    total = df.select(F.count(F.lit(1))).scalar()
     merged = (
-        summaries.where(F.col("is_null").isNotNull())
+        frequent_item_summaries(df, col, k)
+        .where(F.col("is_null").isNotNull())
         .groupBy("value", "is_null")
         .agg(F.sum("n").alias("n_est"))
     )
-    return merged.where(F.col("n_est") >= F.lit(share) * total).select(
+    kept = merged.where(F.col("n_est") >= F.lit(share) * total)
+    return kept.select(
         F.when(~F.col("is_null"), F.col("value")).alias(col), F.col("n_est").cast("double").alias("n_est")
     )

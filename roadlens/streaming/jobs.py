@@ -95,35 +95,42 @@ def stream_unit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_SCHEMA = "CRASH_ID long, alert_received timestamp, CRASH_DATE timestamp"
 
 
-def _first_alert(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the earliest fatal delivery of a crash the first time the crash is seen fatal."""
-    if state.exists:
-        return
-    deliveries = pd.concat(list(batches), ignore_index=True)
-    first = deliveries.loc[deliveries["RPT_RECEIVED_TS"].idxmin()]
-    state.update((first["RPT_RECEIVED_TS"],))
-    yield pd.DataFrame(
-        {
-            "CRASH_ID": [key[0]],
-            "alert_received": [first["RPT_RECEIVED_TS"]],
-            "CRASH_DATE": [first["CRASH_DATE"]],
-        }
-    )
-
-
 def fatal_alerts(crashes: DataFrame) -> DataFrame:
     """Alerts for crashes reported fatal, each crash once.
 
     Only ``KILLED`` deliveries reach the stateful step (well under one percent of the feed), so
-    the per-crash Python function runs for fatal crashes only; its state is one timestamp.
+    the per-crash Python function runs for fatal crashes only; its state is one timestamp. The
+    function is a self-contained closure, so executors need only pandas, not this package.
     """
+
+    def first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Emit the earliest fatal delivery the first time the crash is seen fatal; batches are
+        # scanned one at a time keeping only the earliest row.
+        if state.exists:
+            return
+        first = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            candidate = pdf.loc[pdf["RPT_RECEIVED_TS"].idxmin()]
+            if first is None or candidate["RPT_RECEIVED_TS"] < first["RPT_RECEIVED_TS"]:
+                first = candidate
+        if first is None:
+            return
+        state.update((first["RPT_RECEIVED_TS"],))
+        yield pd.DataFrame(
+            {
+                "CRASH_ID": [key[0]],
+                "alert_received": [first["RPT_RECEIVED_TS"]],
+                "CRASH_DATE": [first["CRASH_DATE"]],
+            }
+        )
+
     fatal = crashes.where(F.col("CRASH_SEV_ID") == "KILLED").select(
         "CRASH_ID", "RPT_RECEIVED_TS", "CRASH_DATE"
     )
     return fatal.groupBy("CRASH_ID").applyInPandasWithState(
-        _first_alert,
+        first_alert,
         outputStructType=ALERT_SCHEMA,
         stateStructType="first_received timestamp",
         outputMode="append",
