@@ -100,3 +100,13 @@ def test_current_table_upserts_and_replays(spark, sf001, scratch_dir):
     # Re-applying a batch that was already applied changes nothing.
     again = current_table.upsert_batch(spark, table, read_table(spark, sf001, "crashes"), 99)
     assert normalized(spark.read.parquet(again).collect()) == normalized(result.collect())
+
+
+def test_daily_state_stays_within_the_horizon(spark, sf001, scratch_dir):
+    live, _ = staged(sf001, "crashes", scratch_dir, 12, 12)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    query = jobs.run_daily_ledger(spark, live, out, ck, max_files_per_trigger=1)
+    kept = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+    keys = spark.read.schema(jobs.LEDGER_SCHEMA).parquet(out).where("new_crash = 1").count()
+    assert keys > 0
+    assert kept < keys / 4
