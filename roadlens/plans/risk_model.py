@@ -11,6 +11,7 @@ loads it back, so a later run can score new persons with the same model.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -87,9 +88,17 @@ def risk_pipeline() -> Pipeline:
 
 
 def train_risk_model(persons: DataFrame, model_path: str) -> PipelineModel:
-    """Fit the pipeline on the training rows only and save it to ``model_path``."""
-    train = labelled_persons(persons).where(~is_holdout())
-    model = risk_pipeline().fit(train)
+    """Fit the pipeline on the training rows only and save it to ``model_path``.
+
+    The training rows are persisted (memory, spilling to disk) for the duration of the fit: the
+    indexer pass and the optimiser's passes then read them instead of recomputing the join with
+    the per-crash context each time. A lost block is recomputed from lineage.
+    """
+    train = labelled_persons(persons).where(~is_holdout()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = risk_pipeline().fit(train)
+    finally:
+        train.unpersist()
     model.write().overwrite().save(model_path)
     return model
 
