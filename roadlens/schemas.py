@@ -1,7 +1,7 @@
 """Fixed column schemas of the crash tables.
 
 Columns bind by position when the tables arrive as CSV, so the order below is
-part of the data contract and must not change.
+part of the file format and must not change.
 """
 
 from __future__ import annotations
