@@ -63,7 +63,9 @@ RESULTS: dict[str, tuple[Callable[[Tables], DataFrame], tuple[str, ...]]] = {
 }
 
 
-def read_report_tables(spark: SparkSession, in_dir: str, input_format: str = "parquet") -> dict[str, DataFrame]:
+def read_report_tables(
+    spark: SparkSession, in_dir: str, input_format: str = "parquet", multi_line: bool = True
+) -> dict[str, DataFrame]:
     """The four report tables from ``in_dir`` with their fixed schemas.
 
     ``parquet`` reads ``<table>.parquet``; ``csv`` reads ``<table>.csv`` positionally.
@@ -72,7 +74,7 @@ def read_report_tables(spark: SparkSession, in_dir: str, input_format: str = "pa
         return {name: read_table(spark, in_dir, name) for name in CHILD_TABLES}
     if input_format == "csv":
         return {
-            name: read_csv_table(spark, f"{in_dir.rstrip('/')}/{name}.csv", name)
+            name: read_csv_table(spark, f"{in_dir.rstrip('/')}/{name}.csv", name, multi_line)
             for name in CHILD_TABLES
         }
     raise ValueError(f"unknown input format {input_format!r}")

@@ -28,13 +28,15 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
     """Read one crash table from CSV at ``path`` (a file or a folder of files).
 
-    ``multiLine`` lets a quoted field span lines, as free-text columns may; each file is then
-    read by one task, so large inputs should arrive as many files.
+    With ``multi_line`` a quoted field may span lines, as free-text columns can; each file is
+    then read by a single task, so large inputs should arrive as many files. Inputs known to
+    hold no line breaks inside fields can pass ``multi_line=False`` to split large files.
     """
-    return spark.read.options(**CSV_READ_OPTIONS).schema(SCHEMAS[name]).csv(path)
+    options = dict(CSV_READ_OPTIONS, multiLine="true" if multi_line else "false")
+    return spark.read.options(**options).schema(SCHEMAS[name]).csv(path)
 
 
 def write_csv_table(df: DataFrame, path: str, header: bool = True) -> None:

@@ -73,3 +73,12 @@ def test_result_sink_format_and_overwrite(spark, scratch_dir):
     lines = sorted(r.line for r in read_result_lines(spark, path).collect())
     assert lines == sorted(['RED,3', ',1', '"",2', '"A, B",4', '"say ""x""",5', ' sp ,6'])
     assert not os.path.exists(os.path.join(path, "part-old.csv"))
+
+
+def test_single_line_mode_reads_the_same_when_no_field_breaks_lines(spark, odd_dir, scratch_dir):
+    table = read_table(spark, odd_dir, "crash_charges")
+    path = os.path.join(scratch_dir, "charges.csv")
+    write_csv_table(table.repartition(3), path)
+    a = normalized(read_csv_table(spark, path, "crash_charges").collect())
+    b = normalized(read_csv_table(spark, path, "crash_charges", multi_line=False).collect())
+    assert a == b
