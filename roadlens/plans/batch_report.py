@@ -26,6 +26,14 @@ from roadlens.sources.sinks import RESULT_WRITE_OPTIONS
 
 Tables = Mapping[str, DataFrame]
 
+# File names under which the crash extract delivers the four tables as CSV.
+DELIVERED_CSV_NAMES = {
+    "crash_units": "Units_use.csv",
+    "crash_persons": "Primary_Person_use.csv",
+    "crash_damages": "Damages_use.csv",
+    "crash_charges": "Charges_use.csv",
+}
+
 # Result folder -> (analysis over the four tables, the columns written).
 RESULTS: dict[str, tuple[Callable[[Tables], DataFrame], tuple[str, ...]]] = {
     "Number_Of_Crashes_With_Males_Killed.csv": (
@@ -68,18 +76,31 @@ def read_report_tables(
 ) -> dict[str, DataFrame]:
     """The four report tables from ``in_dir`` with their fixed schemas.
 
-    ``parquet`` reads ``<table>.parquet``; ``csv`` reads ``<table>.csv`` positionally.
+    ``parquet`` reads ``<table>.parquet``; ``csv`` reads ``<table>.csv`` positionally, or the
+    file name the extract is delivered under (``Units_use.csv`` and so on) when that is the one
+    present.
     """
     if input_format == "parquet":
         return {name: read_table(spark, in_dir, name) for name in CHILD_TABLES}
     if input_format == "csv":
         return {
-            name: read_csv_table(spark, f"{in_dir.rstrip('/')}/{name}.csv", name, multi_line)
+            name: read_csv_table(spark, _csv_path(spark, in_dir, name), name, multi_line)
             for name in CHILD_TABLES
         }
     raise ValueError(f"unknown input format {input_format!r}")
 
 
+def _csv_path(spark: SparkSession, in_dir: str, name: str) -> str:
+    base = in_dir.rstrip("/")
+    own = f"{base}/{name}.csv"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(own)
+    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if fs.exists(path):
+        return own
+    return f"{base}/{DELIVERED_CSV_NAMES[name]}"
+
+
 def report_results(tables: Tables) -> dict[str, DataFrame]:
     """The eight results, projected to the columns each folder holds."""
     return {folder: fn(tables).select(*cols) for folder, (fn, cols) in RESULTS.items()}
@@ -117,13 +138,18 @@ def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_report(
-    spark: SparkSession, in_dir: str, out_dir: str, input_format: str = "parquet", concurrency: int = 8
+    spark: SparkSession,
+    in_dir: str,
+    out_dir: str,
+    input_format: str = "parquet",
+    concurrency: int = 8,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The whole batch job: read the tables in ``in_dir``, write the report to ``out_dir``.
 
     Returns the written lines as (result, field_1, field_2).
     """
-    write_report(read_report_tables(spark, in_dir, input_format), out_dir, concurrency)
+    write_report(read_report_tables(spark, in_dir, input_format, multi_line), out_dir, concurrency)
     return read_report(spark, out_dir)
 
 

@@ -47,3 +47,17 @@ def test_rerun_replaces_stale_and_partial_folders(spark, sf0001, sf001, scratch_
     assert first == clean
     again = normalized(batch_report.run_report(spark, sf0001, out).collect())
     assert again == clean
+
+
+def test_delivered_csv_names_and_command_line(spark, odd_dir, scratch_dir, capsys):
+    from roadlens import report_cli
+
+    csv_dir = os.path.join(scratch_dir, "delivered")
+    for name, file_name in batch_report.DELIVERED_CSV_NAMES.items():
+        write_csv_table(read_table(spark, odd_dir, name), os.path.join(csv_dir, file_name))
+    out = os.path.join(scratch_dir, "cli_out")
+    report_cli.main(["--input", csv_dir, "--output", out, "--format", "csv"])
+    printed = capsys.readouterr().out.strip().splitlines()
+    expected = batch_report.run_report(spark, odd_dir, os.path.join(scratch_dir, "parquet_out")).collect()
+    assert len(printed) == len(expected)
+    assert sorted(os.listdir(out)) == sorted(batch_report.RESULTS)
