@@ -54,3 +54,27 @@ def test_dense_rank_band_brute_force(spark, values):
         if 2 <= (rank_of[m] if m is not None else null_rank) <= 3
     )
     assert got == expected
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([2018, 2019, 2020]), st.integers(-5_000_000_000, 2_000_000_000_000)),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_nearest_rank_select_brute_force(spark, rows):
+    from roadlens.operators.quantiles import nearest_rank_select
+
+    df = spark.createDataFrame(rows, "g int, v long")
+    fractions = {"p50": (50, 100), "p90": (90, 100), "p99": (99, 100), "p1": (1, 100)}
+    got = {(r.g, r._name): (r.v, r.n) for r in nearest_rank_select(df, ["g"], "v", fractions).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for gg, v in rows if gg == g)
+        n = len(values)
+        for name, (num, den) in fractions.items():
+            rank = -(-num * n // den)
+            expected[(g, name)] = (values[rank - 1], n)
+    assert got == expected
