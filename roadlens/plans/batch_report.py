@@ -34,38 +34,55 @@ DELIVERED_CSV_NAMES = {
     "crash_charges": "Charges_use.csv",
 }
 
-# Result folder -> (analysis over the four tables, the columns written).
-RESULTS: dict[str, tuple[Callable[[Tables], DataFrame], tuple[str, ...]]] = {
+def _desc(col: str) -> tuple[str, bool]:
+    return (col, False)
+
+
+def _asc(col: str) -> tuple[str, bool]:
+    return (col, True)
+
+
+# Result folder -> (analysis over the four tables, line order as (column, ascending), the
+# columns written). NULL sorts last either way.
+RESULTS: dict[str, tuple[Callable[[Tables], DataFrame], tuple[tuple[str, bool], ...], tuple[str, ...]]] = {
     "Number_Of_Crashes_With_Males_Killed.csv": (
         lambda t: report.fatal_crash_count(t["crash_persons"]),
+        (),
         ("n_crashes",),
     ),
     "Number_Of_TwoWheeler_Crashes.csv": (
         lambda t: report.body_style_unit_count(t["crash_units"]),
+        (),
         ("n_units",),
     ),
     "State_With_Highest_Female_Accidents.csv": (
         lambda t: report.top_license_states(t["crash_persons"]),
+        (_desc("n_persons"), _asc("DRVR_LIC_STATE_ID")),
         ("DRVR_LIC_STATE_ID",),
     ),
     "Vehicle_Make_ID.csv": (
         lambda t: report.make_injury_band(t["crash_units"]),
+        (_asc("rnk"), _asc("VEH_MAKE_ID")),
         ("VEH_MAKE_ID",),
     ),
     "Top_EthnicGroup_Per_BodyStyle.csv": (
         lambda t: report.top_ethnicity_by_body_style(t["crash_units"], t["crash_persons"]),
+        (_asc("VEH_BODY_STYL_ID"),),
         ("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"),
     ),
     "Top5ZipCodes_With_Alcohol_Based_Crashes.csv": (
         lambda t: report.top_zips_by_factor(t["crash_units"], t["crash_persons"]),
+        (_asc("rnk"), _asc("DRVR_ZIP")),
         ("DRVR_ZIP", "n_pairs"),
     ),
     "Count_Of_Distinct_CrashID.csv": (
         lambda t: report.insured_severe_crash_count(t["crash_units"], t["crash_damages"]),
+        (),
         ("n_crashes",),
     ),
     "TopFiveVehicleMakes.csv": (
         lambda t: report.top_speeding_makes(t["crash_units"], t["crash_persons"], t["crash_charges"]),
+        (_desc("n_units"), _asc("VEH_MAKE_ID")),
         ("VEH_MAKE_ID",),
     ),
 }
@@ -102,8 +119,18 @@ def _csv_path(spark: SparkSession, in_dir: str, name: str) -> str:
 
 
 def report_results(tables: Tables) -> dict[str, DataFrame]:
-    """The eight results, projected to the columns each folder holds."""
-    return {folder: fn(tables).select(*cols) for folder, (fn, cols) in RESULTS.items()}
+    """The eight results in line order, projected to the columns each folder holds.
+
+    Every result is small by construction (a count, a top-k list or one row per body style),
+    so ordering it is a sort of a handful of rows.
+    """
+    out = {}
+    for folder, (fn, order, cols) in RESULTS.items():
+        df = fn(tables)
+        if order:
+            df = df.orderBy(*[F.asc_nulls_last(c) if up else F.desc_nulls_last(c) for c, up in order])
+        out[folder] = df.select(*cols)
+    return out
 
 
 def write_report(tables: Tables, out_dir: str, concurrency: int = 8) -> list[str]:

@@ -61,3 +61,19 @@ def test_delivered_csv_names_and_command_line(spark, odd_dir, scratch_dir, capsy
     expected = batch_report.run_report(spark, odd_dir, os.path.join(scratch_dir, "parquet_out")).collect()
     assert len(printed) == len(expected)
     assert sorted(os.listdir(out)) == sorted(batch_report.RESULTS)
+
+
+def test_ranked_folders_are_written_in_rank_order(spark, sf001, scratch_dir):
+    from roadlens.plans import report
+    from roadlens.sources import read_table
+
+    out = os.path.join(scratch_dir, "ordered")
+    batch_report.run_report(spark, sf001, out)
+    folder = os.path.join(out, "TopFiveVehicleMakes.csv")
+    lines = []
+    for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
+        with open(os.path.join(folder, part)) as fh:
+            lines += [line.rstrip("\n") for line in fh]
+    tables = {n: read_table(spark, sf001, n) for n in ("crash_units", "crash_persons", "crash_charges")}
+    expected = report.top_speeding_makes(tables["crash_units"], tables["crash_persons"], tables["crash_charges"])
+    assert lines == ["" if r.VEH_MAKE_ID is None else r.VEH_MAKE_ID for r in expected.collect()]
