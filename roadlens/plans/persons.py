@@ -122,6 +122,41 @@ def unlicensed_driver_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def killed_by_restraint_and_airbag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows, killed persons and killed share per (restraint, airbag) pair."""
+    out = _persons(spark, data_dir).groupBy("PRSN_REST_ID", "PRSN_AIRBAG_ID").agg(
+        _n().alias("n_persons"), _killed_count().alias("n_killed")
+    )
+    return out.withColumn("killed_rate", F.col("n_killed").cast("double") / F.col("n_persons"))
+
+
+def charges_per_person_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ten-year age band: distinct persons, their charges and charges per person.
+
+    A person is a distinct (crash, unit, person) key of crash_persons, aged by the smallest
+    lenient age reading among its rows. Charges attach to persons on the full key; both sides are reduced to one row per key before the join, so the join is one-to-one.
+    Charges whose person is not in crash_persons are not counted.
+    """
+    key = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+    people = (
+        _persons(spark, data_dir)
+        .where(F.col("CRASH_ID").isNotNull())
+        .groupBy(*key)
+        .agg(F.min(person_age()).alias("age"))
+    )
+    charged = (
+        read_table(spark, data_dir, "crash_charges")
+        .where(F.col("CRASH_ID").isNotNull())
+        .groupBy(*key)
+        .agg(_n().alias("_c"))
+    )
+    band = (F.floor(F.col("age") / F.lit(10)) * F.lit(10)).cast("int")
+    out = people.join(charged, key, "left").groupBy(band.alias("age_band")).agg(
+        _n().alias("n_persons"), F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n_charges")
+    )
+    return out.withColumn("charges_per_person", F.col("n_charges").cast("double") / F.col("n_persons"))
+
+
 # DuckDB SQL of the same results -----------------------------------------------------------------
 
 _AGE_SQL = """CASE WHEN regexp_matches(trim(PRSN_AGE, ' '), '^[0-9]{1,3}$')
@@ -180,3 +215,23 @@ SELECT COUNT(*) AS n_crashes,
        COUNT(*) FILTER (WHERE CRASH_ID IN (SELECT CRASH_ID FROM crash_charges WHERE contains(CHARGE, 'LICENSE'))) AS n_charged
 FROM (SELECT DISTINCT CRASH_ID FROM crash_persons WHERE CRASH_ID IS NOT NULL AND DRVR_LIC_TYPE_ID = 'UNLICENSED')
 """
+
+KILLED_BY_RESTRAINT_AND_AIRBAG_SQL = """
+SELECT PRSN_REST_ID, PRSN_AIRBAG_ID, COUNT(*) AS n_persons,
+       COUNT(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS n_killed,
+       CAST(COUNT(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS killed_rate
+FROM crash_persons GROUP BY 1, 2
+"""
+
+CHARGES_PER_PERSON_BY_AGE_BAND_SQL = f"""
+WITH people AS (
+  SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, MIN({_AGE_SQL}) AS age
+  FROM crash_persons WHERE CRASH_ID IS NOT NULL GROUP BY 1, 2, 3),
+charged AS (
+  SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, COUNT(*) AS c FROM crash_charges WHERE CRASH_ID IS NOT NULL GROUP BY 1, 2, 3)
+SELECT CAST(10 * floor(age / 10) AS INTEGER) AS age_band, COUNT(*) AS n_persons,
+       CAST(coalesce(SUM(c), 0) AS BIGINT) AS n_charges,
+       CAST(coalesce(SUM(c), 0) AS DOUBLE) / COUNT(*) AS charges_per_person
+FROM people LEFT JOIN charged USING (CRASH_ID, UNIT_NBR, PRSN_NBR)
+GROUP BY 1
+"""

@@ -30,6 +30,8 @@ CASES = [
     (persons.alcohol_positive_by_license_state, persons.ALCOHOL_POSITIVE_BY_LICENSE_STATE_SQL),
     (persons.drug_positive_drivers, persons.DRUG_POSITIVE_DRIVERS_SQL),
     (persons.unlicensed_driver_crashes, persons.UNLICENSED_DRIVER_CRASHES_SQL),
+    (persons.killed_by_restraint_and_airbag, persons.KILLED_BY_RESTRAINT_AND_AIRBAG_SQL),
+    (persons.charges_per_person_by_age_band, persons.CHARGES_PER_PERSON_BY_AGE_BAND_SQL),
     (charges.charges_per_crash, charges.CHARGES_PER_CRASH_SQL),
     (charges.top_charges, charges.TOP_CHARGES_SQL),
     (charges.repeated_citations, charges.REPEATED_CITATIONS_SQL),
