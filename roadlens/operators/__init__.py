@@ -9,6 +9,11 @@ from roadlens.operators.aggregates import (
     pair_counts,
 )
 from roadlens.operators.joins import keep_top_values, keys_present_in_all
+from roadlens.operators.versions import latest_versions, merge_versions
+from roadlens.operators.quantiles import nearest_rank_select
+from roadlens.operators.sketches import frequent_item_summaries, heavy_hitters
+from roadlens.operators.sampling import sample_by_key
+from roadlens.operators.components import connected_components
 
 __all__ = [
     "exclude_values",
@@ -23,4 +28,11 @@ __all__ = [
     "pair_counts",
     "keep_top_values",
     "keys_present_in_all",
+    "latest_versions",
+    "merge_versions",
+    "nearest_rank_select",
+    "frequent_item_summaries",
+    "heavy_hitters",
+    "sample_by_key",
+    "connected_components",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
@@ -32,7 +33,7 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "__int__") and not isinstance(v, (bool, str)) and type(v).__name__ == "Decimal":
+    if isinstance(v, Decimal):
         return float(v)
     return v
 
