@@ -6,6 +6,9 @@ pairing is counted from per-crash counts (``operators.pair_counts`` / ``credited
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,10 +76,12 @@ def factor_zip_ranking(
 ) -> DataFrame:
     """Per contributing-factor keyword, driver ZIPs at dense ranks 1 to 5 by flagged pairs.
 
-    All keywords are counted in one pass: a unit gets one row per keyword it cites, so the
-    unit and person tables are each scanned and aggregated once.
+    All keywords are counted in one pass: units citing none of them are dropped at the scan
+    (the test is pushed down), the rest get one row per keyword they cite, so the unit and
+    person tables are each scanned and aggregated once.
     """
-    units = _units(spark, data_dir)
+    cites_any = reduce(or_, [F.col(c).contains(kw) for c in FACTOR_COLUMNS for kw in keywords])
+    units = _units(spark, data_dir).where(cites_any)
     persons = _persons(spark, data_dir).where(F.col("DRVR_ZIP").isNotNull())
     cited = F.array(
         *[F.when(any_contains(FACTOR_COLUMNS, kw), F.lit(kw)) for kw in keywords]
