@@ -33,6 +33,7 @@ def _start(
     available_now: bool,
     output_mode: str = "append",
     name: str | None = None,
+    trigger_seconds: int = 30,
 ) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
@@ -42,7 +43,10 @@ def _start(
     )
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
 
@@ -237,6 +241,7 @@ def ingest_tables(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    trigger_seconds: int = 30,
 ) -> list[StreamingQuery]:
     """Append each table's arriving rows to ``store_dir/<table>`` exactly once.
 
@@ -246,7 +251,13 @@ def ingest_tables(
     for name, (folder, glob) in sources.items():
         stream = read_table_stream(spark, folder, name, glob, max_files_per_trigger)
         queries.append(
-            _start(stream, f"{store_dir}/{name}", f"{checkpoint_dir}/{name}", available_now, name=None)
+            _start(
+                stream,
+                f"{store_dir}/{name}",
+                f"{checkpoint_dir}/{name}",
+                available_now,
+                trigger_seconds=trigger_seconds,
+            )
         )
     return queries
 
@@ -266,16 +277,24 @@ def run_report_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     refresh_seconds: float = 60.0,
+    trigger_seconds: int = 30,
 ) -> DataFrame:
     """Keep the report in ``out_dir`` current while the four tables keep arriving.
 
     Rows are ingested by four checkpointed streams into ``work_dir/store`` (a restart resumes
-    them without counting any row twice). The report is recomputed from the stored rows after
-    each round of ingestion; with ``available_now`` the streams stop once all present rows are
-    stored and the report is refreshed one last time.
+    them without counting any row twice). Without ``available_now`` the streams keep running and
+    the report is recomputed from the stored rows whenever a stream has committed a new batch
+    (checked every ``refresh_seconds``) until the streams are stopped; with ``available_now``
+    the streams stop once all present rows are stored and the report is refreshed once.
     """
     queries = ingest_tables(
-        spark, sources, f"{work_dir}/store", f"{work_dir}/checkpoints", max_files_per_trigger, available_now
+        spark,
+        sources,
+        f"{work_dir}/store",
+        f"{work_dir}/checkpoints",
+        max_files_per_trigger,
+        available_now,
+        trigger_seconds,
     )
     if available_now:
         for q in queries:

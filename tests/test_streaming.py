@@ -110,3 +110,59 @@ def test_daily_state_stays_within_the_horizon(spark, sf001, scratch_dir):
     keys = spark.read.schema(jobs.LEDGER_SCHEMA).parquet(out).where("new_crash = 1").count()
     assert keys > 0
     assert kept < keys / 4
+
+
+def test_report_folders_follow_arriving_rows(spark, odd_dir, scratch_dir):
+    import threading
+    import time
+
+    sources, releases = {}, []
+    for name in CHILD_TABLES:
+        live, release = staged(odd_dir, name, scratch_dir, 2, 1)
+        sources[name] = (live, None)
+        releases.append(release)
+    work, out = os.path.join(scratch_dir, "work"), os.path.join(scratch_dir, "report")
+    runner = threading.Thread(
+        target=jobs.run_report_stream,
+        args=(spark, sources, work, out),
+        kwargs={"available_now": False, "refresh_seconds": 1.0, "trigger_seconds": 1},
+    )
+    runner.start()
+
+    def written() -> list:
+        from roadlens.plans import batch_report
+
+        try:
+            return normalized(batch_report.read_report(spark, out).collect())
+        except Exception:
+            return []
+
+    def wait_for(expected, seconds=120):
+        deadline = time.time() + seconds
+        while time.time() < deadline:
+            if written() == expected:
+                return True
+            time.sleep(1)
+        return False
+
+    try:
+        from roadlens.plans import batch_report
+        from roadlens.sources import read_table
+
+        half = {
+            name: spark.read.schema(read_table(spark, odd_dir, name).schema).parquet(sources[name][0])
+            for name in CHILD_TABLES
+        }
+        def expected(tables, folder):
+            batch_report.write_report(tables, os.path.join(scratch_dir, folder))
+            return normalized(batch_report.read_report(spark, os.path.join(scratch_dir, folder)).collect())
+
+        assert wait_for(expected(half, "expected_half"))
+        for release in releases:
+            release(2)
+        full = {name: read_table(spark, odd_dir, name) for name in CHILD_TABLES}
+        assert wait_for(expected(full, "expected_full"))
+    finally:
+        for q in spark.streams.active:
+            q.stop()
+        runner.join(timeout=120)
