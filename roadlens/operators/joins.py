@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest proven row count of a side that may be broadcast.
+MAX_BROADCAST_ROWS = 100_000
 
-def keep_top_values(df: DataFrame, top: DataFrame, col: str) -> DataFrame:
-    """Keep rows whose ``col`` is a non-NULL value of the top-k list ``top``.
 
-    ``top`` comes from a ``limit`` and so has at most k rows; broadcasting it is bounded by
-    construction and avoids shuffling ``df``. The join is by column name, so a missing column is
-    an error rather than a silently true condition.
+def proven_max_rows(df: DataFrame) -> int | None:
+    """The row bound Catalyst can prove for ``df`` (set by a ``limit``), or None if unbounded."""
+    bound = df._jdf.queryExecution().optimizedPlan().maxRows()
+    return int(bound.get()) if bound.isDefined() else None
+
+
+def keep_top_values(
+    df: DataFrame, top: DataFrame, col: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Keep rows whose ``col`` is a non-NULL value of the list ``top``.
+
+    When ``top`` carries a proven row bound of at most ``max_broadcast_rows`` (a top-k list
+    from a ``limit`` does), it is broadcast and ``df`` is not shuffled; otherwise the semi-join
+    is left to the planner, which shuffles both sides. The join is by column name, so a missing
+    column is an error rather than a silently true condition.
     """
     values = top.select(col).where(F.col(col).isNotNull())
-    return df.join(F.broadcast(values), col, "left_semi")
+    bound = proven_max_rows(values)
+    if bound is not None and bound <= max_broadcast_rows:
+        values = F.broadcast(values)
+    return df.join(values, col, "left_semi")
 
 
 def keys_present_in_all(key: str, *sides: DataFrame) -> DataFrame:

@@ -78,3 +78,23 @@ def test_nearest_rank_select_brute_force(spark, rows):
             rank = -(-num * n // den)
             expected[(g, name)] = (values[rank - 1], n)
     assert got == expected
+
+
+def test_top_lists_are_broadcast_only_with_a_proven_bound(spark, sf001):
+    from roadlens.operators.joins import keep_top_values, proven_max_rows
+    from roadlens.plans.report import top_colors
+    from roadlens.sources import read_table
+
+    units = read_table(spark, sf001, "crash_units")
+    top = top_colors(units)
+    assert proven_max_rows(top) == 10
+    assert proven_max_rows(units) is None
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bounded = keep_top_values(units, top, "VEH_COLOR_ID")._jdf.queryExecution().executedPlan().toString()
+        unbounded = keep_top_values(units, units, "VEH_COLOR_ID")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in bounded
+    assert "BroadcastHashJoin" not in unbounded
