@@ -217,9 +217,13 @@ def run_daily_ledger(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    lateness_days: int = 7,
+    dedup_horizon: str = "10 days",
 ) -> StreamingQuery:
+    """Stream the crash feed into the daily ledger; ``daily_counts`` folds what it wrote."""
     stream = read_table_stream(spark, source_dir, "crashes", glob, max_files_per_trigger)
-    return _finish(_start(daily_ledger(stream), out_dir, checkpoint, available_now), available_now)
+    ledger = daily_ledger(stream, lateness_days, dedup_horizon)
+    return _finish(_start(ledger, out_dir, checkpoint, available_now), available_now)
 
 
 def stream_daily_crashes_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
