@@ -1,6 +1,7 @@
 import math
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators.components import connected_components
@@ -9,7 +10,9 @@ from roadlens.plans import estimates, linkage
 from tests.compare import assert_same, duckdb_rows
 
 
-def test_distinct_estimates_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_estimates_within_five_percent(spark, sf001, odd_dir, scale):
+    sf001 = sf001 if scale == "sf0.01" else odd_dir
     got = {r[0]: r[1] for r in estimates.approx_distinct_crashes_by_state(spark, sf001).collect()}
     _, exact = duckdb_rows(
         sf001,
@@ -20,7 +23,9 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
         assert abs(got[k] - n) <= 0.05 * n
 
 
-def test_top_makes_guarantees(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_top_makes_guarantees(spark, sf001, odd_dir, scale):
+    sf001 = sf001 if scale == "sf0.01" else odd_dir
     got = {r[0]: r[1] for r in estimates.approx_top_makes(spark, sf001).collect()}
     _, exact = duckdb_rows(sf001, "SELECT VEH_MAKE_ID, COUNT(*) FROM crash_units GROUP BY 1")
     n = sum(c for _, c in exact)
@@ -44,7 +49,9 @@ def test_heavy_hitters_with_tiny_summaries(spark):
     assert 900 - n / 51 <= got[None] <= 900
 
 
-def test_age_quartiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_age_quartiles_within_rank_error(spark, sf001, odd_dir, scale):
+    sf001 = sf001 if scale == "sf0.01" else odd_dir
     got = {r[0]: r[1:] for r in estimates.approx_age_quantiles(spark, sf001).collect()}
     con = duckdb.connect()
     ages = con.sql(
