@@ -1,7 +1,7 @@
 """Reusable DataFrame operators the analyses are built from."""
 
 from roadlens.operators.filters import exclude_values, filter_equals, matching
-from roadlens.operators.ranking import rank_band, top_k, top_per_group
+from roadlens.operators.ranking import global_ranks, rank_band, top_k, top_per_group
 from roadlens.operators.aggregates import (
     count_by,
     credited_sum,
@@ -19,6 +19,7 @@ __all__ = [
     "exclude_values",
     "filter_equals",
     "matching",
+    "global_ranks",
     "rank_band",
     "top_k",
     "top_per_group",

@@ -1,8 +1,10 @@
 """Ranking, banding and top-k.
 
-Global ranks are only ever taken over aggregated rows (one per make, ZIP, state...), never over
-raw facts: a window without ``partitionBy`` runs in a single task. Filters on a literal rank bound
-let Spark insert a ``WindowGroupLimit`` before that single-partition exchange.
+Ranks are only ever taken over aggregated rows (one per make, ZIP, state...), never over raw
+facts. A rank band with a literal upper bound uses a window without ``partitionBy``: Spark
+inserts a ``WindowGroupLimit`` in every task before the single-partition exchange, so only the
+top rows (and their ties) travel. A ranking of every row uses ``global_ranks``, which is exact
+and range-partitioned instead of running in a single task.
 """
 
 from __future__ import annotations
@@ -61,3 +63,52 @@ def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[str] = ()) ->
     Planned as ``TakeOrderedAndProject``: each task keeps its own top k, so nothing is fully sorted.
     """
     return df.orderBy(*_order(measure, tie_break)).limit(k)
+
+
+def global_ranks(
+    df: DataFrame,
+    measure: str,
+    tie_break: Sequence[str],
+    dense_col: str | None = "dense_rnk",
+    row_col: str | None = "row_rnk",
+) -> DataFrame:
+    """Exact dense ranks and row positions over all rows, without a single-task window.
+
+    Rows are range-partitioned by (``measure`` descending, NULL last; ``tie_break`` ascending,
+    NULL last), so every partition holds a contiguous slice of the order and equal measures may
+    straddle partition boundaries. Each partition ranks its slice locally; a table with one row
+    per partition (its size, its number of distinct measures and its first and last measure)
+    gives each partition's offsets, and is the only thing broadcast. ``tie_break`` must make
+    the order total for ``row_col`` to be deterministic.
+    """
+    order = _order(measure, tie_break)
+    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid").orderBy(*order)
+    ranked = parted.withColumn("_row", F.row_number().over(local)).withColumn(
+        "_dense", F.dense_rank().over(Window.partitionBy("_pid").orderBy(F.desc_nulls_last(measure)))
+    )
+    m = F.col(measure)
+    per_part = ranked.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.max("_dense").alias("_distinct"),
+        F.min_by(F.struct(m.isNull().alias("n"), m.alias("v")), F.col("_row")).alias("_first"),
+        F.max_by(F.struct(m.isNull().alias("n"), m.alias("v")), F.col("_row")).alias("_last"),
+    )
+    by_pid = Window.orderBy("_pid")
+    before = by_pid.rowsBetween(Window.unboundedPreceding, -1)
+    # A partition whose first measure equals the previous partition's last one continues that
+    # dense rank, so it contributes one distinct value fewer to the partitions after it.
+    continues = F.lag("_last").over(by_pid).eqNullSafe(F.col("_first"))
+    offsets = per_part.withColumn("_cont", continues.cast("long")).select(
+        "_pid",
+        "_cont",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_row_off"),
+        F.coalesce(F.sum(F.col("_distinct") - F.col("_cont")).over(before), F.lit(0)).alias("_dense_off"),
+    )
+    joined = ranked.join(F.broadcast(offsets), "_pid")
+    out = joined
+    if row_col:
+        out = out.withColumn(row_col, (F.col("_row") + F.col("_row_off")).cast("int"))
+    if dense_col:
+        out = out.withColumn(dense_col, (F.col("_dense") + F.col("_dense_off") - F.col("_cont")).cast("int"))
+    return out.drop("_pid", "_row", "_dense", "_row_off", "_dense_off", "_cont")

@@ -20,6 +20,7 @@ from roadlens.functions import (
     lenient_int,
 )
 from roadlens.operators import credited_sum, pair_counts, top_per_group
+from roadlens.operators.ranking import global_ranks
 from roadlens.plans.report import FACTOR_COLUMNS, ethnicity_pairs, make_casualties
 from roadlens.sources import read_table
 
@@ -52,15 +53,14 @@ def body_style_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def make_casualty_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every make (bar NA) with its casualties, dense rank and row position."""
+    """Every make (bar NA) with its casualties, dense rank and row position.
+
+    The ranking covers every make, so it is computed by ``global_ranks`` (range-partitioned,
+    exact) rather than a window without partitions, which would run in a single task.
+    """
     totals = make_casualties(_units(spark, data_dir))
-    dense = Window.orderBy(F.desc_nulls_last("casualties"))
-    rows = Window.orderBy(F.desc_nulls_last("casualties"), F.asc_nulls_last("VEH_MAKE_ID"))
-    return totals.select(
-        "VEH_MAKE_ID",
-        "casualties",
-        F.dense_rank().over(dense).cast("int").alias("dense_rnk"),
-        F.row_number().over(rows).cast("int").alias("row_rnk"),
+    return global_ranks(totals, "casualties", ["VEH_MAKE_ID"]).select(
+        "VEH_MAKE_ID", "casualties", "dense_rnk", "row_rnk"
     )
 
 

@@ -98,3 +98,53 @@ def test_top_lists_are_broadcast_only_with_a_proven_bound(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in bounded
     assert "BroadcastHashJoin" not in unbounded
+
+
+@SETTINGS
+@given(
+    values=st.lists(
+        st.tuples(st.text(alphabet="abcdefghij", min_size=1, max_size=3), st.one_of(st.none(), st.integers(0, 4))),
+        max_size=80,
+        unique_by=lambda t: t[0],
+    ),
+    parts=st.integers(1, 7),
+)
+def test_global_ranks_brute_force(spark, values, parts):
+    from roadlens.operators.ranking import global_ranks
+
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        df = spark.createDataFrame(values, "label string, m long")
+        got = sorted((r.label, r.dense_rnk, r.row_rnk) for r in global_ranks(df, "m", ["label"]).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    distinct = sorted({m for _, m in values if m is not None}, reverse=True)
+    dense_of = {m: i + 1 for i, m in enumerate(distinct)}
+    ordered = sorted(values, key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
+    expected = sorted(
+        (label, dense_of[m] if m is not None else len(distinct) + 1, i + 1)
+        for i, (label, m) in enumerate(ordered)
+    )
+    assert got == expected
+
+
+def test_global_ranks_with_ties_and_nulls_across_partitions(spark):
+    from roadlens.operators.ranking import global_ranks
+
+    # Made-up rows: a heavy tie and many NULL measures, spread over many partitions.
+    values = [(f"t{i:03d}", 7) for i in range(60)] + [(f"n{i:03d}", None) for i in range(60)]
+    values += [(f"u{i:03d}", i) for i in range(30)]
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        df = spark.createDataFrame(values, "label string, m long").repartition(5)
+        got = {r.label: (r.dense_rnk, r.row_rnk) for r in global_ranks(df, "m", ["label"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    distinct = sorted({m for _, m in values if m is not None}, reverse=True)
+    dense_of = {m: i + 1 for i, m in enumerate(distinct)}
+    ordered = sorted(values, key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
+    expected = {
+        label: (dense_of[m] if m is not None else len(distinct) + 1, i + 1)
+        for i, (label, m) in enumerate(ordered)
+    }
+    assert got == expected
