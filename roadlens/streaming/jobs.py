@@ -103,8 +103,10 @@ def fatal_alerts(crashes: DataFrame) -> DataFrame:
     """Alerts for crashes reported fatal, each crash once.
 
     Only ``KILLED`` deliveries reach the stateful step (well under one percent of the feed), so
-    the per-crash Python function runs for fatal crashes only; its state is one timestamp. The
-    function is a self-contained closure, so executors need only pandas, not this package.
+    the per-crash Python function runs for fatal crashes only; its state is one number. Times
+    cross into Python as epoch microseconds, so no session time zone (or daylight-saving
+    ambiguity) can shift them. The function is a self-contained closure, so executors need only
+    pandas, not this package.
     """
 
     def first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -116,30 +118,37 @@ def fatal_alerts(crashes: DataFrame) -> DataFrame:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            candidate = pdf.loc[pdf["RPT_RECEIVED_TS"].idxmin()]
-            if first is None or candidate["RPT_RECEIVED_TS"] < first["RPT_RECEIVED_TS"]:
+            candidate = pdf.loc[pdf["received_us"].idxmin()]
+            if first is None or candidate["received_us"] < first["received_us"]:
                 first = candidate
         if first is None:
             return
-        state.update((first["RPT_RECEIVED_TS"],))
+        state.update((int(first["received_us"]),))
         yield pd.DataFrame(
             {
                 "CRASH_ID": [key[0]],
-                "alert_received": [first["RPT_RECEIVED_TS"]],
-                "CRASH_DATE": [first["CRASH_DATE"]],
+                "received_us": [int(first["received_us"])],
+                "crash_us": [int(first["crash_us"])],
             }
         )
 
     fatal = crashes.where(F.col("CRASH_SEV_ID") == "KILLED").select(
-        "CRASH_ID", "RPT_RECEIVED_TS", "CRASH_DATE"
+        "CRASH_ID",
+        F.unix_micros("RPT_RECEIVED_TS").alias("received_us"),
+        F.unix_micros("CRASH_DATE").alias("crash_us"),
     )
-    return fatal.groupBy("CRASH_ID").applyInPandasWithState(
+    alerts = fatal.groupBy("CRASH_ID").applyInPandasWithState(
         first_alert,
-        outputStructType=ALERT_SCHEMA,
-        stateStructType="first_received timestamp",
+        outputStructType="CRASH_ID long, received_us long, crash_us long",
+        stateStructType="first_received_us long",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return alerts.select(
+        "CRASH_ID",
+        F.timestamp_micros("received_us").alias("alert_received"),
+        F.timestamp_micros("crash_us").alias("CRASH_DATE"),
+    )
 
 
 def run_fatal_alerts(

@@ -32,3 +32,12 @@ def test_calendar_fields_independent_of_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == sorted(crash_feed.crash_day_hour_profile(spark, sf001).collect())
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_under_another_session_time_zone(spark, job, sql, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert_same(job(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

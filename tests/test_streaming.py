@@ -166,3 +166,18 @@ def test_report_folders_follow_arriving_rows(spark, odd_dir, scratch_dir):
         for q in spark.streams.active:
             q.stop()
         runner.join(timeout=120)
+
+
+def test_alerts_and_daily_counts_under_a_daylight_saving_time_zone(spark, sf001, scratch_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        live, _ = staged(sf001, "crashes", scratch_dir, 3, 3)
+        out, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck_alerts")
+        jobs.run_fatal_alerts(spark, live, out, ck, max_files_per_trigger=1)
+        assert_same(spark.read.schema(jobs.ALERT_SCHEMA).parquet(out), sf001, jobs.STREAM_FATAL_CRASH_ALERTS_SQL)
+        out2, ck2 = os.path.join(scratch_dir, "daily"), os.path.join(scratch_dir, "ck_daily")
+        jobs.run_daily_ledger(spark, live, out2, ck2, max_files_per_trigger=1)
+        daily = jobs.daily_counts(spark.read.schema(jobs.LEDGER_SCHEMA).parquet(out2))
+        assert_same(daily, sf001, jobs.STREAM_DAILY_CRASHES_WATERMARK_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
