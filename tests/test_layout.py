@@ -28,3 +28,18 @@ def test_bucketed_tables_give_the_same_report_with_fewer_shuffles(spark, sf001,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert on_buckets < on_files
+
+
+def test_command_line_report_from_bucketed_tables(spark, sf001, scratch_dir, capsys):
+    import os
+
+    from roadlens import report_cli
+
+    database = f"crash_{uuid.uuid4().hex[:8]}"
+    write_bucketed_tables(spark, sf001, database, buckets=4)
+    out = os.path.join(scratch_dir, "from_db")
+    report_cli.main(["--database", database, "--output", out])
+    printed = sorted(capsys.readouterr().out.strip().splitlines())
+    reference_run = batch_report.run_report(spark, sf001, os.path.join(scratch_dir, "from_files")).collect()
+    expected = sorted(",".join("" if v is None else v for v in (r.result, r.field_1, r.field_2)) for r in reference_run)
+    assert printed == expected
