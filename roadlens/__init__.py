@@ -8,6 +8,8 @@ Subpackages:
   sketches, sampling, graph components).
 - ``plans``: the analyses themselves, each a lazy function from DataFrames to a DataFrame.
 - ``streaming``: Structured Streaming jobs over arriving crash rows.
+- ``tuning``: session settings sized from the input volume; ``report_cli``: the batch report
+  from the command line.
 """
 
 __version__ = "0.1.0"
