@@ -82,7 +82,7 @@ def risk_pipeline() -> Pipeline:
             StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + list(NUMERIC), outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, standardization=True),
+            LogisticRegression(maxIter=50, regParam=0.01, tol=1e-4, elasticNetParam=0.0, standardization=True),
         ]
     )
 
