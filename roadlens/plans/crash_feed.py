@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions import is_killed, utc_date, utc_hour, utc_weekday
+from roadlens.functions import is_killed, lenient_int, utc_date, utc_hour, utc_weekday
 from roadlens.operators.quantiles import nearest_rank_select
 from roadlens.operators.versions import latest_versions
 from roadlens.sources import read_table
@@ -207,6 +207,34 @@ def body_style_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fatal_share_from_flag(styles.join(fatal, "CRASH_ID").groupBy("VEH_BODY_STYL_ID"))
 
 
+def fatal_units_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows and units of currently fatal crashes per vehicle age in years.
+
+    Vehicle age is the UTC year of the crash's current time minus the unit's model year, read
+    leniently (four digits, 1900 to 2021, else NULL, and then the age is NULL). Units are
+    counted per (crash, model year) before the join with the current crash versions, so the
+    join carries one row per crash and model year; units of crashes missing from the feed are
+    left out.
+    """
+    per_crash = (
+        read_table(spark, data_dir, "crash_units")
+        .where(F.col("CRASH_ID").isNotNull())
+        .groupBy("CRASH_ID", lenient_int("VEH_MOD_YEAR", "{4}", 1900, 2021).alias("_year"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    crashes = current_crashes(_crashes(spark, data_dir)).select(
+        "CRASH_ID",
+        F.year(utc_date("CRASH_DATE")).alias("_crash_year"),
+        is_killed("CRASH_SEV_ID").alias("_fatal"),
+    )
+    joined = per_crash.join(crashes, "CRASH_ID")
+    out = joined.groupBy((F.col("_crash_year") - F.col("_year")).cast("int").alias("vehicle_age")).agg(
+        F.sum("_n").cast("long").alias("n_units"),
+        F.coalesce(F.sum(F.when(F.col("_fatal"), F.col("_n"))), F.lit(0)).cast("long").alias("n_fatal_units"),
+    )
+    return out.withColumn("fatal_share", F.col("n_fatal_units").cast("double") / F.col("n_units"))
+
+
 def _fatal_share_from_flag(grouped) -> DataFrame:
     out = grouped.agg(F.count(F.lit(1)).alias("n_crashes"), F.sum("_fatal").cast("long").alias("n_fatal"))
     return out.withColumn("fatal_share", F.col("n_fatal").cast("double") / F.col("n_crashes"))
@@ -311,3 +339,17 @@ SELECT VEH_BODY_STYL_ID, COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE CRASH_SEV
        CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
 FROM styles JOIN state USING (CRASH_ID) GROUP BY 1
 """
+
+FATAL_UNITS_BY_VEHICLE_AGE_SQL = f"""
+WITH {_CURRENT_SQL},
+units AS (
+  SELECT CRASH_ID,
+         CASE WHEN regexp_matches(trim(VEH_MOD_YEAR, ' '), '^[0-9]{{4}}$')
+               AND CAST(trim(VEH_MOD_YEAR, ' ') AS INTEGER) BETWEEN 1900 AND 2021
+              THEN CAST(trim(VEH_MOD_YEAR, ' ') AS INTEGER) END AS model_year
+  FROM crash_units WHERE CRASH_ID IS NOT NULL)
+SELECT CAST(year(crash_day) - model_year AS INTEGER) AS vehicle_age, COUNT(*) AS n_units,
+       COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS n_fatal_units,
+       CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
+FROM units JOIN state USING (CRASH_ID) GROUP BY 1
+"""

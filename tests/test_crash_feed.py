@@ -15,6 +15,7 @@ CASES = [
     (crash_feed.crash_severity_by_speed_limit, crash_feed.CRASH_SEVERITY_BY_SPEED_LIMIT_SQL),
     (crash_feed.county_fatality_rate, crash_feed.COUNTY_FATALITY_RATE_SQL),
     (crash_feed.body_style_fatal_crashes, crash_feed.BODY_STYLE_FATAL_CRASHES_SQL),
+    (crash_feed.fatal_units_by_vehicle_age, crash_feed.FATAL_UNITS_BY_VEHICLE_AGE_SQL),
 ]
 
 
