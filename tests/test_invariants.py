@@ -69,3 +69,16 @@ def test_same_answer_with_ansi_on_and_off(spark, odd_dir, job):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=IDS)
+def test_same_answer_with_any_shuffle_partitioning(spark, odd_dir, job):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(normalized(job(spark, odd_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
