@@ -207,6 +207,14 @@ def body_style_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fatal_share_from_flag(styles.join(fatal, "CRASH_ID").groupBy("VEH_BODY_STYL_ID"))
 
 
+def fatal_crashes_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, fatal crashes and fatal share per city of the current version.
+
+    City text is exact, so NULL, ``NA`` and ``Unincorporated`` stay separate groups.
+    """
+    return _fatal_share(current_crashes(_crashes(spark, data_dir)).groupBy("CITY_NAME"))
+
+
 def fatal_units_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit rows and units of currently fatal crashes per vehicle age in years.
 
@@ -353,3 +361,10 @@ SELECT CAST(year(crash_day) - model_year AS INTEGER) AS vehicle_age, COUNT(*) AS
        CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
 FROM units JOIN state USING (CRASH_ID) GROUP BY 1
 """
+
+FATAL_CRASHES_BY_CITY_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT CITY_NAME, COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS n_fatal,
+       CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
+FROM state GROUP BY 1
+"""

@@ -16,6 +16,7 @@ CASES = [
     (crash_feed.county_fatality_rate, crash_feed.COUNTY_FATALITY_RATE_SQL),
     (crash_feed.body_style_fatal_crashes, crash_feed.BODY_STYLE_FATAL_CRASHES_SQL),
     (crash_feed.fatal_units_by_vehicle_age, crash_feed.FATAL_UNITS_BY_VEHICLE_AGE_SQL),
+    (crash_feed.fatal_crashes_by_city, crash_feed.FATAL_CRASHES_BY_CITY_SQL),
 ]
 
 
