@@ -207,6 +207,16 @@ def body_style_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fatal_share_from_flag(styles.join(fatal, "CRASH_ID").groupBy("VEH_BODY_STYL_ID"))
 
 
+def fatal_share_by_hour_and_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, fatal crashes and fatal share per (UTC hour, posted speed limit).
+
+    Speed limits of NULL, 0 or below are unknown and grouped as NULL.
+    """
+    cur = current_crashes(_crashes(spark, data_dir))
+    limit = F.when(F.col("CRASH_SPEED_LIMIT") > 0, F.col("CRASH_SPEED_LIMIT"))
+    return _fatal_share(cur.groupBy(utc_hour("CRASH_DATE").alias("hour"), limit.alias("speed_limit")))
+
+
 def fatal_crashes_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes, fatal crashes and fatal share per city of the current version.
 
@@ -368,3 +378,12 @@ SELECT CITY_NAME, COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE CRASH_SEV_ID = '
        CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
 FROM state GROUP BY 1
 """
+
+FATAL_SHARE_BY_HOUR_AND_SPEED_LIMIT_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT CAST((epoch_us(CRASH_DATE) // 3600000000) % 24 AS INTEGER) AS hour,
+       CASE WHEN CRASH_SPEED_LIMIT > 0 THEN CRASH_SPEED_LIMIT END AS speed_limit,
+       COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS n_fatal,
+       CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
+FROM state GROUP BY 1, 2
+"""

@@ -17,6 +17,7 @@ CASES = [
     (crash_feed.body_style_fatal_crashes, crash_feed.BODY_STYLE_FATAL_CRASHES_SQL),
     (crash_feed.fatal_units_by_vehicle_age, crash_feed.FATAL_UNITS_BY_VEHICLE_AGE_SQL),
     (crash_feed.fatal_crashes_by_city, crash_feed.FATAL_CRASHES_BY_CITY_SQL),
+    (crash_feed.fatal_share_by_hour_and_speed_limit, crash_feed.FATAL_SHARE_BY_HOUR_AND_SPEED_LIMIT_SQL),
 ]
 
 
