@@ -10,6 +10,8 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import tiktoken
@@ -58,3 +60,34 @@ def encoder(data: bytes) -> tiktoken.Encoding:
     """An encoder for a vocabulary file's contents, built once in each Python worker."""
     ranks, special = parse_vocabulary(data)
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+#: A space between two other characters always begins a new pre-token, whatever surrounds it. The
+#: chunks between such spaces can be encoded apart, and a corpus repeats most of them.
+CHUNK_START = re.compile(r"(?<=\S)(?= \S)")
+
+
+class ChunkCache(dict):
+    """Results by chunk, computed on first use by ``compute`` and kept within a bounded size.
+
+    Long chunks are not kept, and a full cache starts again, so memory stays bounded on any input
+    while the frequent chunks of a corpus are computed about once in each worker.
+    """
+
+    MOST_CHUNKS = 400_000
+    LONGEST_KEPT = 64
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self.compute = compute
+
+    def __missing__(self, chunk: str) -> bytes:
+        value = self.compute(chunk)
+        if len(chunk) <= self.LONGEST_KEPT:
+            if len(self) >= self.MOST_CHUNKS:
+                self.clear()
+            self[chunk] = value
+        return value
+
+    def of_text(self, text: str) -> bytes:
+        """The joined results of a text's chunks."""
+        return b"".join(map(self.__getitem__, CHUNK_START.split(text)))

@@ -6,16 +6,41 @@ Every job is a function ``(spark, data_dir) -> DataFrame`` over whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.llm import packing
+from roadlens.llm import packing, prefix_counts, sentencepiece_bpe
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.sources import read_table
 
 #: Sequences of 2048 tokens. A sequence of one-token documents also meets the other two limits.
 SEQUENCE_LIMITS = packing.Limits(max_tokens=2048, max_documents=2048, max_attention=2048**2)
+#: Documents of more tokens than this are flagged as over the limit.
+TOKEN_LIMIT = 512
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ``documents`` packed into sequences of at most 2048 tokens, one row per piece."""
     vocabulary = read_file(vocabulary_path("byte_bpe_50k.json"))
     return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary, SEQUENCE_LIMITS)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and how much of it fits the token limit."""
+    documents = read_table(spark, data_dir, "documents")
+    vocabulary = read_file(vocabulary_path("byte_bpe_50k.json"))
+    answers = prefix_counts.token_budget(documents, F.col("text"), vocabulary, TOKEN_LIMIT)
+    return documents.select("doc_id", answers.alias("answers")).select(
+        "doc_id",
+        "answers.n_bytes",
+        "answers.n_tokens",
+        (F.col("answers.n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        "answers.fitting_chars",
+    )
+
+
+def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    documents = read_table(spark, data_dir, "documents")
+    vocabulary = read_file(vocabulary_path("byte_bpe_50k.tiktoken"))
+    digest = sentencepiece_bpe.round_trip_digest(documents, F.col("text"), vocabulary)
+    return documents.select("doc_id", digest.alias("digest")).select("doc_id", "digest.*")
