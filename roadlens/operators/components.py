@@ -27,25 +27,37 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     rather than L. Labels only ever decrease and always name a node of the same component, so
     at the fixed point every node carries its component's smallest node. Returns
     (``node``, ``component``).
+
+    A value or a label may be shared by very many nodes. Both sides of the joins that look one up
+    are therefore read from written tables, which leaves adaptive execution free to split the
+    rows of such a key over several tasks.
     """
     spark = edges.sparkSession
     work = job_dir(spark, "components")
-    edges.select(node, via).distinct().write.parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    labels = edges.groupBy(node).agg(F.min(node).alias("component"))
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    edges = written(edges.select(node, via).distinct(), "edges")
+    # The first round's labels are the nodes themselves, so it needs no look-up of them.
+    labelled = edges.withColumn("component", F.col(node))
+    labels = None
     for round_number in itertools.count():
-        via_min = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("_m"))
+        via_min = written(labelled.groupBy(via).agg(F.min("component").alias("_m")), f"values-{round_number}")
         hop = edges.join(via_min, via).groupBy(node).agg(F.min("_m").alias("_m"))
-        stepped = labels.join(hop, node).select(
-            node, F.least("component", "_m").alias("_c1"), F.col("component").alias("_c0")
-        )
+        if labels is None:
+            stepped = hop.select(node, F.col("_m").alias("_c1"), F.col(node).alias("_c0"))
+        else:
+            stepped = labels.join(hop, node).select(
+                node, F.least("component", "_m").alias("_c1"), F.col("component").alias("_c0")
+            )
+        stepped = written(stepped, f"stepped-{round_number}")
+        if stepped.where(F.col("_c1") != F.col("_c0")).isEmpty():
+            return stepped.select(node, F.col("_c1").alias("component"))
         parent = stepped.select(F.col(node).alias("_p"), F.col("_c1").alias("_pc"))
-        path = f"{work}/labels-{round_number}"
-        stepped.join(parent, stepped["_c1"] == parent["_p"]).select(
-            node, F.least("_c1", "_pc").alias("component"), "_c0"
-        ).write.parquet(path)
-        jumped = spark.read.parquet(path)
-        changed = jumped.where(F.col("component") != F.col("_c0")).count()
-        labels = jumped.select(node, "component")
-        if changed == 0:
-            return labels
+        labels = written(
+            stepped.join(parent, F.col("_c1") == F.col("_p")).select(node, F.least("_c1", "_pc").alias("component")),
+            f"labels-{round_number}",
+        )
+        labelled = edges.join(labels, node)
