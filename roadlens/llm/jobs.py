@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import packing, prefix_counts, sentencepiece_bpe
+from roadlens.llm import packing, prefix_counts, sentencepiece_bpe, simhash
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.sources import read_table
 
@@ -16,6 +16,8 @@ from roadlens.sources import read_table
 SEQUENCE_LIMITS = packing.Limits(max_tokens=2048, max_documents=2048, max_attention=2048**2)
 #: Documents of more tokens than this are flagged as over the limit.
 TOKEN_LIMIT = 512
+#: Documents whose SimHash over this many words differs in at most so many bits are near duplicates.
+SIMHASH_WORDS, SIMHASH_BITS = 3, 3
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,9 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = read_file(vocabulary_path("byte_bpe_50k.tiktoken"))
     digest = sentencepiece_bpe.round_trip_digest(documents, F.col("text"), vocabulary)
     return documents.select("doc_id", digest.alias("digest")).select("doc_id", "digest.*")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal and its group of near duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
