@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import packing, prefix_counts, sentencepiece_bpe, simhash
+from roadlens.llm import language_mix, packing, prefix_counts, sentencepiece_bpe, simhash
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.sources import read_table
 
@@ -52,3 +52,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal and its group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, learned from four fifths of the labelled ones.
+
+    ``held_out`` marks the fifth that is never learned from, so its labels can measure accuracy.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language_mix.train_languages(documents.where(~F.col("held_out")))
+    found = language_mix.languages_of(documents, F.col("text"), model)
+    return documents.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", "found.*")

@@ -102,12 +102,14 @@ class PrefixCounter:
         for end in range(1, len(data) + 1):
             for length in lengths_of(data[max(0, end - 3) : end], SHORT):
                 before = end - length
-                if before >= 0 and (token := token_of(data[before:end])) is not None:
-                    seam = last[before], token
-                    if not before or (apart(seam) if seam in self.apart else self._neighbours(seam)):
-                        last.append(token)
-                        counts.append(counts[before] + 1)
-                        break
+                if before < 0 or (token := token_of(data[before:end])) is None:
+                    continue
+                if before and (known := apart((last[before], token))) is not True:
+                    if known is False or not self._neighbours((last[before], token)):
+                        continue
+                last.append(token)
+                counts.append(counts[before] + 1)
+                break
         if len(data) == len(word):
             return tuple(counts[1:])
         ends = itertools.accumulate(len(c.encode()) for c in word)  # prefixes end between characters only
