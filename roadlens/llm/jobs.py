@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import language_mix, packing, prefix_counts, sentencepiece_bpe, simhash
+from roadlens.llm import language_mix, lattice_dedup, packing, prefix_counts, sentencepiece_bpe, simhash
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.sources import read_table
 
@@ -64,3 +64,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_mix.train_languages(documents.where(~F.col("held_out")))
     found = language_mix.languages_of(documents, F.col("text"), model)
     return documents.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of cosine 0.9 or more between all ``embeddings``, and each vector's group."""
+    return lattice_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"), cosine=0.9)
