@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import language_mix, lattice_dedup, packing, prefix_counts, sentencepiece_bpe, simhash
+from roadlens.llm import language_mix, lattice_dedup, main_text, packing, prefix_counts, sentencepiece_bpe, simhash
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.sources import read_table
 
@@ -69,3 +69,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of cosine 0.9 or more between all ``embeddings``, and each vector's group."""
     return lattice_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without the furniture around it."""
+    pages = read_table(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", main_text.main_text(pages, F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
