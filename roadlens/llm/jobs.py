@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import language_mix, lattice_dedup, main_text, packing, prefix_counts, sentencepiece_bpe, simhash
+from roadlens.llm import (
+    language_mix,
+    lattice_dedup,
+    licences,
+    main_text,
+    packing,
+    prefix_counts,
+    sentencepiece_bpe,
+    simhash,
+)
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.sources import read_table
 
@@ -76,3 +85,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = pages.select("page_id", "url", main_text.main_text(pages, F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence statements in every document, and the one that matches best."""
+    documents = read_table(spark, data_dir, "documents")
+    best = F.reduce("found", F.lit(None).cast("struct<licence:string,dice:double,first_word:int,words:int>"),
+                    lambda best, f: F.when(best.isNull() | (f.dice > best.dice), f).otherwise(best))
+    found = documents.select("doc_id", licences.licences(F.col("text")).alias("found"))
+    return found.select("doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "found")
