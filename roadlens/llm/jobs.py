@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import (
+    hamming_search,
     language_mix,
     lattice_dedup,
     licences,
@@ -94,3 +95,10 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
                     lambda best, f: F.when(best.isNull() | (f.dice > best.dice), f).otherwise(best))
     found = documents.select("doc_id", licences.licences(F.col("text")).alias("found"))
     return found.select("doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "found")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all ``embeddings`` for each whose id is a multiple of 100, by binary code."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where(F.col("id") % 100 == 0), k=10)
