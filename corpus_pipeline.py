@@ -8,19 +8,51 @@ the columns they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.llm import jobs, packing
+from roadlens.llm import jobs, language_mix, packing, secrets, simhash
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.session import job_dir
 from roadlens.sources import read_table
 
 
+def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose language cannot be determined: those without any letter.
+
+    The languages are learned from the documents' own labels. Without labels nothing can be told
+    apart, so every document stays.
+    """
+    model = language_mix.train_languages(docs)
+    if not model.languages:
+        return docs
+    return docs.where(language_mix.languages_of(docs, F.col("text"), model)["lang_pred"] != language_mix.UNDETERMINED)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows repeated under one id are one document and stay together.
+    """
+    groups = simhash.near_duplicates(docs, jobs.SIMHASH_WORDS, jobs.SIMHASH_BITS)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace credentials in the texts; no document goes."""
+    redacted = docs.withColumn("text", secrets.scan_secrets(docs, F.col("text"))["redacted"])
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of at most 2048 tokens."""
     return packing.pack_documents(docs, read_file(vocabulary_path("byte_bpe_50k.json")), jobs.SEQUENCE_LIMITS)
 
 
 STAGES = [
+    ("language identification", keep_identified_languages),
+    ("SimHash near-dedup", drop_near_duplicates),
+    ("secret scan", redact_secrets),
     ("best-fit packing", pack),
 ]
 

@@ -16,6 +16,7 @@ from roadlens.llm import (
     main_text,
     packing,
     prefix_counts,
+    secrets,
     sentencepiece_bpe,
     simhash,
 )
@@ -102,3 +103,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     codes = embeddings.select(F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
     return hamming_search.nearest_codes(codes, codes.where(F.col("id") % 100 == 0), k=10)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its credentials replaced, and where they stood."""
+    documents = read_table(spark, data_dir, "documents")
+    found = secrets.scan_secrets(documents, F.col("text"))
+    return documents.select("doc_id", found.alias("found")).select(
+        "doc_id", F.size("found.secrets").alias("n_secrets"), "found.secrets", "found.redacted"
+    )
