@@ -1,94 +1,59 @@
 """The current crash table, kept up to date by upserting report deliveries as they arrive.
 
-Each applied batch of deliveries produces a new snapshot of the table,
-``<table_dir>/v=<batch>-<tag>``, computed from the latest committed snapshot of an earlier
-batch: per crash the delivery with the later receipt wins (``operators.merge_versions``).
-Readers take the newest committed snapshot (one whose ``_SUCCESS`` marker exists), so a
-half-written snapshot is never read. Re-applying a batch, for example when a stream replays it
-after a failure, recomputes the same snapshot from the same predecessor, and applying the same
-deliveries again later leaves the content unchanged, since the merge only depends on the set of
-rows seen. Nothing is ever deleted; old snapshots can be expired by the table's owner.
-
-Every snapshot rewrites the whole table, which suits periodic triggers (hourly or daily). A
-deployment with very frequent small batches would keep the table in a format with MERGE
-support instead.
+Each micro-batch is reduced to its latest delivery per crash and added to the table as a folder of
+its own, so a batch costs only what it brings. Reading merges: per crash the delivery with the
+latest receipt wins. The result depends only on the set of deliveries seen, so their order, their
+split into batches and repeated batches change nothing, and a stream that starts anew with a new
+checkpoint adds to the table that is there.
+
+``publish_current`` writes the merged table for readers who use it often.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlens.operators.versions import merge_versions
+from roadlens.operators.versions import latest_versions
 from roadlens.schemas import CRASHES
 from roadlens.session import job_dir
-from roadlens.streaming.sources import read_table_stream
-
-_SNAPSHOT = re.compile(r"^v=(\d+)-[0-9a-f]+$")
-
-
-def _list_committed(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _SNAPSHOT.match(name)
-        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(m.group(1)), status.getPath().toString()))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The newest committed snapshot (of a batch before ``before``, if given); empty if none."""
-    snapshots = [s for s in _list_committed(spark, table_dir) if before is None or s[0] < before]
-    if not snapshots:
-        return spark.createDataFrame([], CRASHES)
-    return spark.read.schema(CRASHES).parquet(snapshots[-1][1])
+from roadlens.streaming.jobs import _start_batches
+from roadlens.streaming.sources import BatchTable, read_batch_table, read_table_stream, table_source
 
-
-def upsert_batch(spark: SparkSession, table_dir: str, deliveries: DataFrame, batch: int) -> str:
-    """Apply one batch of deliveries; returns the path of the new snapshot."""
-    current = read_current(spark, table_dir, before=batch)
-    merged = merge_versions(current, deliveries.select(*CRASHES.fieldNames()), "CRASH_ID", "RPT_RECEIVED_TS")
-    path = f"{table_dir.rstrip('/')}/v={batch:012d}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(path)
-    return path
+SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CRASHES.fields)
 
 
 def run_current_table(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     table_dir: str,
     checkpoint: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream report deliveries from ``source_dir`` and upsert each micro-batch into the table."""
-    stream = read_table_stream(spark, source_dir, "crashes", glob, max_files_per_trigger)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, batch: upsert_batch(spark, table_dir, df, batch))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+    """Stream report deliveries from ``source`` and upsert each micro-batch into the table."""
+    table = BatchTable(spark, table_dir, SCHEMA, checkpoint)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        table.write(latest_versions(batch, "CRASH_ID", "RPT_RECEIVED_TS"), number)
+
+    stream = read_table_stream(spark, source, "crashes", max_files_per_trigger)
+    return _start_batches(stream, apply, checkpoint, available_now)
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per crash: its most recently received version; no rows if there is no table yet."""
+    return latest_versions(read_batch_table(spark, table_dir, SCHEMA), "CRASH_ID", "RPT_RECEIVED_TS")
+
+
+def publish_current(spark: SparkSession, table_dir: str, path: str) -> DataFrame:
+    """Write the merged table to ``path``, replacing an earlier one, and read it back."""
+    read_current(spark, table_dir).write.mode("overwrite").parquet(path)
+    return spark.read.schema(CRASHES).parquet(path)
 
 
 def latest_crash_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crash feed of ``data_dir`` into a current crash table and return the table."""
     base = job_dir(spark, "current_crashes")
-    run_current_table(spark, data_dir, f"{base}/table", f"{base}/checkpoint", glob="crashes.parquet")
-    return read_current(spark, f"{base}/table")
+    run_current_table(spark, table_source(data_dir, "crashes"), f"{base}/table", f"{base}/checkpoint")
+    return publish_current(spark, f"{base}/table", f"{base}/current")

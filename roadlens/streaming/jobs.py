@@ -1,27 +1,25 @@
 """Structured Streaming jobs over arriving crash rows.
 
-Every job writes through a checkpointed file sink (or a checkpointed state store), so a row is
-processed once even across a stop and restart: restarting with the same checkpoint folder
-resumes from the saved offsets and state. ``available_now=True`` processes everything present
-and stops, which is how a scheduled job runs; ``False`` keeps the query running.
+Every job is checkpointed: restarting with the same checkpoint folder resumes from the saved
+offsets, and a batch that is replayed replaces what it wrote before, so a row counts once even
+across a stop and restart. ``available_now=True`` processes everything present and stops, which
+is how a scheduled job runs; ``False`` keeps the query running.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.functions import utc_date
 from roadlens.plans import batch_report
-from roadlens.schemas import CHILD_TABLES
+from roadlens.schemas import CHILD_TABLES, SCHEMAS
 from roadlens.session import job_dir
-from roadlens.streaming.sources import read_sink, read_table_stream
+from roadlens.streaming.sources import BatchTable, read_batch_table, read_sink, read_table_stream, table_source
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -50,195 +48,175 @@ def _start(
     return writer.start()
 
 
+def _start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return _finish(writer.start(), available_now)
+
+
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        _raise_failure(query)
     return query
 
 
+def _raise_failure(query: StreamingQuery) -> None:
+    if query.exception() is not None:
+        raise query.exception()
+
+
 # --------------------------------------------------------------------------------------------
 # Unit rows without exact repeats
 # --------------------------------------------------------------------------------------------
 
-
-def distinct_units(units: DataFrame) -> DataFrame:
-    """Drop rows equal in all columns to a row seen before, however far apart they arrive.
-
-    The state store keeps every distinct row (NULL equal to NULL); it grows with the number of
-    distinct rows, so large deployments should use the RocksDB state store provider.
-    """
-    return units.dropDuplicates()
+UNIT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["crash_units"].fields)
+_ROW_KEY = ("_row_key_1", "_row_key_2")
 
 
 def run_unit_dedup(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     out_dir: str,
     checkpoint: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    stream = read_table_stream(spark, source_dir, "crash_units", glob, max_files_per_trigger)
-    return _finish(_start(distinct_units(stream), out_dir, checkpoint, available_now), available_now)
+    """Pass unit rows on to ``out_dir``, leaving out rows equal in all columns to an earlier one.
+
+    A batch is first reduced to its distinct rows, so a row repeated very often reaches the
+    shuffle once per task. Earlier rows are recognised by 128 bits of hashes over all columns
+    (NULL equal to NULL), the only columns of the output that a batch reads back.
+    """
+    columns = SCHEMAS["crash_units"].fieldNames()
+    table = BatchTable(spark, out_dir, f"{UNIT_SCHEMA}, {_ROW_KEY[0]} long, {_ROW_KEY[1]} long", checkpoint)
+    # A hash skips NULLs, so each value goes with whether it is there.
+    cells = [c for name in columns for c in (F.col(name).isNull(), F.col(name))]
+    keys = dict(zip(_ROW_KEY, (F.xxhash64(*cells), F.xxhash64(F.lit(1), *cells))))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        new = batch.dropDuplicates().withColumns(keys)
+        table.write(new.join(table.read_before(number).select(*_ROW_KEY), list(_ROW_KEY), "left_anti"), number)
+
+    stream = read_table_stream(spark, source, "crash_units", max_files_per_trigger)
+    return _start_batches(stream, apply, checkpoint, available_now)
+
+
+def read_distinct_units(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that ``run_unit_dedup`` passed on."""
+    return read_batch_table(spark, out_dir, UNIT_SCHEMA)
 
 
 def stream_unit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream crash_units from ``data_dir`` and return the de-duplicated table it wrote."""
     base = job_dir(spark, "unit_dedup")
-    run_unit_dedup(spark, data_dir, f"{base}/out", f"{base}/checkpoint", glob="crash_units.parquet")
-    return read_sink(spark, f"{base}/out", "crash_units")
+    run_unit_dedup(spark, table_source(data_dir, "crash_units"), f"{base}/out", f"{base}/checkpoint")
+    return read_distinct_units(spark, f"{base}/out")
 
 
 # --------------------------------------------------------------------------------------------
 # One alert per fatal crash
 # --------------------------------------------------------------------------------------------
 
-ALERT_SCHEMA = "CRASH_ID long, alert_received timestamp, CRASH_DATE timestamp"
+ALERT_SCHEMA = "CRASH_ID long, alert_received timestamp, CRASH_DATE timestamp, correction boolean"
 
 
-def fatal_alerts(crashes: DataFrame) -> DataFrame:
-    """Alerts for crashes reported fatal, each crash once.
-
-    Only ``KILLED`` deliveries reach the stateful step (well under one percent of the feed), so
-    the per-crash Python function runs for fatal crashes only; its state is one number. Times
-    cross into Python as epoch microseconds, so no session time zone (or daylight-saving
-    ambiguity) can shift them. The function is a self-contained closure, so executors need only
-    pandas, not this package.
-    """
-
-    def first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Emit the earliest fatal delivery the first time the crash is seen fatal; batches are
-        # scanned one at a time keeping only the earliest row.
-        if state.exists:
-            return
-        first = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            candidate = pdf.loc[pdf["received_us"].idxmin()]
-            if first is None or candidate["received_us"] < first["received_us"]:
-                first = candidate
-        if first is None:
-            return
-        state.update((int(first["received_us"]),))
-        yield pd.DataFrame(
-            {
-                "CRASH_ID": [key[0]],
-                "received_us": [int(first["received_us"])],
-                "crash_us": [int(first["crash_us"])],
-            }
-        )
-
-    fatal = crashes.where(F.col("CRASH_SEV_ID") == "KILLED").select(
-        "CRASH_ID",
-        F.unix_micros("RPT_RECEIVED_TS").alias("received_us"),
-        F.unix_micros("CRASH_DATE").alias("crash_us"),
-    )
-    alerts = fatal.groupBy("CRASH_ID").applyInPandasWithState(
-        first_alert,
-        outputStructType="CRASH_ID long, received_us long, crash_us long",
-        stateStructType="first_received_us long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return alerts.select(
-        "CRASH_ID",
-        F.timestamp_micros("received_us").alias("alert_received"),
-        F.timestamp_micros("crash_us").alias("CRASH_DATE"),
-    )
+def first_fatal_deliveries(crashes: DataFrame) -> DataFrame:
+    """Per crash reported fatal, the receipt and crash time of its earliest such delivery."""
+    fatal = crashes.where(F.col("CRASH_SEV_ID") == "KILLED")
+    first = F.min(F.struct(F.col("RPT_RECEIVED_TS").alias("alert_received"), "CRASH_DATE"))
+    return fatal.groupBy("CRASH_ID").agg(first.alias("first")).select("CRASH_ID", "first.*")
 
 
 def run_fatal_alerts(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     out_dir: str,
     checkpoint: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    stream = read_table_stream(spark, source_dir, "crashes", glob, max_files_per_trigger)
-    return _finish(_start(fatal_alerts(stream), out_dir, checkpoint, available_now), available_now)
+    """Write one alert the first time a crash is reported fatal.
+
+    If a fatal delivery with an earlier receipt turns up later, it is written with ``correction``
+    set: not a second alert, but the receipt that ``read_alerts`` then gives.
+    """
+    table = BatchTable(spark, out_dir, ALERT_SCHEMA, checkpoint)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        known = table.read_before(number).groupBy("CRASH_ID").agg(F.min("alert_received").alias("known"))
+        found = first_fatal_deliveries(batch).join(known, "CRASH_ID", "left")
+        news = found.where(F.col("known").isNull() | (F.col("alert_received") < F.col("known")))
+        table.write(news.withColumn("correction", F.col("known").isNotNull()).drop("known"), number)
+
+    stream = read_table_stream(spark, source, "crashes", max_files_per_trigger)
+    return _start_batches(stream, apply, checkpoint, available_now)
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per alerted crash, with its earliest fatal receipt known so far."""
+    first = F.min(F.struct("alert_received", "CRASH_DATE")).alias("first")
+    alerts = read_batch_table(spark, out_dir, ALERT_SCHEMA)
+    return alerts.groupBy("CRASH_ID").agg(first).select("CRASH_ID", "first.*")
 
 
 def stream_fatal_crash_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crash feed of ``data_dir`` and return the alerts it raised."""
     base = job_dir(spark, "fatal_alerts")
-    run_fatal_alerts(spark, data_dir, f"{base}/out", f"{base}/checkpoint", glob="crashes.parquet")
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{base}/out")
+    run_fatal_alerts(spark, table_source(data_dir, "crashes"), f"{base}/out", f"{base}/checkpoint")
+    return read_alerts(spark, f"{base}/out")
 
 
 # --------------------------------------------------------------------------------------------
 # Daily crash counts with a lateness bound
 # --------------------------------------------------------------------------------------------
 
-LEDGER_SCHEMA = "crash_day date, new_crash int, late int"
+LEDGER_SCHEMA = "crash_day date, CRASH_ID long, on_time boolean"
 
 
-def daily_ledger(
-    crashes: DataFrame, lateness_days: int = 7, dedup_horizon: str = "10 days"
-) -> DataFrame:
-    """Per delivery, what it adds to its crash day: a new on-time crash, or a late delivery.
-
-    A delivery is on time when received before the end of its UTC crash day plus
-    ``lateness_days``; the test is per row, so it does not depend on how the stream is split.
-    On-time deliveries are de-duplicated per (crash day, crash) with a watermark on the receipt
-    time: the feed arrives in receipt order, so no row is ever behind the watermark, and a key's
-    state is dropped once the watermark is ``dedup_horizon`` past its first receipt. The horizon
-    covers the lateness bound (eight days from the start of the crash day) plus two days for
-    reports received slightly before the recorded crash time. Late deliveries keep no state.
+def daily_ledger(crashes: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Per delivery, its UTC crash day and whether it came on time.
+
+    A delivery is on time when received before the end of its crash day plus ``lateness_days``.
+    That depends on the row alone, so the stream keeps no state and the ledger is the same
+    however the feed is split into batches.
     """
     day = utc_date("CRASH_DATE")
-    day_number = F.unix_date(day).cast("long")
-    deadline_us = (day_number + F.lit(lateness_days + 1)) * F.lit(_MICROS_PER_DAY)
-    flagged = crashes.select(
-        "CRASH_ID",
-        "RPT_RECEIVED_TS",
-        day.alias("crash_day"),
-        (F.unix_micros("RPT_RECEIVED_TS") < deadline_us).alias("_on_time"),
-    ).withWatermark("RPT_RECEIVED_TS", dedup_horizon)
-    on_time = (
-        flagged.where(F.col("_on_time"))
-        .dropDuplicatesWithinWatermark(["crash_day", "CRASH_ID"])
-        .select("crash_day", F.lit(1).alias("new_crash"), F.lit(0).alias("late"))
-    )
-    late = flagged.where(~F.col("_on_time")).select(
-        "crash_day", F.lit(0).alias("new_crash"), F.lit(1).alias("late")
+    deadline = (F.unix_date(day).cast("long") + F.lit(lateness_days + 1)) * F.lit(_MICROS_PER_DAY)
+    return crashes.select(
+        day.alias("crash_day"), "CRASH_ID", (F.unix_micros("RPT_RECEIVED_TS") < deadline).alias("on_time")
     )
-    return on_time.unionByName(late)
 
 
 def daily_counts(ledger: DataFrame) -> DataFrame:
-    """Fold the ledger into one row per crash day."""
-    return ledger.groupBy("crash_day").agg(
-        F.sum("new_crash").cast("long").alias("n_crashes"), F.sum("late").cast("long").alias("n_late")
+    """Fold the ledger into one row per crash day: distinct crashes on time, and late deliveries."""
+    # Repeats of a crash are reduced to one row per task before the shuffle.
+    per_crash = ledger.groupBy("crash_day", "CRASH_ID").agg(
+        F.max(F.col("on_time").cast("long")).alias("crash"), F.count(F.when(~F.col("on_time"), 1)).alias("late")
     )
+    return per_crash.groupBy("crash_day").agg(F.sum("crash").alias("n_crashes"), F.sum("late").alias("n_late"))
 
 
 def run_daily_ledger(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     out_dir: str,
     checkpoint: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     lateness_days: int = 7,
-    dedup_horizon: str = "10 days",
 ) -> StreamingQuery:
     """Stream the crash feed into the daily ledger; ``daily_counts`` folds what it wrote."""
-    stream = read_table_stream(spark, source_dir, "crashes", glob, max_files_per_trigger)
-    ledger = daily_ledger(stream, lateness_days, dedup_horizon)
-    return _finish(_start(ledger, out_dir, checkpoint, available_now), available_now)
+    stream = read_table_stream(spark, source, "crashes", max_files_per_trigger)
+    return _finish(_start(daily_ledger(stream, lateness_days), out_dir, checkpoint, available_now), available_now)
 
 
 def stream_daily_crashes_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crash feed of ``data_dir`` and return the daily on-time and late counts."""
     base = job_dir(spark, "daily_crashes")
-    run_daily_ledger(spark, data_dir, f"{base}/out", f"{base}/checkpoint", glob="crashes.parquet")
+    run_daily_ledger(spark, table_source(data_dir, "crashes"), f"{base}/out", f"{base}/checkpoint")
     return daily_counts(spark.read.schema(LEDGER_SCHEMA).parquet(f"{base}/out"))
 
 
@@ -249,7 +227,7 @@ def stream_daily_crashes_watermark(spark: SparkSession, data_dir: str) -> DataFr
 
 def ingest_tables(
     spark: SparkSession,
-    sources: dict[str, tuple[str, str | None]],
+    sources: dict[str, str],
     store_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -258,11 +236,11 @@ def ingest_tables(
 ) -> list[StreamingQuery]:
     """Append each table's arriving rows to ``store_dir/<table>`` exactly once.
 
-    ``sources`` maps a table name to (folder, optional file glob).
+    ``sources`` maps a table name to the folder or pattern its files arrive under.
     """
     queries = []
-    for name, (folder, glob) in sources.items():
-        stream = read_table_stream(spark, folder, name, glob, max_files_per_trigger)
+    for name, source in sources.items():
+        stream = read_table_stream(spark, source, name, max_files_per_trigger)
         queries.append(
             _start(
                 stream,
@@ -284,7 +262,7 @@ def refresh_report(spark: SparkSession, store_dir: str, out_dir: str) -> DataFra
 
 def run_report_stream(
     spark: SparkSession,
-    sources: dict[str, tuple[str, str | None]],
+    sources: dict[str, str],
     work_dir: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
@@ -298,7 +276,8 @@ def run_report_stream(
     them without counting any row twice). Without ``available_now`` the streams keep running and
     the report is recomputed from the stored rows whenever a stream has committed a new batch
     (checked every ``refresh_seconds``) until the streams are stopped; with ``available_now``
-    the streams stop once all present rows are stored and the report is refreshed once.
+    the streams stop once all present rows are stored and the report is refreshed once. If an
+    input stream fails, its error is raised and the report is not refreshed again.
     """
     queries = ingest_tables(
         spark,
@@ -316,17 +295,21 @@ def run_report_stream(
     seen: dict[str, int] = {}
     while any(q.isActive for q in queries):
         time.sleep(refresh_seconds)
+        for q in queries:  # without one of its inputs the report would be wrong
+            _raise_failure(q)
         progress = {q.id: (q.lastProgress or {}).get("batchId", -1) for q in queries}
         if progress != seen:
             seen = progress
             refresh_report(spark, f"{work_dir}/store", out_dir)
+    for q in queries:
+        _raise_failure(q)
     return refresh_report(spark, f"{work_dir}/store", out_dir)
 
 
 def stream_crash_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four crash tables of ``data_dir`` and return the final report lines."""
     base = job_dir(spark, "report_stream")
-    sources = {name: (data_dir, f"{name}.parquet") for name in CHILD_TABLES}
+    sources = {name: table_source(data_dir, name) for name in CHILD_TABLES}
     return run_report_stream(spark, sources, base, f"{base}/report")
 
 
