@@ -74,7 +74,7 @@ class ChunkCache(dict):
     while the frequent chunks of a corpus are computed about once in each worker.
     """
 
-    MOST_CHUNKS = 400_000
+    MOST_CHUNKS = 800_000
     LONGEST_KEPT = 64
 
     def __init__(self, compute: Callable[[str], bytes]) -> None:
