@@ -66,7 +66,7 @@ def lenient_int(col: str | Column, digits: str, lo: int, hi: int) -> Column:
     ``digits`` is a regex repetition such as ``{1,3}`` or ``{4}``. Anything else is NULL.
     """
     text = F.trim(_col(col))
-    value = F.when(text.rlike(f"^[0-9]{digits}$"), text.cast("int"))
+    value = F.when(text.rlike(rf"^[0-9]{digits}\z"), text.cast("int"))
     return F.when(value.between(lo, hi), value)
 
 
@@ -83,7 +83,7 @@ def normalized_text(col: str | Column) -> Column:
 
 def valid_vin(col: str | Column = "VIN") -> Column:
     """Seventeen characters, each an ASCII digit or a capital letter other than I, O and Q."""
-    return F.coalesce(_col(col).rlike("^[0-9A-HJ-NPR-Z]{17}$"), F.lit(False))
+    return F.coalesce(_col(col).rlike(r"^[0-9A-HJ-NPR-Z]{17}\z"), F.lit(False))
 
 
 def _micros(col: str | Column) -> Column:

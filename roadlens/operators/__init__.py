@@ -11,7 +11,6 @@ from roadlens.operators.aggregates import (
 from roadlens.operators.joins import keep_top_values, keys_present_in_all
 from roadlens.operators.versions import latest_versions, merge_versions
 from roadlens.operators.quantiles import nearest_rank_select
-from roadlens.operators.sketches import frequent_item_summaries, heavy_hitters
 from roadlens.operators.sampling import sample_by_key
 from roadlens.operators.components import connected_components
 
@@ -32,8 +31,6 @@ __all__ = [
     "latest_versions",
     "merge_versions",
     "nearest_rank_select",
-    "frequent_item_summaries",
-    "heavy_hitters",
     "sample_by_key",
     "connected_components",
 ]

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.session import job_dir
+
 
 def _order(measure: str, tie_break: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(measure)] + [F.asc_nulls_last(c) for c in tie_break]
@@ -82,7 +84,11 @@ def global_ranks(
     the order total for ``row_col`` to be deterministic.
     """
     order = _order(measure, tie_break)
-    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    # Range boundaries come from a sample and may differ between two evaluations of one plan, so
+    # the partitioned rows are written once and everything below reads the same slices.
+    path = f"{job_dir(df.sparkSession, 'global_ranks')}/slices"
+    df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    parted = df.sparkSession.read.parquet(path)
     local = Window.partitionBy("_pid").orderBy(*order)
     ranked = parted.withColumn("_row", F.row_number().over(local)).withColumn(
         "_dense", F.dense_rank().over(Window.partitionBy("_pid").orderBy(F.desc_nulls_last(measure)))

@@ -22,7 +22,7 @@ from roadlens.plans import report
 from roadlens.schemas import CHILD_TABLES
 from roadlens.session import job_dir
 from roadlens.sources import read_csv_table, read_result_lines, read_table, write_result
-from roadlens.sources.sinks import RESULT_WRITE_OPTIONS
+from roadlens.sources.sinks import RESULT_READ_OPTIONS
 
 Tables = Mapping[str, DataFrame]
 
@@ -89,7 +89,7 @@ RESULTS: dict[str, tuple[Callable[[Tables], DataFrame], tuple[tuple[str, bool],
 
 
 def read_report_tables(
-    spark: SparkSession, in_dir: str, input_format: str = "parquet", multi_line: bool = True
+    spark: SparkSession, in_dir: str, input_format: str = "parquet", multi_line: bool = False
 ) -> dict[str, DataFrame]:
     """The four report tables from ``in_dir`` with their fixed schemas.
 
@@ -151,11 +151,7 @@ def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
     frames = []
     for folder in RESULTS:
         lines = read_result_lines(spark, f"{out_dir.rstrip('/')}/{folder}")
-        parsed = F.from_csv(
-            F.col("line"),
-            "field_1 STRING, field_2 STRING",
-            {k: v for k, v in RESULT_WRITE_OPTIONS.items() if k in ("sep", "quote", "escape", "nullValue")},
-        )
+        parsed = F.from_csv(F.col("line"), "field_1 STRING, field_2 STRING", RESULT_READ_OPTIONS)
         frames.append(
             lines.select(parsed.alias("f")).select(
                 F.lit(folder).alias("result"), F.col("f.field_1"), F.col("f.field_2")
@@ -170,7 +166,7 @@ def run_report(
     out_dir: str,
     input_format: str = "parquet",
     concurrency: int = 8,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The whole batch job: read the tables in ``in_dir``, write the report to ``out_dir``.
 

@@ -2,8 +2,8 @@
 
 - Distinct crashes per licence state: HyperLogLog++ (``approx_count_distinct``) with a 1%
   relative standard deviation, so 5% is five standard deviations.
-- Frequent makes: mergeable Misra-Gries summaries with 2,000 counters per task
-  (``operators.sketches``), error at most N / 2001 < 0.001 N, reported from 0.009 N.
+- Frequent makes: a frequent-items sketch (``approx_top_k``) tracking 10,000 values, error below
+  0.0005 N over N rows, reported from 0.0095 N.
 - Age quartiles: ``percentile_approx`` with accuracy 10,000, a rank error of at most 0.0001 n.
 - Sample: a hash of the crash number decides, so a crash comes with all of its unit rows.
 """
@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.sampling import sample_by_key
-from roadlens.operators.sketches import heavy_hitters
 from roadlens.plans.persons import person_age
 from roadlens.sources import read_table
 
 DISTINCT_RSD = 0.01
-HEAVY_SHARE = 0.009
-HEAVY_COUNTERS = 2000
+HEAVY_SHARE = 0.0095
+HEAVY_ITEMS = 10_000
 QUANTILE_ACCURACY = 10000
 SAMPLE_FRACTION = 0.01
 
@@ -36,8 +35,10 @@ def approx_distinct_crashes_by_state(spark: SparkSession, data_dir: str) -> Data
 def approx_top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes holding at least about one percent of unit rows, with estimated counts."""
     units = read_table(spark, data_dir, "crash_units")
-    return heavy_hitters(units, "VEH_MAKE_ID", HEAVY_SHARE, HEAVY_COUNTERS).withColumnRenamed(
-        "n_est", "n_units_est"
+    top = F.expr(f"approx_top_k(VEH_MAKE_ID, {int(1 / HEAVY_SHARE)}, {HEAVY_ITEMS})")
+    found = units.agg(F.count("*").alias("n"), top.alias("top")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= HEAVY_SHARE * F.col("n")).select(
+        F.col("item").alias("VEH_MAKE_ID"), F.col("count").cast("double").alias("n_units_est")
     )
 
 

@@ -106,6 +106,16 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def _every_column(counts: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Counts per column with a row for each column, zeros for those without any cell."""
+    spark = counts.sparkSession
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    measures = [c for c in counts.columns if c != "column_name"]
+    return names.join(counts, "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in measures)
+    )
+
+
 def placeholder_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of every table: NULL, blank, NA and UNKNOWN counts.
 
@@ -125,8 +135,9 @@ def placeholder_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count(F.when(F.trim(F.col("v")) == "", 1)).alias("n_blank"),
                 F.count(F.when(norm == "NA", 1)).alias("n_na"),
                 F.count(F.when(norm == "UNKNOWN", 1)).alias("n_unknown"),
-            ).select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_blank", "n_na", "n_unknown")
+            )
         )
+        frames[-1] = _every_column(frames[-1], name, [c for c, _ in text_cols])
     return _union(frames)
 
 
@@ -144,8 +155,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             per_value.groupBy("column_name").agg(
                 F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("_c"))), F.lit(0)).cast("long").alias("n_null"),
                 F.count("v").alias("n_distinct"),
-            ).select(F.lit(name).alias("table_name"), "column_name", "n_null", "n_distinct")
+            )
         )
+        frames[-1] = _every_column(frames[-1], name, df.columns)
     return _union(frames)
 
 

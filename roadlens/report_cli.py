@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder receiving the eight result folders")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="input format")
     parser.add_argument(
-        "--single-line-csv", action="store_true", help="CSV fields never span lines (lets large files split)"
+        "--multi-line-csv", action="store_true", help="CSV fields may span lines (each file is then read by one task)"
     )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("crash-report").getOrCreate()
@@ -36,9 +36,9 @@ def main(argv: list[str] | None = None) -> None:
         rows = read_report(spark, args.output)
     else:
         rows = run_report(
-            spark, args.input, args.output, input_format=args.format, multi_line=not args.single_line_csv
+            spark, args.input, args.output, input_format=args.format, multi_line=args.multi_line_csv
         )
-    for r in rows.collect():
+    for r in rows.toLocalIterator():
         print(",".join("" if v is None else v for v in (r.result, r.field_1, r.field_2)))
 
 

@@ -9,6 +9,7 @@ gets a folder of its own when none is set.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,7 +25,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if re.match(r"local(\[|$)", spark.sparkContext.master):
         # Local mode runs on one machine, so a folder of its own is reachable by every task.
         local = tempfile.mkdtemp(prefix="roadlens-checkpoints-")
         spark.sparkContext.setCheckpointDir(local)

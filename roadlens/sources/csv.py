@@ -22,18 +22,16 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "mode": "PERMISSIVE",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read one crash table from CSV at ``path`` (a file or a folder of files).
 
-    With ``multi_line`` a quoted field may span lines, as free-text columns can; each file is
-    then read by a single task, so large inputs should arrive as many files. Inputs known to
-    hold no line breaks inside fields can pass ``multi_line=False`` to split large files.
+    Each line is one row, so a large file is read by many tasks. With ``multi_line`` a quoted
+    field may span lines; a single task then reads each file.
     """
     options = dict(CSV_READ_OPTIONS, multiLine="true" if multi_line else "false")
     return spark.read.options(**options).schema(SCHEMAS[name]).csv(path)

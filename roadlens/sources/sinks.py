@@ -1,30 +1,29 @@
-"""The result sink: a folder of headerless CSV parts that replaces any earlier folder."""
+"""The result sink: a folder of headerless comma-separated parts that replaces any earlier folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Writer options: no header, NULL as an empty field, an empty string as "", a value holding a
-# comma or a quote enclosed in quotes with inner quotes doubled, spaces kept as they are.
-RESULT_WRITE_OPTIONS = {
-    "header": "false",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+#: How ``from_csv`` reads the fields of a written line.
+RESULT_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": ""}
+
+
+def _field(name: str) -> Column:
+    """A value as written: NULL as nothing, an empty string as two quotes, quoted where needed."""
+    text = F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
 
 
 def write_result(df: DataFrame, path: str) -> None:
-    """Write ``df`` to the folder ``path``, replacing that folder whole if it exists.
+    """Write ``df`` to the folder ``path``, one line per row, replacing that folder if it exists.
 
+    Lines are written as text, since a CSV writer leaves out the line of a single NULL value.
     Spark's overwrite removes the old folder before the job commits, so no part file of an
     earlier or interrupted run survives in it.
     """
-    df.write.mode("overwrite").options(**RESULT_WRITE_OPTIONS).csv(path)
+    df.select(F.concat_ws(",", *map(_field, df.columns)).alias("line")).write.mode("overwrite").text(path)
 
 
 def read_result_lines(spark: SparkSession, path: str) -> DataFrame:

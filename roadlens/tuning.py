@@ -26,7 +26,7 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
 
 def scale_settings(total_input_bytes: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
     """Settings for a job reading ``total_input_bytes``."""
-    partitions = max(200, min(200_000, total_input_bytes // target_partition_bytes))
+    partitions = max(200, total_input_bytes // target_partition_bytes)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.schemas import SCHEMAS
@@ -80,5 +81,25 @@ def test_single_line_mode_reads_the_same_when_no_field_breaks_lines(spark, odd_d
     path = os.path.join(scratch_dir, "charges.csv")
     write_csv_table(table.repartition(3), path)
     a = normalized(read_csv_table(spark, path, "crash_charges").collect())
-    b = normalized(read_csv_table(spark, path, "crash_charges", multi_line=False).collect())
+    b = normalized(read_csv_table(spark, path, "crash_charges", multi_line=True).collect())
     assert a == b
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, odd_dir, scratch_dir):
+    table = read_table(spark, odd_dir, "crash_charges")
+    path = os.path.join(scratch_dir, "charges.csv")
+    write_csv_table(table.coalesce(1), path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        read = read_csv_table(spark, path, "crash_charges")
+        assert read.select(F.spark_partition_id()).distinct().count() > 2
+        assert read.count() == table.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_single_null_values_have_their_lines(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "states")
+    write_result(spark.createDataFrame([(None,), ("Texas",), (None,)], "state string"), path)
+    assert sorted(r.line for r in read_result_lines(spark, path).collect()) == ["", "", "Texas"]

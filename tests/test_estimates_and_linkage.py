@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators.components import connected_components
-from roadlens.operators.sketches import heavy_hitters
 from roadlens.plans import estimates, linkage
 from tests.compare import assert_same, duckdb_rows
 
@@ -38,17 +37,6 @@ def test_top_makes_guarantees(spark, sf001, odd_dir, scale):
             assert abs(got[make] - c) <= 0.001 * n
 
 
-def test_heavy_hitters_with_tiny_summaries(spark):
-    # Skewed made-up values spread over many tasks; few counters per task.
-    rows = [("hot",)] * 3000 + [(f"v{i % 400}",) for i in range(6000)] + [(None,)] * 900
-    df = spark.createDataFrame(rows, "x string").repartition(16)
-    got = {r[0]: r[1] for r in heavy_hitters(df, "x", 0.05, k=50).collect()}
-    n = len(rows)
-    assert set(got) == {"hot", None}
-    assert 3000 - n / 51 <= got["hot"] <= 3000
-    assert 900 - n / 51 <= got[None] <= 900
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_age_quartiles_within_rank_error(spark, sf001, odd_dir, scale):
     sf001 = sf001 if scale == "sf0.01" else odd_dir

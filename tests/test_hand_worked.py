@@ -4,8 +4,10 @@ The rows are made up for the test; expected answers are worked out by hand, not
 """
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadlens.plans import report
+from roadlens.functions.columns import lenient_int, valid_vin
+from roadlens.plans import batch_report, report
 from roadlens.schemas import SCHEMAS
 
 UNITS = [
@@ -149,3 +151,32 @@ def test_answers_do_not_depend_on_partitioning(t):
     assert rows(report.top_speeding_makes(u, p, t["charges"].repartition(5))) == [
         ("FORD", 2), ("KIA", 1), ("NA", 1)
     ]
+
+
+def test_unknown_state_and_make_have_their_lines_in_the_report(spark, scratch_dir):
+    # Made-up rows in which the state with most women and a speeding make are NULL.
+    persons = [(i, 1, "KILLED", "WHITE", "FEMALE", "DRIVER LICENSE", None, "75001") for i in (1, 2)]
+    units = [(1, 1, "TX", "RED", None, *["x"] * 7, 1, 0), (2, 1, "TX", "RED", "KIA", *["x"] * 7, 1, 0)]
+    tables = {
+        "crash_persons": _full(spark, "crash_persons", PERSON_COLS, persons),
+        "crash_units": _full(spark, "crash_units", UNIT_COLS, units),
+        "crash_damages": _full(spark, "crash_damages", ["CRASH_ID", "DAMAGED_PROPERTY"], DAMAGES),
+        "crash_charges": _full(
+            spark, "crash_charges", ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR"],
+            [(1, 1, 1, "SPEEDING", "T1"), (2, 1, 1, "SPEEDING", "T2")],
+        ),
+    }
+    tables["crash_units"] = tables["crash_units"].withColumn("VEH_BODY_STYL_ID", F.lit("PASSENGER CAR, FOUR DOOR"))
+    batch_report.write_report(tables, scratch_dir)
+    lines = {}
+    for r in batch_report.read_report(spark, scratch_dir).collect():
+        lines.setdefault(r.result, []).append(r.field_1)
+    assert lines["State_With_Highest_Female_Accidents.csv"] == [None]
+    assert sorted(lines["TopFiveVehicleMakes.csv"], key=str) == ["KIA", None]
+
+
+def test_a_final_line_break_is_not_part_of_a_number(spark):
+    rows = [("1HGCM82633A004352", "42"), ("1HGCM82633A004352\n", "42\n")]
+    df = spark.createDataFrame(rows, "vin string, age string")
+    found = df.select(valid_vin("vin"), lenient_int("age", "{1,3}", 0, 120)).collect()
+    assert [tuple(r) for r in found] == [(True, 42), (False, None)]

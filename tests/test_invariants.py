@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadlens.plans import building_blocks, charges, crash_feed, persons, quality, report, units
-from roadlens.schemas import ALL_TABLES
+from roadlens.schemas import ALL_TABLES, SCHEMAS
 from tests.compare import normalized
 
 MODULES = (report, units, persons, charges, quality, crash_feed, building_blocks)
@@ -58,6 +58,14 @@ def test_empty_tables(spark, empty_dir, job):
         assert all(v in (None, 0, 0.0) or isinstance(v, str) for v in r)
 
 
+def test_profiles_of_empty_tables_list_every_column(spark, empty_dir):
+    columns = [(t, f.name, f.dataType.typeName()) for t in ALL_TABLES for f in SCHEMAS[t].fields]
+    nulls = quality.null_profile(spark, empty_dir).collect()
+    assert sorted(map(tuple, nulls)) == sorted((t, c, 0, 0) for t, c, _ in columns)
+    texts = quality.placeholder_value_profile(spark, empty_dir).collect()
+    assert sorted(map(tuple, texts)) == sorted((t, c, 0, 0, 0, 0, 0) for t, c, kind in columns if kind == "string")
+
+
 @pytest.mark.parametrize("job", JOBS, ids=IDS)
 def test_same_answer_with_ansi_on_and_off(spark, odd_dir, job):
     previous = spark.conf.get("spark.sql.ansi.enabled")

@@ -148,3 +148,16 @@ def test_global_ranks_with_ties_and_nulls_across_partitions(spark):
         for i, (label, m) in enumerate(ordered)
     }
     assert got == expected
+
+
+def test_global_ranks_of_many_rows_with_a_further_column(spark):
+    from pyspark.sql import functions as F
+
+    from roadlens.operators.ranking import global_ranks
+
+    n = 2_000_000
+    rows = spark.range(n).select("id", F.xxhash64("id").alias("m"), F.concat(F.lit("x"), "id").alias("other"))
+    ranked = global_ranks(rows, "m", ["id"]).agg(
+        F.count_distinct("row_rnk"), F.min("row_rnk"), F.max("row_rnk"), F.count_distinct("dense_rnk"), F.max("dense_rnk")
+    )
+    assert tuple(ranked.first()) == (n, 1, n, n, n)
