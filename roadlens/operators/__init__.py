@@ -8,7 +8,7 @@ from roadlens.operators.aggregates import (
     distinct_count,
     pair_counts,
 )
-from roadlens.operators.joins import keep_top_values, keys_present_in_all
+from roadlens.operators.joins import join_per_key, keep_top_values, keys_present_in_all
 from roadlens.operators.versions import latest_versions, merge_versions
 from roadlens.operators.quantiles import nearest_rank_select
 from roadlens.operators.sampling import sample_by_key
@@ -26,6 +26,7 @@ __all__ = [
     "credited_sum",
     "distinct_count",
     "pair_counts",
+    "join_per_key",
     "keep_top_values",
     "keys_present_in_all",
     "latest_versions",

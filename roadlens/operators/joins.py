@@ -1,10 +1,12 @@
-"""Semi-join helpers."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import job_dir
+
 # Largest proven row count of a side that may be broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -39,3 +41,15 @@ def keys_present_in_all(key: str, *sides: DataFrame) -> DataFrame:
     for other in distinct_sides[1:]:
         out = out.join(other, key, "left_semi")
     return out
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join raw ``rows`` to a table with one row per ``key``, however many rows share a key.
+
+    An aggregated side already lies where the join needs it, which keeps adaptive execution from
+    splitting the other side's hot keys. So ``per_key`` is written first and read back as a plain
+    table; it is small next to ``rows``, and both sides of the join can then be split.
+    """
+    path = f"{job_dir(rows.sparkSession, 'per_key')}/{key}"
+    per_key.write.parquet(path)
+    return rows.join(rows.sparkSession.read.parquet(path), key, how)

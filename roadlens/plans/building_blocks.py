@@ -17,6 +17,7 @@ from roadlens.operators import (
     credited_sum,
     exclude_values,
     filter_equals,
+    join_per_key,
     keep_top_values,
     matching,
     rank_band,
@@ -111,24 +112,21 @@ def filter_drop_nulls(spark: SparkSession, d: str) -> DataFrame:
 
 def join_inner_condition(spark: SparkSession, d: str) -> DataFrame:
     """Unit rows joined to their crash's charge count by an equality, one key kept."""
-    per_crash = _charges(spark, d).groupBy(F.col("CRASH_ID").alias("C_CRASH_ID")).agg(
-        F.count(F.lit(1)).alias("n_charges")
-    )
-    units = _units(spark, d).select("CRASH_ID", "UNIT_NBR")
-    joined = units.join(per_crash, units["CRASH_ID"] == per_crash["C_CRASH_ID"])
-    return joined.drop(per_crash["C_CRASH_ID"])
+    charged = _charges(spark, d).where(F.col("CRASH_ID").isNotNull())
+    per_crash = charged.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n_charges"))
+    return join_per_key(_units(spark, d).select("CRASH_ID", "UNIT_NBR"), per_crash, "CRASH_ID")
 
 
 def join_left_anti(spark: SparkSession, d: str) -> DataFrame:
     """Unit rows of crashes without a damage row (NULL crash numbers stay)."""
-    damages = read_table(spark, d, "crash_damages").select("CRASH_ID")
-    return _units(spark, d).select("CRASH_ID", "UNIT_NBR").join(damages, "CRASH_ID", "left_anti")
+    damages = read_table(spark, d, "crash_damages").select("CRASH_ID").distinct()
+    return join_per_key(_units(spark, d).select("CRASH_ID", "UNIT_NBR"), damages, "CRASH_ID", "left_anti")
 
 
 def join_left_semi(spark: SparkSession, d: str) -> DataFrame:
     """Unit rows of crashes with a SPEED charge, each once."""
-    speeding = matching(_charges(spark, d), ["CHARGE"], "SPEED").select("CRASH_ID")
-    return _units(spark, d).select("CRASH_ID", "UNIT_NBR").join(speeding, "CRASH_ID", "left_semi")
+    speeding = matching(_charges(spark, d), ["CHARGE"], "SPEED").select("CRASH_ID").distinct()
+    return join_per_key(_units(spark, d).select("CRASH_ID", "UNIT_NBR"), speeding, "CRASH_ID", "left_semi")
 
 
 def join_semi_top_k(spark: SparkSession, d: str) -> DataFrame:

@@ -7,25 +7,18 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import valid_vin
 from roadlens.operators.components import connected_components
+from roadlens.operators.joins import join_per_key
 from roadlens.sources import read_table
 
 # A vehicle number found in more crashes than this is a shared placeholder and links nothing.
 MAX_CRASHES_PER_VIN = 20
-# Salt buckets spreading one VIN's (crash, VIN) pairs over several tasks in the filtering join.
-VIN_SALT_BUCKETS = 32
 
 
-def crash_vin_links(
-    units: DataFrame, max_crashes: int = MAX_CRASHES_PER_VIN, salt_buckets: int = VIN_SALT_BUCKETS
-) -> DataFrame:
+def crash_vin_links(units: DataFrame, max_crashes: int = MAX_CRASHES_PER_VIN) -> DataFrame:
     """Distinct (crash, VIN) pairs of well-formed VINs found in 2 to ``max_crashes`` crashes.
 
-    The distinct pairs are formed first (a de-duplication spread over (VIN, crash)), and the
-    per-VIN crash count is a partial aggregation, so a masked VIN covering a large share of all
-    rows never lands in one task as raw rows. Keeping the pairs of linking VINs is a semi-join
-    on (VIN, salt): each pair draws a salt from its crash number and each linking VIN (at most
-    ``max_crashes`` crashes, so small) is repeated once per salt, which spreads the pairs of a
-    hot VIN over ``salt_buckets`` tasks instead of one.
+    The distinct pairs are formed first, spread over (VIN, crash), and crashes are counted with
+    partial sums, so a masked VIN that covers a large share of all rows never lands in one task.
     """
     pairs = (
         units.where(F.col("CRASH_ID").isNotNull() & valid_vin("VIN"))
@@ -33,18 +26,15 @@ def crash_vin_links(
         .distinct()
     )
     sizes = pairs.groupBy("VIN").agg(F.count(F.lit(1)).alias("_k"))
-    linking = sizes.where((F.col("_k") >= 2) & (F.col("_k") <= max_crashes)).select(
-        "VIN", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt")
-    )
-    salted = pairs.withColumn("_salt", F.pmod(F.xxhash64("CRASH_ID"), F.lit(salt_buckets)).cast("int"))
-    return salted.join(linking, ["VIN", "_salt"], "left_semi").drop("_salt")
+    linking = sizes.where((F.col("_k") >= 2) & (F.col("_k") <= max_crashes)).select("VIN")
+    return join_per_key(pairs, linking, "VIN", "left_semi")
 
 
 def linked_groups(units: DataFrame, max_crashes: int = MAX_CRASHES_PER_VIN) -> DataFrame:
     """(CRASH_ID, group_id, group_size) for crashes linked to at least one other crash."""
     labels = connected_components(crash_vin_links(units, max_crashes), "CRASH_ID", "VIN")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "component").select(
+    return join_per_key(labels, sizes, "component").select(
         "CRASH_ID", F.col("component").alias("group_id"), "group_size"
     )
 

@@ -134,7 +134,7 @@ def insured_severe_crash_count(
         & (damage_level("VEH_DMAG_SCL_1_ID") > above)
     )
     crashes = severe.select("CRASH_ID").distinct()
-    without = crashes.join(damages.select("CRASH_ID"), "CRASH_ID", "left_anti")
+    without = crashes.join(damages.select("CRASH_ID").distinct(), "CRASH_ID", "left_anti")
     return without.agg(F.count(F.lit(1)).alias("n_crashes"))
 
 

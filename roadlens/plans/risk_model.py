@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import trimmed_upper
+from roadlens.operators import join_per_key
 from roadlens.plans.persons import person_age
 from roadlens.session import job_dir
 from roadlens.sources import read_table
@@ -67,7 +68,7 @@ def labelled_persons(persons: DataFrame) -> DataFrame:
         F.when(age.isNull(), 1.0).otherwise(0.0).alias("age_missing"),
         *[F.coalesce(trimmed_upper(c), F.lit("<NULL>")).alias(c) for c in CATEGORICAL],
     )
-    return features.join(context, "CRASH_ID")
+    return join_per_key(features, context, "CRASH_ID")
 
 
 def is_holdout(col: str = "CRASH_ID") -> F.Column:

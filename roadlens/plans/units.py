@@ -125,7 +125,7 @@ def factor_keyword_unit_counts(
 def crashes_without_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash numbers of unit rows with no property-damage record, with their unit row counts."""
     units = _units(spark, data_dir)
-    damages = read_table(spark, data_dir, "crash_damages").select("CRASH_ID")
+    damages = read_table(spark, data_dir, "crash_damages").select("CRASH_ID").distinct()
     per_crash = units.groupBy("CRASH_ID").agg(_n().alias("n_units"))
     return per_crash.join(damages, "CRASH_ID", "left_anti")
 

@@ -161,3 +161,32 @@ def test_global_ranks_of_many_rows_with_a_further_column(spark):
         F.count_distinct("row_rnk"), F.min("row_rnk"), F.max("row_rnk"), F.count_distinct("dense_rnk"), F.max("dense_rnk")
     )
     assert tuple(ranked.first()) == (n, 1, n, n, n)
+
+
+def test_rows_of_one_crash_are_joined_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from roadlens.operators import join_per_key
+
+    # Made-up rows, a third of them on one crash.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    n = 300_000
+    crash = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    units = spark.range(0, n, 1, 12).select(crash.alias("CRASH_ID"), F.xxhash64("id").alias("unit"))
+    per_crash = units.groupBy("CRASH_ID").agg(F.count("*").alias("units"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for how in ("inner", "left_semi"):
+            tasks = join_per_key(units, per_crash, "CRASH_ID", how).select("CRASH_ID", F.spark_partition_id().alias("task"))
+            hot = [r["count"] for r in tasks.where("CRASH_ID = 7").groupBy("task").count().collect()]
+            assert sum(hot) >= n // 3 > max(hot)
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
