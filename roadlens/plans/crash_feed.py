@@ -8,7 +8,7 @@ aggregates. Calendar fields are read in UTC whatever the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import is_killed, lenient_int, utc_date, utc_hour, utc_weekday
@@ -253,6 +253,35 @@ def fatal_units_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("fatal_share", F.col("n_fatal_units").cast("double") / F.col("n_units"))
 
 
+ALERT_WEEKS = 52
+
+
+def county_crash_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a county had far more crashes than in the 52 weeks before.
+
+    A week stands out with at least five crashes and more than three standard deviations above
+    the mean. The comparison is in whole numbers, so it has no rounding. Weeks run from Monday,
+    UTC; the first 52 weeks of the feed have too little history to be judged.
+    """
+    current = current_crashes(read_table(spark, data_dir, "crashes"))
+    # 1970-01-01 was a Thursday, three days after a Monday.
+    week = F.floor((F.unix_date(utc_date("CRASH_DATE")) + 3) / 7)
+    weekly = current.groupBy("CNTY_NAME", week.alias("week")).agg(F.count("*").alias("n_crashes"))
+    before = Window.partitionBy("CNTY_NAME").orderBy("week").rangeBetween(-ALERT_WEEKS, -1)
+    n = F.col("n_crashes")
+    judged = weekly.withColumns(
+        {"s": F.coalesce(F.sum(n).over(before), F.lit(0)), "q": F.coalesce(F.sum(n * n).over(before), F.lit(0))}
+    ).where(F.col("week") >= weekly.agg(F.min("week")).scalar() + ALERT_WEEKS)
+    excess = ALERT_WEEKS * n - F.col("s")
+    far = (excess > 0) & (excess * excess > 9 * (ALERT_WEEKS * F.col("q") - F.col("s") * F.col("s")))
+    return judged.where((n >= 5) & far).select(
+        "CNTY_NAME",
+        F.date_from_unix_date((F.col("week") * 7 - 3).cast("int")).alias("week_start"),
+        "n_crashes",
+        (F.col("s") / ALERT_WEEKS).alias("expected"),
+    )
+
+
 def _fatal_share_from_flag(grouped) -> DataFrame:
     out = grouped.agg(F.count(F.lit(1)).alias("n_crashes"), F.sum("_fatal").cast("long").alias("n_fatal"))
     return out.withColumn("fatal_share", F.col("n_fatal").cast("double") / F.col("n_crashes"))
@@ -387,3 +416,16 @@ SELECT CAST((epoch_us(CRASH_DATE) // 3600000000) % 24 AS INTEGER) AS hour,
        CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS DOUBLE) / COUNT(*) AS fatal_share
 FROM state GROUP BY 1, 2
 """
+
+COUNTY_CRASH_ALERTS_SQL = """
+WITH w AS (
+  SELECT c AS CNTY_NAME, CAST(date_trunc('week', d) AS DATE) AS week_start, COUNT(*) AS n FROM (
+    SELECT CRASH_ID, arg_max(CRASH_DATE, RPT_RECEIVED_TS) AS d, max_by(struct_pack(c := CNTY_NAME), RPT_RECEIVED_TS).c AS c
+    FROM crashes GROUP BY 1) GROUP BY 1, 2),
+p AS (SELECT a.CNTY_NAME, a.week_start, a.n, coalesce(SUM(b.n), 0) AS s, coalesce(SUM(b.n * b.n), 0) AS q
+      FROM w a LEFT JOIN w b ON a.CNTY_NAME IS NOT DISTINCT FROM b.CNTY_NAME
+        AND b.week_start < a.week_start AND b.week_start >= a.week_start - 364 GROUP BY 1, 2, 3)
+SELECT CNTY_NAME, week_start, n AS n_crashes, s / 52 AS expected FROM p
+WHERE week_start >= (SELECT MIN(week_start) FROM w) + 364 AND n >= 5 AND 52 * n > s
+  AND (52 * n - s) * (52 * n - s) > 9 * (52 * q - s * s)
+"""
