@@ -70,3 +70,15 @@ def test_risk_model_trains_on_training_rows_and_scores_holdout(spark, sf001, scr
     assert scored.count() == expected
     assert scored.where("p_killed < 0 OR p_killed > 1 OR p_killed IS NULL").count() == 0
     assert risk_model.area_under_roc(scored) >= 0.70
+
+
+def test_held_out_labels_do_not_reach_the_risk_model(spark, sf0001, scratch_dir):
+    persons = read_table(spark, sf0001, "crash_persons")
+    swapped = F.when(F.col("PRSN_INJRY_SEV_ID") == "KILLED", "NOT INJURED").otherwise("KILLED")
+    changed = persons.withColumn("PRSN_INJRY_SEV_ID", F.when(risk_model.is_holdout(), swapped).otherwise(F.col("PRSN_INJRY_SEV_ID")))
+    fitted = [
+        risk_model.train_risk_model(rows, f"{scratch_dir}/{name}").stages[-1]
+        for name, rows in (("as_is", persons), ("changed", changed))
+    ]
+    assert abs(fitted[0].coefficients.toArray() - fitted[1].coefficients.toArray()).max() < 1e-9
+    assert abs(fitted[0].intercept - fitted[1].intercept) < 1e-9
