@@ -125,7 +125,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
                 [pa.array(np.concatenate(members)), pa.array(np.concatenate(links))], names=["fingerprint", "link"]
             )
 
-    index = fingerprints.mapInArrow(variants, "variant long, fingerprint long")
+    # A fingerprint takes few bytes and its variants many, so they are spread over all tasks first.
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    index = spread.mapInArrow(variants, "variant long, fingerprint long")
     buckets = index.groupBy("variant").agg(F.collect_list("fingerprint").alias("bucket"))
     return buckets.where(F.size("bucket") > 1).select("bucket").mapInArrow(link, "fingerprint long, link long")
 
