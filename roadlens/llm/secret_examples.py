@@ -18,17 +18,16 @@ SECRET_NAMES = ["token", "secret", "api_key", "apikey", "password", "passwd", "a
 PUBLIC_NAMES = ["commit", "sha256", "checksum", "md5", "digest", "revision", "uuid", "build", "etag", "version", "hash",
                 "request_id", "trace", "session", "file", "image", "integrity", "COMMIT", "SHA1", "UUID"]
 #: Words that make up identifiers, paths and placeholders.
-WORDS = """access account action address admin agent alert array asset backup batch block browser buffer bundle button cache
-chart client cloud cluster code column config content context control count create custom data date debug default delete
-demo device document domain download driver editor element email engine entry error event example export factory feature
-field file filter folder format frame function gateway global group handler header hello helper home host image import
-index input instance invalid item job kernel label language layer layout library list loader local lock login manager map
-master memory menu message method model module monitor name network node null number object option order output package
-page parser patch path payment pipeline placeholder plugin policy pool port process product profile project provider proxy
-query queue random record region register release remote render report request resource response result role root route
-sample schema scope screen script search section server service setting share source stage state static status storage
-stream string style support system table target task template test text theme thread time title total trace train tree
-update upload user value vector version video view virtual volume widget window worker your here""".split()
+WORDS = """access account action address admin agent array backup batch block browser buffer button cache client cloud
+cluster code column config content context control count create custom data date debug default delete device document
+domain download driver element email engine entry error event example export factory feature field file filter folder
+format frame function global group handler header hello helper home host image import index input instance invalid
+item job label language layout library list loader local login manager master memory message method model module
+monitor name network null number object option order output package page parser path payment pipeline placeholder
+plugin policy port process product profile project provider proxy query queue record region register render report
+request resource response result role root route schema scope script search section server service setting share
+source state static status storage string support system target task template test text theme time total train tree
+update upload user value vector version video view window your here""".split()
 
 
 def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int, int, bool]]:
@@ -52,10 +51,11 @@ def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int,
             parts = "-".join(chars(HEX, n) for n in (8, 4, 4, 4, 12))
             return draw.choice(PUBLIC_NAMES), draw.choice([parts, chars(HEX, draw.choice([32, 40, 64])), chars(BASE64, 44)])
         if kind == 1:  # paths
-            return draw.choice([*PUBLIC_NAMES, "see", "from"]), "/".join(words(3, 6)) + draw.choice(["", ".py", "/2024/v2", "-1.0.4"])
+            end = draw.choice(["", ".py", "/2024/v2", "-1.0.4"])
+            return draw.choice([*PUBLIC_NAMES, "see", "from"]), "/".join(words(3, 6)) + end
         if kind == 2:  # placeholders
-            made = draw.choice(["x" * draw.randint(16, 30), "_".join(["your", *words(2, 4)]), "0" * 20, "1234567890abcdef1234"])
-            return draw.choice(SECRET_NAMES), made
+            repeated = ["x" * draw.randint(16, 30), "0" * 20, "1234567890abcdef1234"]
+            return draw.choice(SECRET_NAMES), draw.choice([*repeated, "_".join(["your", *words(2, 4)])])
         if kind == 3:  # identifiers in code
             made = draw.choice(["_", "-"]).join(words(3, 5)) + draw.choice(["", "2", "_v3", "64"])
             return draw.choice([*SECRET_NAMES, *PUBLIC_NAMES]), made

@@ -25,7 +25,9 @@ REPLACEMENT = "<SECRET>"
 #: What may be a credential: a long run of token characters, or a shorter one after a telling name.
 LONG_VALUE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
 NAMED_VALUE = re.compile(
-    r"""(?:token|secret|key|passw(?:or)?d|pwd|credentials?)["']?\s?[=:]\s?["']?([\w+/=\-!@#$%^&*.]{7,}[\w+/=\-!@#$%^&*])""", re.I | re.A
+    r"""(?:token|secret|key|passw(?:or)?d|pwd|credentials?)["']?\s?[=:]\s?["']?"""
+    r"""([\w+/=\-!@#$%^&*.]{7,}[\w+/=\-!@#$%^&*])""",
+    re.I | re.A,
 )
 NEARBY = 40
 NAME_PARTS = re.compile(r"[a-z0-9]+")
