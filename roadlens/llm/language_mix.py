@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.shipping import ship_library
+
 GRAM_BUCKETS = 1 << 16
 UNDETERMINED = "und"
 MIX = "lang_pred string, score double, languages array<string>, proportions array<double>"
@@ -80,6 +82,7 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                 names=["lang", "gram", "n"],
             )
 
+    ship_library()
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toPandas()  # at most GRAM_BUCKETS rows per language
@@ -132,6 +135,7 @@ def languages_of(documents: DataFrame, text: Column, model: LanguageModel, penal
     A NULL text, one without letters, and any text under a model without languages give ``und``
     with score 0 and an empty mix.
     """
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(MIX)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.shipping import ship_library
 from roadlens.operators.components import connected_components
 from roadlens.session import job_dir
 
@@ -200,6 +201,7 @@ def near_duplicates(
     columns are ignored; an empty table gives no rows.
     """
     spark = embeddings.sparkSession
+    ship_library()
     work = job_dir(spark, "lattice_dedup")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     vector = F.col(vector_col)

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadlens.llm.licence_texts import TEMPLATES
+from roadlens.llm.shipping import ship_library
 
 FOUND = "array<struct<licence:string,dice:double,first_word:int,words:int>>"
 #: Spellings that count as one word.
@@ -80,6 +81,7 @@ class LicenceScanner:
 
 def licences(text: Column, least: float = 0.85, templates: list[tuple[str, str]] = TEMPLATES) -> Column:
     """The licence passages of each text, in text order, as ``FOUND``; none for a NULL text."""
+    ship_library()
     scanners: list[LicenceScanner] = []
 
     @F.pandas_udf(FOUND)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.page_examples import labelled_pages
+from roadlens.llm.shipping import ship_library
 
 #: Elements that interrupt a run of text.
 BLOCK_TAGS = frozenset(
@@ -206,6 +207,7 @@ def main_text(pages: DataFrame, html: Column, chain: ChainField | None = None) -
     Character references are decoded and white space within a block is one space. A NULL or empty
     page, or one without main text, gives an empty string.
     """
+    ship_library()
     shared = pages.sparkSession.sparkContext.broadcast(chain or default_field())
 
     @F.pandas_udf("string")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.byte_bpe import encoder
+from roadlens.llm.shipping import ship_library
 from roadlens.session import job_dir
 
 PIECES = "piece int, start long, length long, ids_crc32 long, source_part int, nth long"
@@ -114,6 +115,7 @@ def token_pieces(documents: DataFrame, id_col: str, text_col: str, vocabulary: b
     as empty and gives one piece holding only ``end_id``. ``nth`` numbers the pieces of one length
     within their partition (``source_part``).
     """
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

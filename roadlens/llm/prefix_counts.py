@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.byte_bpe import SPLIT_PATTERN, ChunkCache, byte_characters
+from roadlens.llm.shipping import ship_library
 
 #: Lengths to try after any longer tokens.
 SHORT = (2, 1)
@@ -163,6 +164,7 @@ def prefix_token_counts(documents: DataFrame, text: Column, vocabulary: bytes) -
 
     An empty text has no entries, a NULL text gives NULL.
     """
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("array<int>")
@@ -180,6 +182,7 @@ def token_budget(documents: DataFrame, text: Column, vocabulary: bytes, budget:
     ``fitting_chars`` is the length of the longest prefix of at most ``budget`` tokens. A NULL
     text counts as empty: all three are 0.
     """
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf(ANSWERS)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.secret_examples import PUBLIC_NAMES, SECRET_NAMES, WORDS, labelled_findings
+from roadlens.llm.shipping import ship_library
 
 SCAN = "redacted string, secrets array<struct<start:int,end:int,score:double>>"
 REPLACEMENT = "<SECRET>"
@@ -158,6 +159,7 @@ def scan_secrets(documents: DataFrame, text: Column, forest: Forest | None = Non
 
     Positions count characters of the original text. A NULL text stays NULL and holds no secrets.
     """
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(forest or default_filter())
 
     @F.pandas_udf(SCAN)

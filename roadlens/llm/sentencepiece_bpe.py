@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from roadlens.llm.byte_bpe import SPLIT_PATTERN, ChunkCache, byte_characters, parse_vocabulary
+from roadlens.llm.shipping import ship_library
 
 DIGEST = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -80,6 +81,7 @@ def codec(model: bytes) -> PieceCodec:
 
 def encoded(documents: DataFrame, text: Column, vocabulary: bytes) -> Column:
     """The ids of ``text`` as ``array<int>``; a NULL text has none."""
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(piece_model(vocabulary))
 
     @F.pandas_udf("array<int>")
@@ -93,6 +95,7 @@ def encoded(documents: DataFrame, text: Column, vocabulary: bytes) -> Column:
 
 def decoded(documents: DataFrame, ids: Column, vocabulary: bytes) -> Column:
     """The bytes that ``ids`` stand for; NULL ids give no bytes."""
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(piece_model(vocabulary))
 
     @F.pandas_udf("binary")
@@ -111,6 +114,7 @@ def round_trip_digest(documents: DataFrame, text: Column, vocabulary: bytes) ->
     ``ids_sha256`` is taken over the ids as little-endian unsigned 32-bit integers. A NULL text
     counts as empty.
     """
+    ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(piece_model(vocabulary))
 
     @F.pandas_udf(DIGEST)

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.shipping import ship_library
 from roadlens.operators.components import connected_components
 from roadlens.session import job_dir
 
@@ -54,6 +55,7 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprint(text: Column, shingle_words: int) -> Column:
     """``text_fingerprint`` of a column, its 64 bits held in a ``long``."""
 
+    ship_library()
     @F.pandas_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([text_fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
@@ -104,6 +106,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     ``fingerprints`` has one column, ``fingerprint``. Returns (fingerprint, link): fingerprints
     with the same ``link``, itself one of them, are connected. Those without links do not appear.
     """
+    ship_library()
     segments = max_bits // 2 + 1
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
