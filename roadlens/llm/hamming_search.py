@@ -14,18 +14,19 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.shipping import ship_library
 from roadlens.session import job_dir
 
 BITS = 64
-#: Probes handed to Spark at once.
-PROBE_ROWS = 1 << 16
+#: Values per segment up to which a radius grows in all segments at once.
+STEP_VALUES = 200
 
 
 def sign_code(vector: Column, seed: int = 5) -> Column:
@@ -34,6 +35,7 @@ def sign_code(vector: Column, seed: int = 5) -> Column:
     NULL for a vector that is NULL, empty or has a NULL or non-finite component.
     """
 
+    ship_library()
     @F.pandas_udf("long")
     def codes(vectors: pd.Series) -> pd.Series:
         planes: dict[int, np.ndarray] = {}
@@ -61,33 +63,32 @@ def segment_value(code: Column, low: int, width: int) -> Column:
     return F.shiftrightunsigned(code, low).bitwiseAND(F.lit((1 << width) - 1 if width < BITS else -1))
 
 
-def probes(queries: DataFrame, segments: int, radius: int) -> DataFrame:
-    """(query, segment, value): all values at exactly ``radius`` bits from each query's segments."""
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flips = {
-            width: np.array([sum(1 << b for b in bits) for bits in itertools.combinations(range(width), radius)], np.uint64)
-            for width in {width for _, width in segment_edges(segments)}
-        }
-        for batch in batches:
-            codes = batch.column("query").to_numpy()
-            for segment, (low, width) in enumerate(segment_edges(segments)):
-                own = (codes.view(np.uint64) >> np.uint64(low)) & np.uint64((1 << width) - 1)
-                step = max(1, PROBE_ROWS // max(1, len(flips[width])))
-                for start in range(0, len(codes) if len(flips[width]) else 0, step):
-                    values = own[start : start + step, None] ^ flips[width]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.repeat(codes[start : start + step], values.shape[1])),
-                            pa.array(np.full(values.size, segment, dtype=np.int32)),
-                            pa.array(values.reshape(-1).view(np.int64)),
-                        ],
-                        names=["query", "segment", "value"],
-                    )
-
-    # Few queries have very many probes, so they are spread over as many tasks as a shuffle has.
-    spread = queries.select("query").repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return spread.mapInArrow(probe, "query long, segment int, value long")
+def probes(queries: DataFrame, edges: list[tuple[int, int]], radii: dict[int, int]) -> DataFrame:
+    """(query, segment, value): all values exactly ``radii[segment]`` bits from a query's own."""
+    found = []
+    for segment, radius in radii.items():
+        low, width = edges[segment]
+        flips = ",".join(f"{sum(1 << b for b in bits)}L" for bits in itertools.combinations(range(width), radius))
+        own = queries.withColumn("flip", F.explode(F.expr(f"array({flips})")))
+        value = segment_value(F.col("query"), low, width).bitwiseXOR(F.col("flip"))
+        found.append(own.select("query", F.lit(segment).alias("segment"), value.alias("value")))
+    return reduce(DataFrame.union, found)
+
+
+def search_steps(edges: list[tuple[int, int]]) -> Iterator[tuple[dict[int, int], int]]:
+    """The order in which segment radii grow, each with the distance covered after it.
+
+    Small radii grow in all segments at once. Larger ones have so many values that they grow one
+    segment at a time, each step covering one more bit.
+    """
+    covered = -1
+    for radius in range(min(width for _, width in edges) + 1):
+        grown = dict.fromkeys(range(len(edges)), radius)
+        cheap = math.comb(max(width for _, width in edges), radius) <= STEP_VALUES
+        for step in [grown] if cheap else [{segment: radius} for segment in grown]:
+            covered += len(step)
+            # Once every value of a segment has been looked up, every code has been seen.
+            yield step, BITS if any(edges[s][1] == radius for s in step) else covered
 
 
 def nearest_codes(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -112,35 +113,36 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     # Segments of about log2(n) bits hold about one code per value.
     segments = max(1, min(BITS // 2, round(BITS / max(1.0, math.log2(max(2, distinct))))))
     edges = segment_edges(segments)
-    entry = F.explode(
-        F.array(*(F.struct(F.lit(s).alias("segment"), segment_value(F.col("code"), *e).alias("value")) for s, e in enumerate(edges)))
-    )
-    rows = codes.select("code", F.col("ids")[0].alias("smallest"), F.size("ids").alias("copies"), entry.alias("e"))
+    entries = [
+        F.struct(F.lit(segment).alias("segment"), segment_value(F.col("code"), *edge).alias("value"))
+        for segment, edge in enumerate(edges)
+    ]
+    smallest, copies = F.col("ids")[0].alias("smallest"), F.size("ids").alias("copies")
+    rows = codes.select("code", smallest, copies, F.explode(F.array(*entries)).alias("e"))
     index = written(rows.select("e.*", "code", "smallest", "copies"), "index")
 
     asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).dropna(subset=["query"])
-    pending = written(asked.select("query").distinct(), "queries")
-    closest = Window.partitionBy("query").orderBy("distance", "smallest")
+    # Few queries have very many values to look up, so they are spread over all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pending = written(asked.select("query").distinct().repartition(tasks), "queries")
+    by_query = Window.partitionBy("query")
     seen, finished = None, []
-    for radius in range(max(width for _, width in edges) + 1):
-        hits = probes(pending, segments, radius).join(index, ["segment", "value"])
+    for number, (radii, covered) in enumerate(search_steps(edges)):
+        hits = probes(pending, edges, radii).join(index, ["segment", "value"])
         hits = hits.select("query", "code", "smallest", "copies").distinct()
         hits = hits.withColumn("distance", F.bit_count(F.col("code").bitwiseXOR(F.col("query"))))
         if seen is not None:
-            hits = hits.union(seen.join(pending, "query", "left_semi").select(hits.columns)).distinct()
-        best = hits.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= k + 1).drop("nth")
-        seen = written(best, f"seen-{radius}")
-        covered = segments * (radius + 1) - 1 if radius < min(width for _, width in edges) else BITS
-        within = F.sum(F.when(F.col("distance") <= covered, F.col("copies")).otherwise(0))
-        done = seen.groupBy("query").agg(within.alias("n")).where((F.col("n") > k) | F.lit(covered >= BITS)).select("query")
-        done = written(done, f"done-{radius}")
-        finished.append(seen.join(done, "query", "left_semi"))
-        pending = written(pending.join(done, "query", "left_anti"), f"pending-{radius}")
+            hits = hits.union(seen.where("not done").select(hits.columns)).distinct()
+        nth = F.row_number().over(by_query.orderBy("distance", "smallest"))
+        best = hits.withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth")
+        within = F.sum(F.when(F.col("distance") <= covered, F.col("copies")).otherwise(0)).over(by_query)
+        seen = written(best.withColumn("done", (within > k) | F.lit(covered >= BITS)), f"seen-{number}")
+        finished.append(seen.where("done"))
+        left = pending.join(finished[-1].select("query").distinct(), "query", "left_anti")
+        pending = written(left.repartition(tasks), f"pending-{number}")
         if pending.isEmpty():
             break
-    found = finished[0]
-    for more in finished[1:]:
-        found = found.union(more)
+    found = reduce(DataFrame.union, finished)
 
     # Per query code, the first k + 1 ids in order; every query with that code then leaves itself out.
     neighbours = found.join(codes, "code").select("query", "distance", F.explode("ids").alias("id"))
