@@ -32,6 +32,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 HIDDEN_TAGS = frozenset("title script style template noscript svg".split())
 #: Elements that say what part of a page they hold.
 SECTION_TAGS = frozenset("article aside body dialog footer form header main nav section head".split())
+#: Ancestors that a block takes features from, counted from the innermost.
+NEAR_ANCESTORS = 50
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass
@@ -95,8 +98,9 @@ class BlockReader(HTMLParser):
         self.parts, self.linked = [], 0
 
     def features(self, text: str) -> list[str]:
-        found = dict.fromkeys(f for _, given in self.open for f in given)
-        tags = [tag for tag, _ in self.open]
+        near = self.open[-NEAR_ANCESTORS:]
+        found = dict.fromkeys(f for _, given in near for f in given)
+        tags = [tag for tag, _ in near]
         sections = [tag for tag in tags if tag in SECTION_TAGS][-2:]
         words = text.count(" ") + 1
         return [
@@ -111,9 +115,12 @@ class BlockReader(HTMLParser):
 
 
 def read_blocks(html: str | None) -> list[Block]:
-    """Leaf blocks of a page; unfinished markup at its end is read as far as it goes."""
+    """Leaf blocks of a page, without a tag left unfinished at its end."""
+    html = html or ""
+    # The parser would look for the end of each such tag again and again.
+    unfinished = TAG_START.search(html, html.rfind(">") + 1)
     reader = BlockReader()
-    reader.feed(html or "")
+    reader.feed(html[: unfinished.start()] if unfinished else html)
     HTMLParser.close(reader)
     reader.end_block()
     return reader.blocks

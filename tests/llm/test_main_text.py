@@ -1,6 +1,7 @@
 """Main-text extraction: held-out pages, decoding against all labellings, and odd markup."""
 
 import itertools
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,3 +59,11 @@ def test_odd_markup(spark):
     assert found[-1] == "\n\n".join(["Long paragraphs stay whole."] * 5000)
     assert docs.limit(0).select(main_text(docs, F.col("html"))).count() == 0
     assert [b.text for b in read_blocks("<p>a<b>b</b>c<br>d<div>e")] == ["abc d", "e"]
+    assert [b.text for b in read_blocks("<p>1 < 2</p>3 < 4 <a href='x")] == ["1 < 2", "3 < 4"]
+
+
+def test_broken_markup_takes_time_in_proportion():
+    for part in ("<a ", '<a b="', "<div>x", "<b>x", "<p>x", "&", "<"):
+        started = time.process_time()
+        read_blocks(part * 20_000)
+        assert time.process_time() - started < 15, part
