@@ -29,6 +29,10 @@ request resource response result role root route schema scope script search sect
 source state static status storage string support system target task template test text theme time total train tree
 update upload user value vector version video view window your here""".split()
 
+#: Sounds that make up long words of ordinary text.
+ONSETS = "b c d f g h l m n p r s t v w ch cl cr fr gr pl pr sh st str th tr".split()
+NUCLEI, CODAS = "a e i o u ea io ou".split(), ["", "", "", "l", "n", "r", "s", "t", "nd", "st"]
+
 
 def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int, int, bool]]:
     """``count`` findings as (text, start, end, whether the value is a secret)."""
@@ -40,13 +44,15 @@ def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int,
         made = draw.choice([
             lambda: chars(HEX, draw.choice([32, 40, 64])), lambda: chars(BASE62, draw.randint(16, 48)),
             lambda: chars(BASE64, draw.choice([40, 43, 64])) + draw.choice(["", "="]), lambda: chars(BASE62 + "_-", 32),
-            lambda: "AKIA" + chars(string.ascii_uppercase + "234567", 16), lambda: "ghp_" + chars(BASE62, 36),
+            lambda: "AKIA" + chars(string.ascii_uppercase + "234567", 16),
+            lambda: "AKIA" + chars(string.ascii_uppercase, 16),
+            lambda: chars(draw.choice([string.ascii_letters, string.ascii_lowercase]), draw.randint(16, 32)), lambda: "ghp_" + chars(BASE62, 36),
             lambda: "sk-" + chars(BASE62, 40), lambda: chars(BASE62 + "_-", draw.randint(10, 15)) + chars(string.digits, 2),
         ])()
         return made.upper() if draw.random() < 0.1 else made
 
     def public() -> tuple[str, str]:
-        kind = draw.randrange(6)
+        kind = draw.randrange(7)
         if kind == 0:  # hashes and identifiers
             parts = "-".join(chars(HEX, n) for n in (8, 4, 4, 4, 12))
             return draw.choice(PUBLIC_NAMES), draw.choice([parts, chars(HEX, draw.choice([32, 40, 64])), chars(BASE64, 44)])
@@ -61,12 +67,18 @@ def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int,
             return draw.choice([*SECRET_NAMES, *PUBLIC_NAMES]), made
         if kind == 4:
             return draw.choice(PUBLIC_NAMES), "".join(w.capitalize() for w in words(3, 5)) + draw.choice(["", "1", "2024"])
+        if kind == 5:  # long words, also run together
+            made = "".join(draw.choice(part) for _ in range(draw.randint(6, 10)) for part in (ONSETS, NUCLEI, CODAS))
+            made = draw.choice([made, made, "".join(words(3, 5))]).ljust(16, "s")
+            return draw.choice([*SECRET_NAMES, *PUBLIC_NAMES, *WORDS]), draw.choice([made, made, made.capitalize(), made.upper()])
         return draw.choice([*PUBLIC_NAMES, "call", "number"]), chars(string.digits, draw.randint(16, 24))
 
     findings = []
     for _ in range(count):
         real = draw.random() < 0.5
         name, value = (draw.choice(SECRET_NAMES), secret()) if real else public()
+        if draw.random() < 0.3:
+            name = draw.choice(["aws_", "db_", "APP_", ""]) + name + draw.choice(["_id", "_PROD", "_1", "_dev", ""])
         sign = draw.choice([' = "{}"', ": {}", "={}", ' "{}"', " {}", "='{}'", '": "{}"'])
         before = " ".join(words(0, 6)) + " " + name + sign[: sign.index("{")]
         after = sign[sign.index("{") + 2 :] + " " + " ".join(words(0, 6))

@@ -30,6 +30,8 @@ NAMED_VALUE = re.compile(
     r"""([\w+/=\-!@#$%^&*.]{7,}[\w+/=\-!@#$%^&*])""",
     re.I | re.A,
 )
+#: How keys of well-known services begin.
+KEY_START = re.compile(r"A[KS]IA[A-Z2-7]{16}$|gh[opsru]_|glpat-|sk-|xox[abprs]-|AIza")
 NEARBY = 40
 NAME_PARTS = re.compile(r"[a-z0-9]+")
 SECRET_WORDS = frozenset(w for name in SECRET_NAMES for w in NAME_PARTS.findall(name.lower().replace("_", " ")))
@@ -39,7 +41,7 @@ DICTIONARY = re.compile("|".join(sorted(WORDS, key=len, reverse=True)))
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """(start, end) of the values in a text that may be credentials, none within another."""
-    found = {m.span() for m in LONG_VALUE.finditer(text) if not m.group().isalpha()}
+    found = {m.span() for m in LONG_VALUE.finditer(text)}
     found |= {m.span(1) for m in NAMED_VALUE.finditer(text)}
     spans: list[tuple[int, int]] = []
     for start, end in sorted(found, key=lambda span: (span[0], -span[1])):
@@ -71,6 +73,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
         *kinds,
         sum(len(w) for w in DICTIONARY.findall(lower)) / size,
         all(c in "0123456789abcdef-" for c in lower),
+        KEY_START.match(value) is not None,
         value.count("-") == 4,
         value.count("/"),
         before.endswith(("/", ".", "@")) or after.startswith(("/", "(", "@")),
@@ -118,7 +121,7 @@ def grow_forest(rows: np.ndarray, secret: np.ndarray, trees: int = 40, depth: in
         for f in rng.choice(x.shape[1], int(np.sqrt(x.shape[1])) + 1, replace=False):
             order = np.argsort(x[:, f], kind="stable")
             values, hits = x[order, f], np.cumsum(y[order])
-            cuts = np.flatnonzero(values[1:] > values[:-1])
+            cuts = np.flatnonzero((values[:-1] + values[1:]) / 2 < values[1:])
             if len(cuts):
                 n, low = cuts + 1, hits[cuts]
                 high, m = hits[-1] - low, len(y) - n
