@@ -13,7 +13,7 @@ BASE64 = BASE62 + "+/"
 
 #: Names under which credentials are usually written.
 SECRET_NAMES = ["token", "secret", "api_key", "apikey", "password", "passwd", "access_key", "auth_token", "client_secret",
-                "private_key", "bearer", "credentials", "secret_key", "TOKEN", "API_KEY", "PASSWORD", "SECRET"]
+                "private_key", "bearer", "credentials", "passphrase", "pwd", "secret_key", "TOKEN", "API_KEY", "PASSWORD", "SECRET"]
 #: Names of values that look alike but are public.
 PUBLIC_NAMES = ["commit", "sha256", "checksum", "md5", "digest", "revision", "uuid", "build", "etag", "version", "hash",
                 "request_id", "trace", "session", "file", "image", "integrity", "COMMIT", "SHA1", "UUID"]
@@ -33,13 +33,35 @@ update upload user value vector version video view window your here""".split()
 ONSETS = "b c d f g h l m n p r s t v w ch cl cr fr gr pl pr sh st str th tr".split()
 NUCLEI, CODAS = "a e i o u ea io ou".split(), ["", "", "", "l", "n", "r", "s", "t", "nd", "st"]
 
+#: Ordinary values of settings, and how letters are swapped in passwords.
+LONGER = """required optional changeme disabled enabled password username something anonymous undefined production
+development localhost automatic important different following available including remember information""".split()
+SCHEMES = ["postgres", "mysql", "redis", "amqp", "mongodb", "https", "ftp"]
+SWAPPED = {"a": "4", "e": "3", "i": "1", "o": "0", "s": "5", "t": "7"}
 
-def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int, int, bool]]:
+
+def labelled_findings(count: int = 5000, seed: int = 3) -> list[tuple[str, int, int, bool]]:
     """``count`` findings as (text, start, end, whether the value is a secret)."""
     draw = random.Random(seed)
     chars = lambda alphabet, n: "".join(draw.choices(alphabet, k=n))
     words = lambda least, most: [draw.choice(WORDS) for _ in range(draw.randint(least, most))]
 
+    def password() -> str:
+        word = draw.choice([w for w in WORDS if len(w) > 4])
+        word = "".join(draw.choice([c, SWAPPED.get(c, c)]) for c in word).capitalize()
+        mixed = word + draw.choice("!@#$%^&*-_.") + chars(BASE62, draw.randint(2, 4))
+        return draw.choice([mixed, word + chars(BASE62, 4), chars(BASE62 + "!@#$%^&*", draw.randint(8, 15))]) + chars(string.digits, 1)
+
+    def short_public() -> str:
+        number = lambda n: chars(string.digits, n)
+        return draw.choice([
+            lambda: draw.choice(LONGER), lambda: draw.choice(LONGER).capitalize(), lambda: "".join(words(2, 2)).ljust(8, "s"),
+            lambda: draw.choice("-_./").join([*words(2, 2), "main"]), lambda: f"20{number(2)}-{number(2)}-{number(2)}",
+            lambda: number(draw.randint(8, 12)), lambda: f"{number(1)}.{number(2)}.{number(1)}-beta{number(1)}",
+            lambda: draw.choice(WORDS) + "@example.com", lambda: "$" + "_".join(words(2, 2)).upper(), lambda: "*" * 8,
+            lambda: "".join(draw.choice(part) for _ in range(4) for part in (ONSETS, NUCLEI, CODAS))[:15],
+        ])()
+
     def secret() -> str:
         made = draw.choice([
             lambda: chars(HEX, draw.choice([32, 40, 64])), lambda: chars(BASE62, draw.randint(16, 48)),
@@ -77,10 +99,19 @@ def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, int,
     for _ in range(count):
         real = draw.random() < 0.5
         name, value = (draw.choice(SECRET_NAMES), secret()) if real else public()
+        short = draw.random()
+        if short < 0.3:
+            value = password() if real else short_public()
+            name = name if real else draw.choice([name, draw.choice(SECRET_NAMES), draw.choice(WORDS)])
         if draw.random() < 0.3:
             name = draw.choice(["aws_", "db_", "APP_", ""]) + name + draw.choice(["_id", "_PROD", "_1", "_dev", ""])
-        sign = draw.choice([' = "{}"', ": {}", "={}", ' "{}"', " {}", "='{}'", '": "{}"'])
+        blanks = " " * draw.choice([0, 1, 4, 12])
+        sign = draw.choice([f"{blanks}= {{}}", f":{blanks}{{}}", ' = "{}"', ": {}", "={}", ' "{}"', " {}", "='{}'", '": "{}"'])
         before = " ".join(words(0, 6)) + " " + name + sign[: sign.index("{")]
         after = sign[sign.index("{") + 2 :] + " " + " ".join(words(0, 6))
+        if short < 0.08:  # connection addresses
+            value = value if real else draw.choice(["password", "pass", "pwd", "secret", "xxxx", "{password}", "$PASSWORD", "changeme"])
+            before = " ".join(words(0, 6)) + f" {draw.choice(SCHEMES)}://{draw.choice([*WORDS, ''])}:"
+            after = "@" + draw.choice(WORDS) + draw.choice(["/main", ":5432/app", ""])
         findings.append((before + value + after, len(before), len(before) + len(value), real))
     return findings

@@ -8,6 +8,7 @@ cover, whether it lies in a path, and the words beside it. It is trained from la
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,13 +24,19 @@ from roadlens.llm.shipping import ship_library
 
 SCAN = "redacted string, secrets array<struct<start:int,end:int,score:double>>"
 REPLACEMENT = "<SECRET>"
-#: What may be a credential: a long run of token characters, or a shorter one after a telling name.
-LONG_VALUE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
-NAMED_VALUE = re.compile(
-    r"""(?:token|secret|key|passw(?:or)?d|pwd|credentials?)["']?\s?[=:]\s?["']?"""
-    r"""([\w+/=\-!@#$%^&*.]{7,}[\w+/=\-!@#$%^&*])""",
-    re.I | re.A,
-)
+NAME = r"(?<![\w\-])%s[\w\-]++[\"'\]]*+\s*+(?:=>|[=:])\s*+[\"']?"
+VALUE = r"([\w+/=\-!@#$%^&*.]{7,}[\w+/=\-!@#$%^&*])"
+TELLING = r"token|secret|key|pass|pwd|cred|auth"
+#: What may be a credential, the surest first: a password in a connection address, a value after a
+#: telling name, a long run of token characters, and a value after any other name.
+PATTERNS = [
+    re.compile(r"""://[^\s/?#:@]*+:([^\s/?#"'<>]+)@"""),
+    re.compile(NAME % rf"(?=[\w\-]*?(?:{TELLING}))" + VALUE, re.I | re.A),
+    re.compile(r"([A-Za-z0-9+/_\-]{16,}={0,2})"),
+    re.compile(NAME % "" + VALUE, re.A),
+]
+#: A telling name directly before a value.
+TOLD = re.compile(rf"(?:{TELLING})[\w\-]*[\"'\]]*\s?(?:=>|[=:])\s?[\"']?$", re.I | re.A)
 #: How keys of well-known services begin.
 KEY_START = re.compile(r"A[KS]IA[A-Z2-7]{16}$|gh[opsru]_|glpat-|sk-|xox[abprs]-|AIza")
 NEARBY = 40
@@ -40,16 +47,40 @@ DICTIONARY = re.compile("|".join(sorted(WORDS, key=len, reverse=True)))
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """(start, end) of the values in a text that may be credentials, none within another."""
-    found = {m.span() for m in LONG_VALUE.finditer(text)}
-    found |= {m.span(1) for m in NAMED_VALUE.finditer(text)}
+    """(start, end) of the values in a text that may be credentials; where two overlap, the surer one."""
     spans: list[tuple[int, int]] = []
-    for start, end in sorted(found, key=lambda span: (span[0], -span[1])):
-        if not spans or start >= spans[-1][1]:
-            spans.append((start, end))
+    for pattern in PATTERNS:
+        found = []
+        for start, end in (m.span(1) for m in pattern.finditer(text)):
+            at = bisect_left(spans, (start,))
+            if (at == len(spans) or end <= spans[at][0]) and (not at or spans[at - 1][1] <= start):
+                found.append((start, end))
+        spans = sorted(spans + found)
     return spans
 
 
+def text_before(text: str, start: int) -> str:
+    """The ``NEARBY`` characters before a position, each run of white space counted as one."""
+    taken: list[str] = []
+    while start and len(taken) < NEARBY:
+        start -= 1
+        if not text[start].isspace():
+            taken.append(text[start])
+        elif not taken or taken[-1] != " ":
+            taken.append(" ")
+    return "".join(reversed(taken))
+
+
+def in_address(text: str, start: int, end: int) -> bool:
+    """Whether a value stands where a connection address has its password."""
+    if text[start - 1 : start] != ":" or text[end : end + 1] != "@":
+        return False
+    at = start - 1
+    while at and text[at - 1] not in ":/@" and not text[at - 1].isspace():
+        at -= 1
+    return text.endswith("://", 0, at)
+
+
 def kind(character: str) -> int:
     return 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
 
@@ -58,7 +89,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
     """The features by which the forest judges a finding."""
     value = text[start:end]
     lower, size = value.lower(), end - start
-    before, after = text[max(0, start - NEARBY) : start], text[end : end + NEARBY]
+    before, after = text_before(text, start), text[end : end + NEARBY]
     words = NAME_PARTS.findall(before.lower().replace("_", " "))[-4:]
     shares = np.array(list(Counter(lower).values())) / size
     kinds = np.bincount([kind(c) for c in value], minlength=4) / size
@@ -74,6 +105,8 @@ def describe(text: str, start: int, end: int) -> list[float]:
         sum(len(w) for w in DICTIONARY.findall(lower)) / size,
         all(c in "0123456789abcdef-" for c in lower),
         KEY_START.match(value) is not None,
+        in_address(text, start, end),
+        TOLD.search(before) is not None,
         value.count("-") == 4,
         value.count("/"),
         before.endswith(("/", ".", "@")) or after.startswith(("/", "(", "@")),
