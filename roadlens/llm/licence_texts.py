@@ -1,5 +1,8 @@
 """Wordings by which works state their licence: (identifier, text). Names and years are left out."""
 
+import pkgutil
+from functools import cache
+
 PERMISSION_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -29,6 +32,22 @@ NOTICE_GPL = """This program is free software: you can redistribute it and/or mo
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
 
+NOTICE_GNU = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published
+by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+NOTICE_GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version {} or any later version published by the Free Software Foundation"""
+
+NOTICE_EPL_1 = """All rights reserved. This program and the accompanying materials are made available under the terms of the
+Eclipse Public License v1.0 which accompanies this distribution, and is available at
+http://www.eclipse.org/legal/epl-v10.html"""
+
+NOTICE_EPL_2 = """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""
+
+NOTICE_BOOST = """Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+https://www.boost.org/LICENSE_1_0.txt)"""
+
 NOTICE_MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
@@ -38,6 +57,14 @@ purpose, commercial or non-commercial, and by any means."""
 
 CREATIVE_COMMONS = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
 
+GNU_LICENCES = [
+    ("LGPL-2.0", "Library General Public License", 2),
+    ("LGPL-2.1", "Lesser General Public License", 2.1),
+    ("LGPL-3.0", "Lesser General Public License", 3),
+    ("AGPL-3.0", "Affero General Public License", 3),
+]
+
+#: Notices and one-line statements.
 TEMPLATES = [
     ("MIT", PERMISSION_MIT),
     ("ISC", PERMISSION_ISC),
@@ -45,6 +72,12 @@ TEMPLATES = [
     ("Apache-2.0", NOTICE_APACHE),
     ("GPL-2.0", NOTICE_GPL.format(2)),
     ("GPL-3.0", NOTICE_GPL.format(3)),
+    *((name, NOTICE_GNU.format(work, title, version)) for work in ("program", "library") for name, title, version in GNU_LICENCES),
+    ("GFDL-1.2", NOTICE_GFDL.format(1.2)),
+    ("GFDL-1.3", NOTICE_GFDL.format(1.3)),
+    ("EPL-1.0", NOTICE_EPL_1),
+    ("EPL-2.0", NOTICE_EPL_2),
+    ("BSL-1.0", NOTICE_BOOST),
     ("MPL-2.0", NOTICE_MPL),
     ("Unlicense", NOTICE_UNLICENSE),
     ("MIT", "Released under the MIT License."),
@@ -60,3 +93,16 @@ TEMPLATES = [
     *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in CREATIVE_COMMONS),
     ("all-rights-reserved", "All rights reserved."),
 ]
+
+#: Licences whose full texts, without their instructions for use, lie in ``full_licences``.
+FULL_LICENCES = [
+    "AGPL-3.0", "Apache-2.0", "Artistic-1.0-Perl", "BSL-1.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+    "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Zlib", *(f"CC-{kind}-4.0" for kind in CREATIVE_COMMONS),
+]
+
+
+@cache
+def all_templates() -> list[tuple[str, str]]:
+    """``TEMPLATES`` and the full texts."""
+    read = lambda name: pkgutil.get_data(__package__, f"full_licences/{name}.txt").decode()
+    return [*TEMPLATES, *((name, read(name)) for name in FULL_LICENCES)]

@@ -9,13 +9,14 @@ template is compared with the passages of its own length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadlens.llm.licence_texts import TEMPLATES
+from roadlens.llm.licence_texts import all_templates
 from roadlens.llm.shipping import ship_library
 
 FOUND = "array<struct<licence:string,dice:double,first_word:int,words:int>>"
@@ -34,6 +35,7 @@ class LicenceScanner:
 
     def __init__(self, templates: list[tuple[str, str]], least: float) -> None:
         self.least = least
+        templates = sorted(templates, key=lambda template: len(normal_words(template[1])))
         self.names = [name for name, _ in templates]
         words = [normal_words(text) for _, text in templates]
         self.bigrams = [Counter(zip(w, w[1:])) for w in words]
@@ -50,9 +52,13 @@ class LicenceScanner:
         """
         words = normal_words(text)
         bigrams = list(zip(words, words[1:]))
+        # The first templates, by size, that can have enough bigrams in common with a text of this length.
+        fitting = bisect_right(self.sizes, len(bigrams) * (2 / self.least - 1) + 1e-6)
         shared = defaultdict(list)
         for at in [i for i, b in enumerate(bigrams) if b in self.templates_of]:
             for number in self.templates_of[bigrams[at]]:
+                if number >= fitting:
+                    break
                 shared[number].append(at)
         matches = []
         for number, places in shared.items():
@@ -61,15 +67,21 @@ class LicenceScanner:
             enough = self.least * (size + span) / 2
             if span < enough:  # they cannot have that many bigrams in common
                 continue
-            last = 0
-            for first, start in enumerate(places):
-                start = min(start, len(bigrams) - span)
-                while last < len(places) and places[last] < start + span:
-                    last += 1
-                if last - first >= enough:
-                    common = (Counter(bigrams[start : start + span]) & self.bigrams[number]).total()
-                    if common >= enough:
-                        matches.append((-2 * common / (size + span), -size, number, start))
+            wanted, window = self.bigrams[number], Counter()
+            common = entered = left = 0
+            for start in dict.fromkeys(min(place, len(bigrams) - span) for place in places):
+                while entered < len(places) and places[entered] < start + span:
+                    bigram = bigrams[places[entered]]
+                    common += window[bigram] < wanted[bigram]
+                    window[bigram] += 1
+                    entered += 1
+                while places[left] < start:
+                    bigram = bigrams[places[left]]
+                    window[bigram] -= 1
+                    common -= window[bigram] < wanted[bigram]
+                    left += 1
+                if common >= enough:
+                    matches.append((-2 * common / (size + span), -size, number, start))
         found, taken = [], []
         for dice, size, number, start in sorted(matches):
             end = start + min(-size, len(bigrams))
@@ -79,15 +91,18 @@ class LicenceScanner:
         return sorted(found, key=lambda match: match[2])
 
 
-def licences(text: Column, least: float = 0.85, templates: list[tuple[str, str]] = TEMPLATES) -> Column:
-    """The licence passages of each text, in text order, as ``FOUND``; none for a NULL text."""
+def licences(text: Column, least: float = 0.85, templates: list[tuple[str, str]] | None = None) -> Column:
+    """The licence passages of each text, in text order, as ``FOUND``; none for a NULL text.
+
+    By default all bundled notices and full texts are templates.
+    """
     ship_library()
     scanners: list[LicenceScanner] = []
 
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:
         if not scanners:  # built in the task
-            scanners.append(LicenceScanner(templates, least))
+            scanners.append(LicenceScanner(templates or all_templates(), least))
         names = ("licence", "dice", "first_word", "words")
         return pd.Series([[dict(zip(names, match)) for match in scanners[0].scan(t)] for t in texts], dtype=object)
 

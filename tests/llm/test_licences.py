@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from roadlens.llm.licence_texts import PERMISSION_MIT, TEMPLATES
+from roadlens.llm.licence_texts import FULL_LICENCES, PERMISSION_MIT, TEMPLATES, all_templates
 from roadlens.llm.licences import LicenceScanner, licences, normal_words
 
 
@@ -48,3 +48,17 @@ def test_columns_and_odd_texts(spark):
     assert [[f.licence for f in each] for each in found] == [["MIT", "CC-BY-NC-4.0"], ["MIT"], [], [], [], [], []]
     assert found[0][0].dice == 1 and (found[0][0].first_word, found[0][0].words) == (2, 5)
     assert docs.limit(0).select(licences(F.col("text"))).count() == 0
+
+
+def test_gnu_notices_and_full_texts():
+    scanner = LicenceScanner(all_templates(), 0.85)
+    notice = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public
+        License as published by the Free Software Foundation; either version {} of the License, or (at your option) any
+        later version."""
+    for work, kind, version, name in [("program", "Affero", "3", "AGPL-3.0"), ("library", "Lesser", "2.1", "LGPL-2.1"),
+                                      ("library", "Lesser", "3", "LGPL-3.0"), ("program", "", "3", "GPL-3.0")]:
+        assert [m[0] for m in scanner.scan("A tool. " + notice.format(work, kind, version) + " Enjoy.")] == [name]
+    texts = dict(all_templates()[len(TEMPLATES) :])
+    for name in FULL_LICENCES:
+        found = scanner.scan("Copyright 2020 A. Name. " + texts[name].replace("warranty", "guarantee") + " The end.")
+        assert {m[0] for m in found} == {name}, name
