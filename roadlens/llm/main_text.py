@@ -67,7 +67,7 @@ class BlockReader(HTMLParser):
         if tag in VOID_TAGS:
             return
         names = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        marks = {f"name:{w}" for name in names for w in re.findall(r"[a-z]+", name.lower())[:8]}
+        marks = {f"name:{w}" for name in names for w in re.findall(r"[a-z]+", name.lower())}
         self.open.append((tag, (f"in:{tag}", *sorted(marks))))
         self.hidden += tag in HIDDEN_TAGS
         self.anchors += tag == "a"

@@ -67,3 +67,11 @@ def test_broken_markup_takes_time_in_proportion():
         started = time.process_time()
         read_blocks(part * 20_000)
         assert time.process_time() - started < 15, part
+
+
+def test_marks_behind_layout_classes_count():
+    page = """<html><body><article><h1>Night trains</h1><p>More cities have sleeper lines again, and seats sell fast.</p></article>
+      <div class="{}"><p>Our readers also liked this story about day trains.</p></div></body></html>"""
+    layout = page.format("col-xs-12 col-sm-4 hidden-print pull-right sidebar")
+    assert "name:sidebar" in read_blocks(layout)[-1].features
+    assert main_blocks(layout, default_field()) == main_blocks(page.format("sidebar"), default_field())
