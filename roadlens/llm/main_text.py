@@ -9,7 +9,7 @@ Viterbi decoding picks the best labelling of the whole page.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from functools import cache
 from html.parser import HTMLParser
@@ -32,8 +32,6 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 HIDDEN_TAGS = frozenset("title script style template noscript svg".split())
 #: Elements that say what part of a page they hold.
 SECTION_TAGS = frozenset("article aside body dialog footer form header main nav section head".split())
-#: Ancestors that a block takes features from, counted from the innermost.
-NEAR_ANCESTORS = 50
 TAG_START = re.compile(r"<[a-zA-Z/!?]")
 
 
@@ -44,12 +42,20 @@ class Block:
 
 
 class BlockReader(HTMLParser):
-    """Collects a page's leaf blocks in order."""
+    """Collects a page's leaf blocks in order.
 
-    def __init__(self) -> None:
+    With ``known``, elements give only those features to what they hold. That bounds the work for
+    each block, however deep it lies.
+    """
+
+    def __init__(self, known: Container[str] | None = None) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []  # (tag, features it gives to what it holds)
+        self.known = known
+        self.given: dict[str, int] = {}  # how many open elements give each feature
+        self.open_blocks: list[int] = []  # positions in ``open``
+        self.open_sections: list[str] = []
         self.parts: list[str] = []
         self.linked = 0
         self.hidden = 0
@@ -59,16 +65,23 @@ class BlockReader(HTMLParser):
         if tag in BLOCK_TAGS:
             self.end_block()
             # A paragraph ends where the next block begins, with any inline elements left open in it.
-            inner = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in BLOCK_TAGS), None)
-            if inner is not None and (self.open[inner][0] == "p" or self.open[inner][0] == tag == "li"):
-                self.close(inner)
+            inner = self.leaf()
+            if inner == "p" or inner == tag == "li":
+                self.close(self.open_blocks[-1])
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
         names = [v for k, v in attrs if k in ("class", "id", "role") and v]
         marks = {f"name:{w}" for name in names for w in re.findall(r"[a-z]+", name.lower())}
-        self.open.append((tag, (f"in:{tag}", *sorted(marks))))
+        given = tuple(f for f in (f"in:{tag}", *sorted(marks)) if self.known is None or f in self.known)
+        for f in given:
+            self.given[f] = self.given.get(f, 0) + 1
+        if tag in BLOCK_TAGS:
+            self.open_blocks.append(len(self.open))
+        if tag in SECTION_TAGS:
+            self.open_sections.append(tag)
+        self.open.append((tag, given))
         self.hidden += tag in HIDDEN_TAGS
         self.anchors += tag == "a"
 
@@ -81,11 +94,23 @@ class BlockReader(HTMLParser):
                 return
 
     def close(self, depth: int) -> None:
-        for tag, _ in self.open[depth:]:
+        for tag, given in self.open[depth:]:
             self.hidden -= tag in HIDDEN_TAGS
             self.anchors -= tag == "a"
+            for f in given:
+                self.given[f] -= 1
+                if not self.given[f]:
+                    del self.given[f]
+            if tag in BLOCK_TAGS:
+                self.open_blocks.pop()
+            if tag in SECTION_TAGS:
+                self.open_sections.pop()
         del self.open[depth:]
 
+    def leaf(self) -> str:
+        """The innermost open element that interrupts text."""
+        return self.open[self.open_blocks[-1]][0] if self.open_blocks else "none"
+
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
@@ -98,15 +123,11 @@ class BlockReader(HTMLParser):
         self.parts, self.linked = [], 0
 
     def features(self, text: str) -> list[str]:
-        near = self.open[-NEAR_ANCESTORS:]
-        found = dict.fromkeys(f for _, given in near for f in given)
-        tags = [tag for tag, _ in near]
-        sections = [tag for tag in tags if tag in SECTION_TAGS][-2:]
         words = text.count(" ") + 1
         return [
-            *found,
-            "within:" + "/".join(sections),
-            "leaf:" + next((t for t in reversed(tags) if t in BLOCK_TAGS), "none"),
+            *self.given,
+            "within:" + "/".join(self.open_sections[-2:]),
+            "leaf:" + self.leaf(),
             f"words:{min(words, 64).bit_length()}",
             f"links:{4 * min(self.linked, len(text)) // len(text)}",
             f"sentence:{text[-1] in '.!?:'}",
@@ -114,12 +135,12 @@ class BlockReader(HTMLParser):
         ]
 
 
-def read_blocks(html: str | None) -> list[Block]:
-    """Leaf blocks of a page, without a tag left unfinished at its end."""
+def read_blocks(html: str | None, known: Container[str] | None = None) -> list[Block]:
+    """Leaf blocks of a page, without a tag left unfinished at its end; for ``known`` see ``BlockReader``."""
     html = html or ""
     # The parser would look for the end of each such tag again and again.
     unfinished = TAG_START.search(html, html.rfind(">") + 1)
-    reader = BlockReader()
+    reader = BlockReader(known)
     reader.feed(html[: unfinished.start()] if unfinished else html)
     HTMLParser.close(reader)
     reader.end_block()
@@ -204,7 +225,7 @@ def default_field() -> ChainField:
 
 def main_blocks(html: str | None, chain: ChainField) -> list[str]:
     """Texts of the blocks that belong to a page's main text."""
-    blocks = read_blocks(html)
+    blocks = read_blocks(html, chain.weights)
     return [b.text for b, main in zip(blocks, chain.decode(blocks)) if main]
 
 

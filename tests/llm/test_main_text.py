@@ -75,3 +75,20 @@ def test_marks_behind_layout_classes_count():
     layout = page.format("col-xs-12 col-sm-4 hidden-print pull-right sidebar")
     assert "name:sidebar" in read_blocks(layout)[-1].features
     assert main_blocks(layout, default_field()) == main_blocks(page.format("sidebar"), default_field())
+
+
+def test_all_open_elements_count():
+    for inner in ("<div>", "<font>", "<table><tr><td>"):
+        page = '<section class="comments">' + inner * 60 + "<p>I liked reading this a lot, thank you.</p>"
+        assert {"name:comments", "in:section", "within:section"} <= set(read_blocks(page)[0].features), inner
+    closed = read_blocks('<div class="comments"><div class="comments">a</div>b</div><p>c')
+    assert ["name:comments" in b.features for b in closed] == [True, True, False]
+
+
+def test_deep_pages_of_many_names_take_time_in_proportion():
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    page = "".join(f'<div class="{letters(i)}">x' for i in range(20_000))
+    chain = default_field()
+    started = time.process_time()
+    assert len(read_blocks(page, chain.weights)) == 20_000
+    assert time.process_time() - started < 15
