@@ -29,13 +29,18 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, one with the smallest id.
 
-    Rows repeated under one id are one document and stay together.
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
     """
-    groups = simhash.near_duplicates(docs, jobs.SIMHASH_WORDS, jobs.SIMHASH_BITS)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    work = job_dir(spark, "drop_near_duplicates")
+    # Written, so that each row has the same key whenever it is read.
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("key"), "text")
+    groups = simhash.near_duplicates(keyed, jobs.SIMHASH_WORDS, jobs.SIMHASH_BITS, id_col="key")
+    copies = groups.where(F.col("key") != F.col("component_id")).select("key.row_key")
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,3 +41,12 @@ def test_empty_and_unlabelled_documents(spark, scratch_dir):
         assert stage(spark, empty, scratch_dir).count() == 0
     unlabelled = spark.createDataFrame([(1, "some words", None, None, 10, None)], SCHEMA)
     assert corpus_pipeline.STAGES[0][1](spark, unlabelled, scratch_dir).count() == 1
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    draw = random.Random(4)
+    first, second, third, fourth = (" ".join(str(draw.random()) for _ in range(80)) for _ in range(4))
+    rows = [(5, first), (5, second), (2, first), (None, third), (None, third), (7, fourth), (7, fourth), (None, first)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t), None) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(2, first), (5, second), (None, third), (7, fourth)], key=str)
