@@ -5,7 +5,7 @@ Every job is a function ``(spark, data_dir) -> DataFrame`` over whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import (
@@ -15,6 +15,7 @@ from roadlens.llm import (
     licences,
     main_text,
     packing,
+    personal_data,
     prefix_counts,
     secrets,
     sentencepiece_bpe,
@@ -112,3 +113,21 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("doc_id", found.alias("found")).select(
         "doc_id", F.size("found.secrets").alias("n_secrets"), "found.secrets", "found.redacted"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the base kinds, and all spans as text."""
+    documents = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s.kind.isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    return documents.select("doc_id", personal_data.personal_data(F.col("text")).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
+        F.sha2(as_text(of_kinds(*personal_data.BASE_KINDS)), 256).alias("base_sha256"),
+        as_text(F.col("found")).alias("spans"),
+    )
