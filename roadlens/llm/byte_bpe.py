@@ -14,7 +14,9 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before merging, in the syntax of the ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +64,33 @@ def encoder(data: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class TextEncoder:
+    """Encodes whole texts with a ``tokenizers`` JSON vocabulary, however they look.
+
+    ``tiktoken`` is the faster library but gives up on about a million white-space characters in a
+    row. Such texts go to ``tokenizers``, which gives the same ids.
+    """
+
+    def __init__(self, data: bytes) -> None:
+        self.data = data
+        self.fast = encoder(data)
+
+    def ids(self, text: str, special: bool) -> np.ndarray:
+        """Ids of ``text``; with ``special``, strings of special tokens in it become those tokens."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+        except ValueError:
+            tokenizer = Tokenizer.from_str(self.data.decode())
+            tokenizer.encode_special_tokens = not special
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
+@lru_cache(maxsize=2)
+def text_encoder(data: bytes) -> TextEncoder:
+    """The encoder of a JSON vocabulary, built once in each Python worker."""
+    return TextEncoder(data)
+
+
 #: A space between two other characters always begins a new pre-token, whatever surrounds it. The
 #: chunks between such spaces can be encoded apart, and a corpus repeats most of them.
 CHUNK_START = re.compile(r"(?<=\S)(?= \S)")

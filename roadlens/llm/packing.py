@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.byte_bpe import encoder
+from roadlens.llm.byte_bpe import text_encoder
 from roadlens.llm.shipping import ship_library
 from roadlens.session import job_dir
 
@@ -119,13 +119,13 @@ def token_pieces(documents: DataFrame, id_col: str, text_col: str, vocabulary: b
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_to_numpy
+        encode = text_encoder(shared.value).ids
         seen = [0] * (max_tokens + 1)
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = encode(text, allowed_special="all", disallowed_special=()) if text else end[:0]
+                ids = encode(text, special=True) if text else end[:0]
                 ids = np.concatenate([ids.astype("<u4", copy=False), end])
                 start = 0
                 for piece in range(-(-len(ids) // max_tokens)):

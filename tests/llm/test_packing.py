@@ -38,6 +38,16 @@ def test_every_piece_holds_its_documents_ids(spark):
     assert by_sequence.length.apply(lambda n: (n**2).sum()).max() <= 260
 
 
+def test_very_long_white_space(spark):
+    text = "a" + " " * 1_100_000 + "b<|endoftext|>"
+    packed = pack_documents(spark.createDataFrame([(1, text, "", 0)], SCHEMA), read_file(VOCABULARY), Limits(2048, 2048, 2048**2))
+    ids = expected_ids(text)
+    assert [r.ids_crc32 for r in packed.orderBy("piece").collect()] == [
+        zlib.crc32(ids[r.start : r.start + r.length]) for r in packed.orderBy("piece").collect()
+    ]
+    assert packed.groupBy().sum("length").first()[0] == len(ids)
+
+
 def test_empty_table_gives_no_rows(spark):
     limits = Limits(max_tokens=16, max_documents=16, max_attention=256)
     assert pack_documents(spark.createDataFrame([], SCHEMA), read_file(VOCABULARY), limits).count() == 0
