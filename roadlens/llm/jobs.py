@@ -20,6 +20,7 @@ from roadlens.llm import (
     secrets,
     sentencepiece_bpe,
     simhash,
+    token_links,
 )
 from roadlens.llm.byte_bpe import read_file, vocabulary_path
 from roadlens.sources import read_table
@@ -131,3 +132,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(as_text(of_kinds(*personal_data.BASE_KINDS)), 256).alias("base_sha256"),
         as_text(F.col("found")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of every document correspond between a byte-level vocabulary and a sentencepiece model."""
+    vocabulary, model = (read_file(vocabulary_path(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_links.align_tokens(read_table(spark, data_dir, "documents"), vocabulary, model).documents
