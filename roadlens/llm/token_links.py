@@ -12,6 +12,7 @@ the blocks, count the documents that hold the pair. The postings then carry thes
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roadlens.llm.byte_bpe import parse_vocabulary, text_encoder
+from roadlens.llm.byte_bpe import CHUNK_START, ChunkCache, parse_vocabulary, text_encoder
 from roadlens.llm.shipping import ship_library
 from roadlens.session import job_dir
 
@@ -77,16 +78,25 @@ class Aligner:
             f"{i}{end}" for size, ends in ((self.size_a, ",|"), (self.size_b, ",;")) for end in ends for i in range(size)
         ]
 
+        if any(re.search(rb"[^ ] ", token) for token in self.second_bytes):
+            raise ValueError("a piece goes on after a space, so texts cannot be encoded in chunks")
+        self.chunks_a = ChunkCache(lambda chunk: self.first.ids(chunk, special=False).tobytes())
+        # The second tokenizer puts a space before what it encodes.
+        self.chunks_b = ChunkCache(lambda chunk: np.array(self.second.encode(chunk[1:]), dtype=np.uint32).tobytes())
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids by both tokenizers; None if there is no text or either does not give its bytes back."""
-        if not text:
+        if not text or "▁" in text:  # the second tokenizer gives this character back as a space
             return None
-        a = self.first.ids(" " + text, special=False).astype(np.int64)
-        b = self.second.encode(text)
         data = b" " + text.encode()
-        if self.length_a[a].sum() != len(data) or b"".join(map(self.second_bytes.__getitem__, b)) != data:
+        chunks = CHUNK_START.split(" " + text)
+        a, b = (
+            np.frombuffer(b"".join(map(cache.__getitem__, chunks)), dtype=np.uint32).astype(np.int64)
+            for cache in (self.chunks_a, self.chunks_b)
+        )
+        if self.length_a[a].sum() != len(data) or b"".join(map(self.second_bytes.__getitem__, b.tolist())) != data:
             return None
-        return a, np.array(b, dtype=np.int64)
+        return a, b
 
     def align(self, texts: list[str | None], position: int) -> tuple[list[tuple], list[tuple]]:
         """Per text the values of ``DOCUMENT``, and what ``links`` yields for all of them.

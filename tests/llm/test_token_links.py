@@ -82,6 +82,16 @@ def test_links_and_counts_are_those_of_all_pairs(spark, groups_of, monkeypatch,
     assert {(r.a, r.b): (r.n_documents, r.n_links) for r in found.pairs.collect()} == pairs
 
 
+def test_chunks_give_the_ids_of_the_whole_text():
+    aligner = token_links.Aligner(read_file(JSON), read_file(PIECES))
+    draw = random.Random(4)
+    for _ in range(5000):
+        text = "".join(draw.choice(PARTS) for _ in range(draw.randint(1, 30))).replace("▁", " ")
+        a, b = aligner.encode(text)
+        assert a.tolist() == aligner.first.ids(" " + text, special=False).tolist(), text
+        assert b.tolist() == aligner.second.encode(text), text
+
+
 def test_slices_change_nothing(monkeypatch):
     aligner = token_links.Aligner(read_file(JSON), read_file(PIECES))
     texts = ["internationalization 中文😀 " * 50, None, "=" * 999, "the cat"]
