@@ -5,8 +5,9 @@ below, and replaces any earlier folder of that name whole. Files outside the eig
 never touched. Re-running the report over an output directory left by a stopped or finished run
 therefore leaves it exactly as one clean run would.
 
-Every analysis is planned and run by Spark on its own; the tables are scanned with column
-pruning, so each analysis reads only the columns it uses.
+Each input table is read and parsed once: the columns that the analyses use are copied to the shared
+checkpoint folder, and all analyses read that copy. So they see one state of the tables, even if new rows
+arrive during the run.
 """
 
 from __future__ import annotations
@@ -34,6 +35,21 @@ DELIVERED_CSV_NAMES = {
     "crash_charges": "Charges_use.csv",
 }
 
+#: The columns that the analyses use.
+REPORT_COLUMNS = {
+    "crash_units": (
+        "CRASH_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "FIN_RESP_TYPE_ID",
+        "VEH_DMAG_SCL_1_ID", *report.FACTOR_COLUMNS, "TOT_INJRY_CNT", "DEATH_CNT",
+    ),
+    "crash_persons": (
+        "CRASH_ID", "PRSN_INJRY_SEV_ID", "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID",
+        "DRVR_ZIP",
+    ),
+    "crash_damages": ("CRASH_ID",),
+    "crash_charges": ("CRASH_ID", "CHARGE"),
+}
+
+
 def _desc(col: str) -> tuple[str, bool]:
     return (col, False)
 
@@ -146,6 +162,19 @@ def write_report(tables: Tables, out_dir: str, concurrency: int = 8) -> list[str
     return [path for path, _ in jobs]
 
 
+def snapshot(spark: SparkSession, tables: Tables, concurrency: int = 8) -> dict[str, DataFrame]:
+    """Copy the columns that the report uses, reading each table once."""
+    work = job_dir(spark, "report_input")
+
+    def copy(name: str) -> DataFrame:
+        columns = tables[name].select(*REPORT_COLUMNS[name])
+        columns.write.parquet(f"{work}/{name}")
+        return spark.read.schema(columns.schema).parquet(f"{work}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        return dict(zip(tables, pool.map(copy, tables)))
+
+
 def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written report as rows (result, field_1, field_2), NULL for an empty or absent field."""
     frames = []
@@ -170,9 +199,11 @@ def run_report(
 ) -> DataFrame:
     """The whole batch job: read the tables in ``in_dir``, write the report to ``out_dir``.
 
-    Returns the written lines as (result, field_1, field_2).
+    Returns the written lines as (result, field_1, field_2). On a cluster, ``spark.checkpoint.dir`` must name a
+    shared folder.
     """
-    write_report(read_report_tables(spark, in_dir, input_format, multi_line), out_dir, concurrency)
+    tables = read_report_tables(spark, in_dir, input_format, multi_line)
+    write_report(snapshot(spark, tables, concurrency), out_dir, concurrency)
     return read_report(spark, out_dir)
 
 

@@ -9,12 +9,16 @@ gets a folder of its own when none is set.
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_shipped: set[str] = set()
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises if the session names none."""
@@ -39,3 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/roadlens/{job}/{uuid.uuid4().hex}"
+
+
+def ship_library() -> None:
+    """Send the library to the executors of the active session, once per application.
+
+    Functions that run in Python tasks use modules of this library. Without this, executors would find them
+    only if the job was started from the right folder or the library installed everywhere.
+    """
+    context = SparkSession.active().sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="roadlens-"), "roadlens")
+    context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+    _shipped.add(context.applicationId)

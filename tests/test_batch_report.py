@@ -30,6 +30,14 @@ def test_csv_input_gives_the_same_report(spark, odd_dir, scratch_dir):
     assert normalized(from_csv.collect()) == normalized(from_parquet.collect())
 
 
+def test_analyses_read_only_the_copy(spark, sf0001):
+    tables = batch_report.read_report_tables(spark, sf0001)
+    copies = batch_report.snapshot(spark, tables)
+    sources = {file for table in tables.values() for file in table.inputFiles()}
+    for result in batch_report.report_results(copies).values():
+        assert result.inputFiles() and not sources & set(result.inputFiles())
+
+
 def test_rerun_replaces_stale_and_partial_folders(spark, sf0001, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "report")
     # An older report over other data, then a stopped run: a stray part file in one folder.
