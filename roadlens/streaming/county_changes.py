@@ -1,67 +1,46 @@
 """Crash counts per county, kept current while reports arrive, with a log of what changed on each day.
 
-The state of a crash holds its last report of every day on which one was received. When reports arrive, the
-changes that the crash had caused so far are taken back and those of its new state are added. So a batch costs
-what arrives in it, and a report that turns up late corrects days logged before.
+Only a crash's last report of each day matters, so only those are stored. When reports arrive, the changes that
+their crashes had caused so far are taken back and those of their new state are added. All other crashes stay as
+they are, and a report that turns up late corrects days logged before.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.functions import is_killed, utc_date
-from roadlens.session import job_dir, ship_library
+from roadlens.session import job_dir
 from roadlens.streaming.jobs import _start_batches
 from roadlens.streaming.sources import BatchTable, read_batch_table, read_table_stream, table_source
 
 CHANGES = "CNTY_NAME string, day int, crash_change long, fatal_change long"
-REPORTS = "CRASH_ID long, day int, received long, CNTY_NAME string, is_fatal boolean"
-
-
-def last_of_day(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The last report per crash and day in every batch of rows, so that few rows of a busy crash are shuffled."""
-    for part in parts:
-        yield part.sort_values("received").drop_duplicates(["CRASH_ID", "day"], keep="last")
-
-
-def changes_of(days: dict[str, list]) -> Counter:
-    """What one crash adds to (county, day, figure), from its last report (received, county, is fatal) of each day."""
-    changes: Counter = Counter()
-    before = None
-    for day in sorted(days, key=int):
-        _, county, is_fatal = days[day]
-        for sign, version in ((-1, before), (1, (county, is_fatal))):
-            if version:
-                changes[version[0], int(day), "crash"] += sign
-                changes[version[0], int(day), "fatal"] += sign * version[1]
-        before = (county, is_fatal)
-    return changes
-
-
-def update_crash(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take the new reports of one crash into its state and return by how much its changes differ from before."""
-    days = json.loads(state.get[0]) if state.exists else {}
-    changes = Counter({of: -n for of, n in changes_of(days).items()})
-    for part in parts:
-        for row in part.itertuples(index=False):
-            if str(row.day) not in days or days[str(row.day)][0] < row.received:
-                county = None if pd.isna(row.CNTY_NAME) else row.CNTY_NAME
-                days[str(row.day)] = [int(row.received), county, bool(row.is_fatal)]
-    state.update((json.dumps(days),))
-    for of, n in changes_of(days).items():
-        changes[of] += n
-    places = dict.fromkeys((county, day) for (county, day, _), n in changes.items() if n)
-    rows = [(*place, changes[(*place, "crash")], changes[(*place, "fatal")]) for place in places]
-    if rows:
-        yield pd.DataFrame(rows, columns=["CNTY_NAME", "day", "crash_change", "fatal_change"])
+REPORTS = "CRASH_ID long, day int, received timestamp, CNTY_NAME string, is_fatal boolean"
+
+
+def last_of_day(reports: DataFrame) -> DataFrame:
+    """The last of a crash's ``reports`` on each day. Every task keeps one per day before rows are shuffled."""
+    last = F.max_by(F.struct("received", "CNTY_NAME", "is_fatal"), "received").alias("last")
+    return reports.groupBy("CRASH_ID", "day").agg(last).select("CRASH_ID", "day", "last.*")
+
+
+def changes_of(reports: DataFrame, sign: int = 1) -> DataFrame:
+    """What the crashes in ``reports`` add to county figures on each day, or take from them if ``sign`` is -1."""
+    next_day = F.lead("day").over(Window.partitionBy("CRASH_ID").orderBy("day"))
+    fatal = F.col("is_fatal").cast("long")
+
+    def change(day: str, by: int) -> Column:
+        return F.struct(F.col(day).alias("day"), F.lit(by).cast("long").alias("crash_change"), (by * fatal).alias("fatal_change"))
+
+    steps = F.explode(F.array(change("day", sign), change("next_day", -sign)))
+    held = last_of_day(reports).withColumn("next_day", next_day)
+    return held.select("CNTY_NAME", steps.alias("step")).select("CNTY_NAME", "step.*").where("day IS NOT NULL")
+
+
+def summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("CNTY_NAME", "day").agg(*(F.sum(c).alias(c) for c in ("crash_change", "fatal_change")))
 
 
 def run_county_changes(
@@ -74,34 +53,31 @@ def run_county_changes(
 ) -> StreamingQuery:
     """Stream crash reports from ``source`` and add to ``log_dir`` what each micro-batch changes.
 
-    A batch that is repeated after a failure starts from the state before it and replaces its own part of the log.
+    A batch that is repeated after a failure replaces its own part of the log, so no report counts twice.
     """
-    ship_library()
-    stream = read_table_stream(spark, source, "crashes", max_files_per_trigger).where("CRASH_ID IS NOT NULL")
-    reports = stream.select(
-        "CRASH_ID",
-        F.unix_date(utc_date("RPT_RECEIVED_TS")).alias("day"),
-        F.unix_micros("RPT_RECEIVED_TS").alias("received"),
-        "CNTY_NAME",
-        is_killed("CRASH_SEV_ID").alias("is_fatal"),
-    ).mapInPandas(last_of_day, REPORTS)
-    changes = reports.groupBy("CRASH_ID").applyInPandasWithState(
-        update_crash, CHANGES, "days string", "append", GroupStateTimeout.NoTimeout
-    )
-    table = BatchTable(spark, log_dir, CHANGES, checkpoint)
+    stored = BatchTable(spark, f"{log_dir}/reports", REPORTS, checkpoint)
+    log = BatchTable(spark, f"{log_dir}/changes", CHANGES, checkpoint)
 
     def add(batch: DataFrame, number: int) -> None:
-        summed = batch.groupBy("CNTY_NAME", "day").agg(*(F.sum(c).alias(c) for c in ("crash_change", "fatal_change")))
-        table.write(summed, number)
-
-    return _start_batches(changes, add, checkpoint, available_now)
+        arrived = batch.where("CRASH_ID IS NOT NULL").select(
+            "CRASH_ID",
+            F.unix_date(utc_date("RPT_RECEIVED_TS")).alias("day"),
+            F.col("RPT_RECEIVED_TS").alias("received"),
+            "CNTY_NAME",
+            is_killed("CRASH_SEV_ID").alias("is_fatal"),
+        )
+        arrived = last_of_day(arrived)
+        before = stored.read_before(number).join(arrived.select("CRASH_ID").distinct(), "CRASH_ID", "left_semi")
+        log.write(summed(changes_of(before.unionByName(arrived)).unionByName(changes_of(before, -1))), number)
+        stored.write(arrived, number)
+
+    stream = read_table_stream(spark, source, "crashes", max_files_per_trigger)
+    return _start_batches(stream, add, checkpoint, available_now)
 
 
 def read_county_changes(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per county and day with a change: the change, and the figures at the end of the day."""
-    changes = read_batch_table(spark, log_dir, CHANGES).groupBy("CNTY_NAME", "day").agg(
-        *(F.sum(c).alias(c) for c in ("crash_change", "fatal_change"))
-    )
+    changes = summed(read_batch_table(spark, f"{log_dir}/changes", CHANGES))
     so_far = Window.partitionBy("CNTY_NAME").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return changes.where("crash_change <> 0 OR fatal_change <> 0").select(
         "CNTY_NAME",

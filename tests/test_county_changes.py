@@ -1,5 +1,7 @@
 """The log of county figures against SQL, in whatever order and batches reports arrive."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def test_batches_out_of_order_with_restarts_and_repeats(spark, sf0001, scratch_d
 
 
 def test_a_crash_moves_between_counties_and_back(spark):
-    moved = {"10": [5, "A", False], "12": [7, None, True]}
-    changes = {of: n for of, n in county_changes.changes_of(moved).items() if n}
-    assert changes == {("A", 10, "crash"): 1, ("A", 12, "crash"): -1, (None, 12, "crash"): 1, (None, 12, "fatal"): 1}
+    at = lambda hour: datetime(2020, 1, 1, hour)
+    rows = [(1, 10, at(3), "B", True), (1, 10, at(5), "A", False), (1, 12, at(7), None, True)]
+    changes = county_changes.changes_of(spark.createDataFrame(rows, county_changes.REPORTS))
+    assert {tuple(r) for r in changes.collect()} == {("A", 10, 1, 0), ("A", 12, -1, 0), (None, 12, 1, 1)}
