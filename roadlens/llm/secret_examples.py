@@ -13,7 +13,7 @@ BASE64 = BASE62 + "+/"
 
 #: Names under which credentials are usually written.
 SECRET_NAMES = ["token", "secret", "api_key", "apikey", "password", "passwd", "access_key", "auth_token", "client_secret",
-                "private_key", "bearer", "credentials", "passphrase", "pwd", "secret_key", "TOKEN", "API_KEY", "PASSWORD", "SECRET"]
+                "private_key", "bearer", "credentials", "cred", "passphrase", "pass", "pwd", "secret_key", "TOKEN", "API_KEY", "PASSWORD", "SECRET"]
 #: Names of values that look alike but are public.
 PUBLIC_NAMES = ["commit", "sha256", "checksum", "md5", "digest", "revision", "uuid", "build", "etag", "version", "hash",
                 "request_id", "trace", "session", "file", "image", "integrity", "COMMIT", "SHA1", "UUID"]
@@ -36,6 +36,11 @@ NUCLEI, CODAS = "a e i o u ea io ou".split(), ["", "", "", "l", "n", "r", "s", "
 #: Ordinary values of settings, and how letters are swapped in passwords.
 LONGER = """required optional changeme disabled enabled password username something anonymous undefined production
 development localhost automatic important different following available including remember information""".split()
+SHORTER = """false none null empty hidden prompt basic admin public given never always today other their which about
+there string bytes int32 utf-8 value lookup masked sorted unique first second third minor major bearer digest oauth2 https
+x509 sha256 plain login author above below right wrong""".split()
+#: Names that only contain a part of a telling one.
+LIKE_SECRET_NAMES = "author authority passage passenger compass keyword keynote keyboard monkey secretary credit tokens".split()
 SCHEMES = ["postgres", "mysql", "redis", "amqp", "mongodb", "https", "ftp"]
 SWAPPED = {"a": "4", "e": "3", "i": "1", "o": "0", "s": "5", "t": "7"}
 
@@ -47,17 +52,34 @@ def labelled_findings(count: int = 5000, seed: int = 3) -> list[tuple[str, int,
     words = lambda least, most: [draw.choice(WORDS) for _ in range(draw.randint(least, most))]
 
     def password() -> str:
+        if draw.random() < 0.3:  # short and simple ones
+            word = draw.choice([*WORDS, "".join(draw.choice(part) for _ in range(2) for part in (ONSETS, NUCLEI, CODAS))])
+            swap = draw.choice("aeio")
+            swapped = word[:9].replace(swap, SWAPPED[swap]) if swap in word[:9] else word[:9] + chars(string.digits, 1)
+            return draw.choice([swapped.ljust(5, "1"), word[:7] + chars(string.digits, draw.randint(1, 4)), chars(BASE62, draw.randint(5, 7)) + chars(string.digits, 1)])
         word = draw.choice([w for w in WORDS if len(w) > 4])
         word = "".join(draw.choice([c, SWAPPED.get(c, c)]) for c in word).capitalize()
         mixed = word + draw.choice("!@#$%^&*-_.") + chars(BASE62, draw.randint(2, 4))
         return draw.choice([mixed, word + chars(BASE62, 4), chars(BASE62 + "!@#$%^&*", draw.randint(8, 15))]) + chars(string.digits, 1)
 
+    def moment() -> str:
+        day = [f"20{chars(string.digits, 2)}", f"{draw.randint(1, 12):02}", f"{draw.randint(1, 31):02}"]
+        time = [f"{draw.randint(0, 23):02}", *(f"{draw.randint(0, 59):02}" for _ in range(2))]
+        hour = draw.choice(["", "T" + time[0], "T" + "".join(time), "T" + "-".join(time), "T" + "".join(time) + "Z", "-" + "".join(time)])
+        return draw.choice(["-", "-", ""]).join(day) + hour
+
+    def private_key() -> str:
+        kind = draw.choice(["", "RSA ", "EC ", "OPENSSH ", "ENCRYPTED "])
+        lines = "\n".join(chars(BASE64, 64) for _ in range(draw.randint(2, 25)))
+        return f"-----BEGIN {kind}PRIVATE KEY-----\n{lines}\n-----END {kind}PRIVATE KEY-----"
+
     def short_public() -> str:
         number = lambda n: chars(string.digits, n)
         return draw.choice([
             lambda: draw.choice(LONGER), lambda: draw.choice(LONGER).capitalize(), lambda: "".join(words(2, 2)).ljust(8, "s"),
             lambda: draw.choice("-_./").join([*words(2, 2), "main"]), lambda: f"20{number(2)}-{number(2)}-{number(2)}",
-            lambda: number(draw.randint(8, 12)), lambda: f"{number(1)}.{number(2)}.{number(1)}-beta{number(1)}",
+            lambda: draw.choice(SHORTER), lambda: draw.choice(SHORTER).capitalize(), lambda: draw.choice(WORDS).ljust(5, "s"), moment, moment,
+            lambda: number(draw.randint(5, 12)), lambda: f"{number(1)}.{number(2)}.{number(1)}-beta{number(1)}",
             lambda: draw.choice(WORDS) + "@example.com", lambda: "$" + "_".join(words(2, 2)).upper(), lambda: "*" * 8,
             lambda: "".join(draw.choice(part) for _ in range(4) for part in (ONSETS, NUCLEI, CODAS))[:15],
         ])()
@@ -113,5 +135,12 @@ def labelled_findings(count: int = 5000, seed: int = 3) -> list[tuple[str, int,
             value = value if real else draw.choice(["password", "pass", "pwd", "secret", "xxxx", "{password}", "$PASSWORD", "changeme"])
             before = " ".join(words(0, 6)) + f" {draw.choice(SCHEMES)}://{draw.choice([*WORDS, ''])}:"
             after = "@" + draw.choice(WORDS) + draw.choice(["/main", ":5432/app", ""])
+        if not real and short > 0.95:
+            value = draw.choice([*WORDS, *LONGER]) + chars(string.digits, draw.randint(0, 3))
+            before = " ".join(words(0, 6)) + f" {draw.choice(LIKE_SECRET_NAMES)}{draw.choice([': ', ' = ', '='])}"
+        if real and short > 0.95:  # these need no name beside them
+            key_id = "AKIA" + chars(draw.choice([string.ascii_uppercase, string.ascii_uppercase + "234567"]), 16)
+            value = draw.choice([private_key(), key_id, key_id, "ghp_" + chars(BASE62, 36)])
+            before, after = draw.choice([(before, after), (" ".join(words(0, 6)) + " ", " " + " ".join(words(0, 6))), ("", "")])
         findings.append((before + value + after, len(before), len(before) + len(value), real))
     return findings

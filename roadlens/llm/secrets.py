@@ -19,31 +19,55 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.licence_texts import all_templates
 from roadlens.llm.secret_examples import PUBLIC_NAMES, SECRET_NAMES, WORDS, labelled_findings
 from roadlens.llm.shipping import ship_library
 
 SCAN = "redacted string, secrets array<struct<start:int,end:int,score:double>>"
 REPLACEMENT = "<SECRET>"
 NAME = r"(?<![\w\-])%s[\w\-]++[\"'\]]*+\s*+(?:=>|[=:])\s*+[\"']?"
-VALUE = r"([\w+/=\-!@#$%^&*.]{7,}[\w+/=\-!@#$%^&*])"
+VALUE = r"([\w+/=\-!@#$%%^&*.]{%d,}[\w+/=\-!@#$%%^&*])"
 TELLING = r"token|secret|key|pass|pwd|cred|auth"
-#: What may be a credential, the surest first: a password in a connection address, a value after a
-#: telling name, a long run of token characters, and a value after any other name.
+#: What may be a credential, the surest first: a whole private key, a password in a connection address, a
+#: value after a telling name, a long run of token characters, and a value after any other name.
 PATTERNS = [
+    re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----)"),
     re.compile(r"""://[^\s/?#:@]*+:([^\s/?#"'<>]+)@"""),
-    re.compile(NAME % rf"(?=[\w\-]*?(?:{TELLING}))" + VALUE, re.I | re.A),
+    re.compile(NAME % rf"(?=[\w\-]*?(?:{TELLING}))" + VALUE % 4, re.I | re.A),
     re.compile(r"([A-Za-z0-9+/_\-]{16,}={0,2})"),
-    re.compile(NAME % "" + VALUE, re.A),
+    re.compile(NAME % "" + VALUE % 7, re.A),
 ]
 #: A telling name directly before a value.
 TOLD = re.compile(rf"(?:{TELLING})[\w\-]*[\"'\]]*\s?(?:=>|[=:])\s?[\"']?$", re.I | re.A)
 #: How keys of well-known services begin.
-KEY_START = re.compile(r"A[KS]IA[A-Z2-7]{16}$|gh[opsru]_|glpat-|sk-|xox[abprs]-|AIza")
+KEY_START = re.compile(r"-----BEGIN|A[KS]IA[A-Z2-7]{16}$|gh[opsru]_|glpat-|sk-|xox[abprs]-|AIza")
 NEARBY = 40
 NAME_PARTS = re.compile(r"[a-z0-9]+")
+LETTERS = re.compile(r"[a-z]{4,}")
+#: A date or a time of day, which may go on after the value.
+MOMENT = re.compile(r"(?:\d{4}-?\d\d-?\d\d|\d\d-\d\d-\d{4})(?:[T_ -]?\d\d(?:[:.-]?\d\d)*[\d.]*(?:Z|[+-]\d\d(?::?\d\d)?)?)?$")
 SECRET_WORDS = frozenset(w for name in SECRET_NAMES for w in NAME_PARTS.findall(name.lower().replace("_", " ")))
 PUBLIC_WORDS = frozenset(w for name in PUBLIC_NAMES for w in NAME_PARTS.findall(name.lower().replace("_", " ")))
-DICTIONARY = re.compile("|".join(sorted(WORDS, key=len, reverse=True)))
+LONGEST_WORD = 14
+
+
+@cache
+def dictionary() -> frozenset[str]:
+    """English words of 4 to ``LONGEST_WORD`` letters: those of the bundled licence texts, and of programs."""
+    texts = " ".join(wording for _, wording in all_templates()).lower()
+    return frozenset(w for w in [*re.findall(r"[a-z]+", texts), *WORDS] if 4 <= len(w) <= LONGEST_WORD)
+
+
+def letters_in_words(value: str) -> int:
+    """How many characters of a lower-case value dictionary words cover, taking the longest word at each place."""
+    words, covered = dictionary(), 0
+    for run in LETTERS.findall(value):
+        at = 0
+        while at <= len(run) - 4:
+            size = next((n for n in range(min(LONGEST_WORD, len(run) - at), 3, -1) if run[at : at + n] in words), 0)
+            covered += size
+            at += size or 1
+    return covered
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
@@ -102,7 +126,8 @@ def describe(text: str, start: int, end: int) -> list[float]:
         sum(a == b for a, b in zip(value, value[1:])) / size,
         float(-(shares * np.log2(shares)).sum()),
         *kinds,
-        sum(len(w) for w in DICTIONARY.findall(lower)) / size,
+        letters_in_words(lower) / size,
+        MOMENT.match(value) is not None,
         all(c in "0123456789abcdef-" for c in lower),
         KEY_START.match(value) is not None,
         in_address(text, start, end),
