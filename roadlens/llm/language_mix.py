@@ -26,7 +26,7 @@ from roadlens.llm.shipping import ship_library
 
 GRAM_BUCKETS = 1 << 16
 UNDETERMINED = "und"
-MIX = "lang_pred string, score double, languages array<string>, proportions array<double>"
+MIX = "lang_pred string, score double, languages array<string>, proportions array<double>, evidence double"
 
 
 @dataclass(frozen=True)
@@ -129,11 +129,20 @@ def language_mix(grams: np.ndarray, buckets: np.ndarray, penalty: float) -> list
     return [(int(chosen[i]), float(share[i])) for i in order]
 
 
+def evidence(grams: np.ndarray, buckets: np.ndarray, mix: list[tuple[int, float]]) -> float:
+    """By how much a mix explains a text's trigrams better than chance, as mean log-likelihood ratio.
+
+    Chance gives every trigram the same probability. Below 0 the text is in none of the languages.
+    """
+    languages, shares = zip(*mix)
+    return float(np.log(np.array(shares) @ grams[np.ix_(languages, buckets)] * GRAM_BUCKETS).mean())
+
+
 def languages_of(documents: DataFrame, text: Column, model: LanguageModel, penalty: float = 2.0) -> Column:
-    """A struct of ``MIX`` for each text: its main language, that one's share, and the whole mix.
+    """A struct of ``MIX`` for each text: its main language, that one's share, the whole mix and its ``evidence``.
 
     A NULL text, one without letters, and any text under a model without languages give ``und``
-    with score 0 and an empty mix.
+    with score 0, an empty mix and NULL evidence.
     """
     ship_library()
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -147,7 +156,8 @@ def languages_of(documents: DataFrame, text: Column, model: LanguageModel, penal
                 buckets = gram_buckets(text)
                 mix = language_mix(grams, buckets, penalty) if names and len(buckets) else []
                 main, score = (names[mix[0][0]], min(1.0, mix[0][1])) if mix else (UNDETERMINED, 0.0)
-                rows.append((main, score, [names[i] for i, _ in mix], [p for _, p in mix]))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score", "languages", "proportions"])
+                known = evidence(grams, buckets, mix) if mix else None
+                rows.append((main, score, [names[i] for i, _ in mix], [p for _, p in mix], known))
+            yield pd.DataFrame(rows, columns=["lang_pred", "score", "languages", "proportions", "evidence"])
 
     return identify(text)
