@@ -17,15 +17,16 @@ from roadlens.sources import read_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: those without any letter.
+    """Drop documents that are in no known language: those without letters, and strings of random ones.
 
-    The languages are learned from the documents' own labels. Without labels nothing can be told
-    apart, so every document stays.
+    The languages are learned from the documents' own labels. A document goes if the best mix of them
+    explains its letters no better than chance does. Without labels nothing can be told apart, so
+    every document stays.
     """
     model = language_mix.train_languages(docs)
     if not model.languages:
         return docs
-    return docs.where(language_mix.languages_of(docs, F.col("text"), model)["lang_pred"] != language_mix.UNDETERMINED)
+    return docs.where(language_mix.languages_of(docs, F.col("text"), model)["evidence"] > 0)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,17 +36,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     work = job_dir(spark, "drop_near_duplicates")
     # Written, so that each row has the same key whenever it is read.
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
+    keyed = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_key"))
+    keyed.write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
-    keyed = rows.select(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("key"), "text")
+    doc_id = F.col("document.doc_id")
+    keyed = rows.select(F.struct(doc_id.isNull(), doc_id, "row_key").alias("key"), "document.text")
     groups = simhash.near_duplicates(keyed, jobs.SIMHASH_WORDS, jobs.SIMHASH_BITS, id_col="key")
     copies = groups.where(F.col("key") != F.col("component_id")).select("key.row_key")
-    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
+    return rows.join(copies, "row_key", "left_anti").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; no document goes."""
     redacted = docs.withColumn("text", secrets.scan_secrets(docs, F.col("text"))["redacted"])
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
