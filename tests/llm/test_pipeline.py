@@ -43,6 +43,26 @@ def test_empty_and_unlabelled_documents(spark, scratch_dir):
     assert corpus_pipeline.STAGES[0][1](spark, unlabelled, scratch_dir).count() == 1
 
 
+def test_documents_in_no_language_go(spark):
+    # Made-up words, and made-up strings of random letters.
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeiou", k=1) + draw.choices("lmnrst", k=2) + ["a"]) for _ in range(60)]
+    rows = [(i, " ".join(draw.choices(words, k=400)), "en") for i in range(200)]
+    letters = [chr(c) for c in range(0x4E00, 0x9000)]
+    rows += [(1000 + i, "".join(draw.choices(letters, k=300)), None) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(200))
+
+
+def test_columns_of_other_names_stay(spark):
+    text = " ".join(str(i) for i in range(50))
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "b"), (3, "short", "c")], "doc_id long, text string, row_key string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.row_key for r in kept.collect()) == ["a", "c"]
+    assert corpus_pipeline.redact_secrets(spark, docs, "").columns == docs.columns
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     draw = random.Random(4)
     first, second, third, fourth = (" ".join(str(draw.random()) for _ in range(80)) for _ in range(4))
