@@ -157,6 +157,36 @@ def charges_per_person_by_age_band(spark: SparkSession, data_dir: str) -> DataFr
     return out.withColumn("charges_per_person", F.col("n_charges").cast("double") / F.col("n_persons"))
 
 
+BELTED = "SHOULDER & LAP BELT"
+
+
+def restraint_death_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of death by restraint used, relative to belted persons in the same crashes.
+
+    Comparing within crashes cancels out how violent they were; the Mantel-Haenszel ratio weighs each
+    crash by the persons it has on both sides. Persons are counted per crash and restraint first, so a
+    crash brings one row per restraint to the comparison.
+    """
+    persons = _persons(spark, data_dir).where(F.col("CRASH_ID").isNotNull()).distinct()
+    counts = persons.groupBy("CRASH_ID", "PRSN_REST_ID").agg(_n().alias("n1"), _killed_count().alias("x1"))
+    belted = F.col("PRSN_REST_ID").eqNullSafe(BELTED)
+    crash = Window.partitionBy("CRASH_ID")
+    compared = counts.select(
+        "*",
+        F.sum(F.when(belted, F.col("n1"))).over(crash).alias("n0"),
+        F.sum(F.when(belted, F.col("x1"))).over(crash).alias("x0"),
+    ).where(~belted & F.col("n0").isNotNull())
+    n0, n1, x0, x1 = (F.col(c) for c in ("n0", "n1", "x0", "x1"))
+    return compared.groupBy("PRSN_REST_ID").agg(
+        _n().alias("n_crashes"),
+        F.sum("n1").alias("n_persons"),
+        F.sum("x1").alias("n_killed"),
+        F.sum("n0").alias("n_belted"),
+        F.sum("x0").alias("n_belted_killed"),
+        F.try_divide(F.sum(x1 * n0 / (n0 + n1)), F.sum(x0 * n1 / (n0 + n1))).alias("risk_ratio"),
+    )
+
+
 # DuckDB SQL of the same results -----------------------------------------------------------------
 
 _AGE_SQL = """CASE WHEN regexp_matches(trim(PRSN_AGE, ' '), '^[0-9]{1,3}$')
@@ -235,3 +265,13 @@ SELECT CAST(10 * floor(age / 10) AS INTEGER) AS age_band, COUNT(*) AS n_persons,
 FROM people LEFT JOIN charged USING (CRASH_ID, UNIT_NBR, PRSN_NBR)
 GROUP BY 1
 """
+
+RESTRAINT_DEATH_RISK_SQL = f"""
+WITH c AS (SELECT CRASH_ID, PRSN_REST_ID, COUNT(*) AS n, COUNT(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS x
+           FROM (SELECT DISTINCT * FROM crash_persons WHERE CRASH_ID IS NOT NULL) GROUP BY 1, 2)
+SELECT o.PRSN_REST_ID, COUNT(*) AS n_crashes, CAST(SUM(o.n) AS BIGINT) AS n_persons, CAST(SUM(o.x) AS BIGINT) AS n_killed,
+       CAST(SUM(b.n) AS BIGINT) AS n_belted, CAST(SUM(b.x) AS BIGINT) AS n_belted_killed,
+       SUM(o.x * b.n / (b.n + o.n)) / nullif(SUM(b.x * o.n / (b.n + o.n)), 0) AS risk_ratio
+FROM c o JOIN c b ON o.CRASH_ID = b.CRASH_ID AND b.PRSN_REST_ID = '{BELTED}'
+WHERE o.PRSN_REST_ID IS DISTINCT FROM '{BELTED}' GROUP BY 1
+"""

@@ -90,6 +90,54 @@ def high_crash_road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def county_rain(rain: DataFrame) -> DataFrame:
+    """(CNTY_NAME, crash_month, rainy_share): share of rainy ones among a county's measured gauge days."""
+    inches = F.col("RAIN_IN")
+    measured = rain.distinct().where((inches >= 0) & (inches < float("inf")))
+    return measured.groupBy("CNTY_NAME", F.date_format("RAIN_DATE", "yyyy-MM").alias("crash_month")).agg(
+        F.avg((inches > 0).cast("int")).alias("rainy_share")
+    )
+
+
+def wet_crashes(crashes: DataFrame, roads: DataFrame, traffic: DataFrame, rain: DataFrame) -> DataFrame:
+    """Per road class and month, the share of crashes on wet roads beside that of rainy days at their places.
+
+    Crashes are counted per segment, county and month before they meet traffic and rain, so neither a
+    busy road nor a large county gathers its crashes in one task.
+    """
+    surface = F.col("SURF_COND_ID")
+    placed = roads.where(~surface.isin("NA", "UNKNOWN")).select("CRASH_ID", "ROAD_SEG_ID", "SURF_COND_ID").distinct()
+    day = utc_date("CRASH_DATE")
+    counts = (
+        current_crashes(crashes)
+        .join(placed, "CRASH_ID")
+        .groupBy("ROAD_SEG_ID", "CNTY_NAME", F.year(day).alias("TRAFFIC_YEAR"), F.date_format(day, "yyyy-MM").alias("crash_month"))
+        .agg(F.count("*").alias("n"), F.count(F.when(surface == "WET", 1)).alias("wet"))
+    )
+    classes = traffic.select("ROAD_SEG_ID", "TRAFFIC_YEAR", "ROAD_CLASS").distinct()
+    by_county = (
+        counts.join(classes, ["ROAD_SEG_ID", "TRAFFIC_YEAR"])
+        .groupBy("ROAD_CLASS", "crash_month", "CNTY_NAME")
+        .agg(F.sum("n").alias("n"), F.sum("wet").alias("wet"))
+    )
+    totals = by_county.join(county_rain(rain), ["CNTY_NAME", "crash_month"]).groupBy("ROAD_CLASS", "crash_month").agg(
+        F.sum("n").alias("n_crashes"), F.sum("wet").alias("n_wet"), F.sum(F.col("n") * F.col("rainy_share")).alias("rainy")
+    )
+    return totals.select(
+        "ROAD_CLASS",
+        "crash_month",
+        "n_crashes",
+        "n_wet",
+        (F.col("n_wet") / F.col("n_crashes")).alias("wet_crash_share"),
+        (F.col("rainy") / F.col("n_crashes")).alias("rainy_day_share"),
+    )
+
+
+def wet_road_crash_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether crashes happen on wet roads more often than it rains, by road class and month."""
+    return wet_crashes(*(read_table(spark, data_dir, t) for t in ("crashes", "crash_roads", "road_traffic", "daily_rain")))
+
+
 # DuckDB SQL of the same results -----------------------------------------------------------------
 
 _EXPOSED_SQL = """
@@ -119,3 +167,16 @@ SELECT ROAD_SEG_ID, ROAD_CLASS, n_crashes, n_wet, travel, n_crashes / travel AS
        r + 1.645 * sqrt(r / travel) + 1 / (2 * travel) AS critical_rate
 FROM s JOIN r USING (ROAD_CLASS) WHERE n_crashes / travel > r + 1.645 * sqrt(r / travel) + 1 / (2 * travel)
 """
+
+WET_ROAD_CRASH_SHARE_SQL = """
+WITH cur AS (SELECT CRASH_ID, arg_max(CRASH_DATE, RPT_RECEIVED_TS) AS d, arg_max(CNTY_NAME, RPT_RECEIVED_TS) AS county
+             FROM crashes GROUP BY 1),
+r AS (SELECT CNTY_NAME AS county, strftime(RAIN_DATE, '%Y-%m') AS m, AVG(CASE WHEN RAIN_IN > 0 THEN 1.0 ELSE 0.0 END) AS rainy
+      FROM (SELECT DISTINCT * FROM daily_rain) WHERE isfinite(RAIN_IN) AND RAIN_IN >= 0 GROUP BY 1, 2)
+SELECT ROAD_CLASS, m AS crash_month, COUNT(*) AS n_crashes, COUNT(*) FILTER (WHERE SURF_COND_ID = 'WET') AS n_wet,
+       COUNT(*) FILTER (WHERE SURF_COND_ID = 'WET') / COUNT(*) AS wet_crash_share, AVG(rainy) AS rainy_day_share
+FROM cur JOIN (SELECT DISTINCT * FROM crash_roads) s USING (CRASH_ID)
+JOIN (SELECT DISTINCT * FROM road_traffic) t ON s.ROAD_SEG_ID = t.ROAD_SEG_ID AND year(d) = TRAFFIC_YEAR
+JOIN r ON r.county = cur.county AND m = strftime(d, '%Y-%m')
+WHERE SURF_COND_ID NOT IN ('NA', 'UNKNOWN') GROUP BY 1, 2
+"""

@@ -15,7 +15,7 @@ from roadlens.schemas import ALL_TABLES
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*ALL_TABLES, "crash_roads", "road_traffic"):
+    for name in (*ALL_TABLES, "crash_roads", "road_traffic", "daily_rain"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if not os.path.exists(path):
             continue

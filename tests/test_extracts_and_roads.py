@@ -4,14 +4,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.plans import crash_feed, extracts, roads
-from roadlens.schemas import CRASHES
+from roadlens.plans import archive, crash_feed, extracts, persons, roads
+from roadlens.schemas import CRASHES, PERSONS
+from roadlens.sources import read_table
 from roadlens.streaming import history
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
     (roads.crash_rate_by_road_class, roads.CRASH_RATE_BY_ROAD_CLASS_SQL),
     (roads.high_crash_road_segments, roads.HIGH_CRASH_ROAD_SEGMENTS_SQL),
+    (roads.wet_road_crash_share, roads.WET_ROAD_CRASH_SHARE_SQL),
+    (persons.restraint_death_risk, persons.RESTRAINT_DEATH_RISK_SQL),
+    (archive.crash_archive_by_year, archive.CRASH_ARCHIVE_BY_YEAR_SQL),
     (extracts.clean_crash_extract, extracts.CLEAN_CRASH_EXTRACT_SQL),
     (extracts.public_person_extract, extracts.PUBLIC_PERSON_EXTRACT_SQL),
     (crash_feed.county_crash_alerts, crash_feed.COUNTY_CRASH_ALERTS_SQL),
@@ -26,6 +30,29 @@ def test_matches_sql(spark, job, sql, scale, sf001, odd_dir):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
+def test_archive_holds_every_row_and_is_replaced(spark, sf0001, odd_dir, scratch_dir):
+    for data_dir in (sf0001, odd_dir, odd_dir):  # the second archive takes the place of the first
+        tables = {name: read_table(spark, data_dir, name) for name in archive.ARCHIVED_TABLES}
+        archive.write_archive(tables, scratch_dir)
+    for name, table in tables.items():
+        stored = archive.read_archived(spark, scratch_dir, name)
+        assert stored.drop("crash_year").dtypes == table.dtypes
+        assert_same(stored.drop("crash_year"), odd_dir, f"SELECT * FROM {name}")
+    plan = stored.where("crash_year = 2020")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(crash_year" in plan
+
+
+def test_restraints_are_compared_within_crashes(spark, scratch_dir):
+    # Made-up persons: crash 1 is violent, crash 2 is not, crash 3 has nobody belted.
+    people = [(1, "NONE", True), (1, "NONE", True), (1, persons.BELTED, True), (1, persons.BELTED, False),
+              (2, "NONE", False), (2, persons.BELTED, False), (3, "NONE", True)]
+    rows = [{"CRASH_ID": c, "UNIT_NBR": 1, "PRSN_NBR": i, "PRSN_REST_ID": r, "PRSN_INJRY_SEV_ID": "KILLED" if k else "NA"}
+            for i, (c, r, k) in enumerate(people)]
+    spark.createDataFrame(rows, PERSONS).write.parquet(f"{scratch_dir}/crash_persons.parquet")
+    (found,) = persons.restraint_death_risk(spark, scratch_dir).collect()
+    assert tuple(found) == ("NONE", 2, 3, 2, 3, 1, 2.0)
+
+
 def test_history_of_late_and_repeated_deliveries(spark, scratch_dir):
     # Made-up deliveries of one crash; the third batch holds one received before the others.
     received = lambda day: datetime(2020, 1, day)
