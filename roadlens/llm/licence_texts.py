@@ -35,6 +35,9 @@ later version."""
 NOTICE_GNU = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published
 by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
 
+NOTICE_GPL_ONLY = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License version {} as published by the Free Software Foundation."""
+
 NOTICE_GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
 Documentation License, Version {} or any later version published by the Free Software Foundation"""
 
@@ -55,7 +58,15 @@ NOTICE_UNLICENSE = """This is free and unencumbered software released into the p
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
-CREATIVE_COMMONS = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+#: Creative Commons licences with their names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 
 GNU_LICENCES = [
     ("LGPL-2.0", "Library General Public License", 2),
@@ -70,9 +81,13 @@ TEMPLATES = [
     ("ISC", PERMISSION_ISC),
     ("BSD", CONDITIONS_BSD),
     ("Apache-2.0", NOTICE_APACHE),
+    ("GPL-1.0", NOTICE_GPL.format(1)),
     ("GPL-2.0", NOTICE_GPL.format(2)),
+    ("GPL-2.0", NOTICE_GPL_ONLY.format(2)),
+    ("GPL-3.0", NOTICE_GPL_ONLY.format(3)),
     ("GPL-3.0", NOTICE_GPL.format(3)),
     *((name, NOTICE_GNU.format(work, title, version)) for work in ("program", "library") for name, title, version in GNU_LICENCES),
+    ("GFDL-1.1", NOTICE_GFDL.format(1.1)),
     ("GFDL-1.2", NOTICE_GFDL.format(1.2)),
     ("GFDL-1.3", NOTICE_GFDL.format(1.3)),
     ("EPL-1.0", NOTICE_EPL_1),
@@ -86,11 +101,14 @@ TEMPLATES = [
     ("BSD", "Licensed under the BSD License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in CREATIVE_COMMONS),
+    *((f"CC-{kind}-4.0", f"Creative Commons {name} 4.0 International License") for kind, name in CREATIVE_COMMONS.items()),
     ("all-rights-reserved", "All rights reserved."),
 ]
 

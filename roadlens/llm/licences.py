@@ -4,12 +4,15 @@ Texts and templates are normalised to lower-case words. A passage matches a temp
 their common bigrams reach ``least`` times all their bigrams together. That bounds the sizes of
 texts that can match, so templates too long for a text are left out unread; in longer texts each
 template is compared with the passages of its own length.
+
+Notices of two versions of a licence differ in one word, so a passage matches a notice only if it names
+the notice's version. Full texts differ by themselves.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -22,12 +25,24 @@ from roadlens.llm.shipping import ship_library
 FOUND = "array<struct<licence:string,dice:double,first_word:int,words:int>>"
 #: Spellings that count as one word.
 SAME_WORDS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "c": "copyright"}
-WORD = re.compile(r"[^\W_]+")
+#: A version number is one word, and 2.0 the same as 2.
+WORD = re.compile(r"(?<![^\W_])v?(\d+(?:\.\d+)+)(?![^\W_])|([^\W_]+)")
+VERSION = re.compile(r"-(\d+(?:\.\d+)*)")
+#: Templates of fewer words are notices.
+NOTICE_WORDS = 200
 
 
 def normal_words(text: str | None) -> list[str]:
     same = SAME_WORDS.get
-    return [same(w, w) for w in WORD.findall((text or "").lower().replace("©", " copyright "))]
+    found = WORD.findall((text or "").lower().replace("©", " copyright "))
+    return [version.removesuffix(".0") if version else same(word, word) for version, word in found]
+
+
+def notice_version(name: str, words: list[str]) -> str | None:
+    """The version in a licence's identifier, if the template is a notice that names it."""
+    version = VERSION.search(name)
+    version = version and version[1].removesuffix(".0")
+    return version if len(words) < NOTICE_WORDS and version in words else None
 
 
 class LicenceScanner:
@@ -40,6 +55,7 @@ class LicenceScanner:
         words = [normal_words(text) for _, text in templates]
         self.bigrams = [Counter(zip(w, w[1:])) for w in words]
         self.sizes = [len(w) - 1 for w in words]
+        self.versions = [notice_version(name, w) for name, w in zip(self.names, words)]
         self.templates_of = defaultdict(list)
         for number, bigrams in enumerate(self.bigrams):
             for bigram in bigrams:
@@ -60,6 +76,10 @@ class LicenceScanner:
                 if number >= fitting:
                     break
                 shared[number].append(at)
+        named, known_versions = defaultdict(list), set(self.versions)
+        for at, word in enumerate(words):
+            if word in known_versions:
+                named[word].append(at)
         matches = []
         for number, places in shared.items():
             size = self.sizes[number]
@@ -80,7 +100,9 @@ class LicenceScanner:
                     window[bigram] -= 1
                     common -= window[bigram] < wanted[bigram]
                     left += 1
-                if common >= enough:
+                version = self.versions[number]
+                at = bisect_left(named[version], start) if version else 0
+                if common >= enough and (not version or named[version][at : at + 1] and named[version][at] <= start + span):
                     matches.append((-2 * common / (size + span), -size, number, start))
         found, taken = [], []
         for dice, size, number, start in sorted(matches):

@@ -9,13 +9,14 @@ from roadlens.llm.licence_texts import FULL_LICENCES, PERMISSION_MIT, TEMPLATES,
 from roadlens.llm.licences import LicenceScanner, licences, normal_words
 
 
-def best_dice(text, template):
-    """The best Dice coefficient of any passage of the template's length."""
+def best_dice(text, name, template):
+    """The best Dice coefficient of any passage that has the template's length and names its version."""
+    version = name.split("-")[-1].removesuffix(".0") if name[-1].isdigit() else None
     words, wanted = normal_words(text), normal_words(template)
     ours, theirs = list(zip(words, words[1:])), Counter(zip(wanted, wanted[1:]))
     span = min(len(ours), theirs.total())
     return max((2 * (Counter(ours[i : i + span]) & theirs).total() / (span + theirs.total())
-                for i in range(len(ours) - span + 1)), default=0)
+                for i in range(len(ours) - span + 1) if version is None or version in words[i : i + span + 1]), default=0)
 
 
 def test_matches_are_those_of_all_passages():
@@ -28,7 +29,7 @@ def test_matches_are_those_of_all_passages():
         for _ in range(draw.randint(0, max(1, len(words) // 6))):
             words[draw.randrange(len(words))] = draw.choice(["the", "software", "other", "of"])
         text = " ".join([*draw.choices(["of", "the", "rain", "license"], k=draw.randint(0, 20)), *words, "and so on"])
-        scores = [best_dice(text, t) for _, t in TEMPLATES]
+        scores = [best_dice(text, *template) for template in TEMPLATES]
         found = scanner.scan(text)
         assert bool(found) == (max(scores) >= 0.8)
         if found:
@@ -50,6 +51,21 @@ def test_columns_and_odd_texts(spark):
     assert docs.limit(0).select(licences(F.col("text"))).count() == 0
 
 
+def test_versions_are_told_apart():
+    scanner = LicenceScanner(all_templates(), 0.85)
+    statement = "This work is licensed under the GNU {}General Public License, version {}."
+    free = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+        Documentation License, Version {} or any later version published by the Free Software Foundation"""
+    for text, names in [
+        (statement.format("Lesser ", "2.1"), ["LGPL-2.1"]), (statement.format("", "1"), ["GPL-1.0"]),
+        (statement.format("", "2.0"), ["GPL-2.0"]), (statement.format("", "9"), []), (free.format("1.1"), ["GFDL-1.1"]),
+        (free.format("1.7"), []), ("This work is under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("""This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+            Public License version 2 as published by the Free Software Foundation.""", ["GPL-2.0"]),
+    ]:
+        assert [m[0] for m in scanner.scan("A tool. " + text + " Enjoy it.")] == names, text
+
+
 def test_gnu_notices_and_full_texts():
     scanner = LicenceScanner(all_templates(), 0.85)
     notice = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public
