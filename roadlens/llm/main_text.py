@@ -9,6 +9,7 @@ Viterbi decoding picks the best labelling of the whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from functools import cache
@@ -29,7 +30,7 @@ BLOCK_TAGS = frozenset(
     "section select summary table tbody td textarea tfoot th thead title tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = frozenset("title script style template noscript svg".split())
+HIDDEN_TAGS = frozenset("title script style template noscript svg select textarea button".split())
 #: Elements that say what part of a page they hold.
 SECTION_TAGS = frozenset("article aside body dialog footer form header main nav section head".split())
 TAG_START = re.compile(r"<[a-zA-Z/!?]")
@@ -59,6 +60,7 @@ class BlockReader(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
         self.hidden = 0
+        self.n_open: Counter[str] = Counter()
         self.anchors = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -82,12 +84,15 @@ class BlockReader(HTMLParser):
         if tag in SECTION_TAGS:
             self.open_sections.append(tag)
         self.open.append((tag, given))
+        self.n_open[tag] += 1
         self.hidden += tag in HIDDEN_TAGS
         self.anchors += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
+        if not self.n_open[tag]:  # a stray end tag
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.close(i)
@@ -95,6 +100,7 @@ class BlockReader(HTMLParser):
 
     def close(self, depth: int) -> None:
         for tag, given in self.open[depth:]:
+            self.n_open[tag] -= 1
             self.hidden -= tag in HIDDEN_TAGS
             self.anchors -= tag == "a"
             for f in given:

@@ -92,3 +92,11 @@ def test_deep_pages_of_many_names_take_time_in_proportion():
     started = time.process_time()
     assert len(read_blocks(page, chain.weights)) == 20_000
     assert time.process_time() - started < 15
+
+
+def test_form_fields_and_stray_end_tags():
+    fields = "<select><option>Red</select><textarea>Say it</textarea><button>Send</button>"
+    assert [b.text for b in read_blocks(f"<article><p>One.{fields}</p><p>Two.</p></article>")] == ["One.", "Two."]
+    started = time.process_time()
+    assert len(read_blocks("<b>" * 20_000 + "text" + "</i>" * 20_000)) == 1
+    assert time.process_time() - started < 5
