@@ -3,10 +3,13 @@
 Codes are cut into ``m`` segments and indexed by each. If two codes differ in at most
 ``m (r + 1) - 1`` bits, some segment differs in at most ``r``. So after looking up every value
 within ``r`` bits of a query's segments, all codes up to that distance have been seen and their
-true distances verified. The radius grows round by round, and a query leaves as soon as its k-th
-neighbour lies within the distance covered: the result equals a full comparison.
+true distances verified. The radius grows segment by segment, and a query leaves as soon as its
+k-th neighbour lies within the distance covered: the result equals a full comparison.
 
-Equal codes are indexed and searched once, whatever number of rows share them.
+The values to look up are many more than the queries, so they never become rows. The codes are cut
+into parts and the queries into blocks; a task indexes one part, answers one block from it and hands
+on the nearest codes alone. Equal codes are indexed and searched once, whatever number of rows share
+them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,13 @@ from roadlens.llm.shipping import ship_library
 from roadlens.session import job_dir
 
 BITS = 64
-#: Values per segment up to which a radius grows in all segments at once.
-STEP_VALUES = 200
+#: Most codes that a task indexes and most queries that it answers, on average.
+PART_CODES = 1 << 22
+BLOCK_QUERIES = 1 << 12
+#: Blocks that even a few queries are dealt to, so that several tasks share them.
+LEAST_BLOCKS = 8
+#: Values looked up, and codes compared, at a time.
+BATCH = 1 << 20
 
 
 def sign_code(vector: Column, seed: int = 5) -> Column:
@@ -59,36 +66,87 @@ def segment_edges(segments: int) -> list[tuple[int, int]]:
     return [(low, high - low) for low, high in itertools.pairwise(cuts)]
 
 
-def segment_value(code: Column, low: int, width: int) -> Column:
-    return F.shiftrightunsigned(code, low).bitwiseAND(F.lit((1 << width) - 1 if width < BITS else -1))
+def search_steps(edges: list[tuple[int, int]], codes: int) -> Iterator[tuple[tuple[int, int], int, int]]:
+    """The segments to look up in turn, each with its radius and the distance covered after it.
 
-
-def probes(queries: DataFrame, edges: list[tuple[int, int]], radii: dict[int, int]) -> DataFrame:
-    """(query, segment, value): all values exactly ``radii[segment]`` bits from a query's own."""
-    found = []
-    for segment, radius in radii.items():
-        low, width = edges[segment]
-        flips = ",".join(f"{sum(1 << b for b in bits)}L" for bits in itertools.combinations(range(width), radius))
-        own = queries.withColumn("flip", F.explode(F.expr(f"array({flips})")))
-        value = segment_value(F.col("query"), low, width).bitwiseXOR(F.col("flip"))
-        found.append(own.select("query", F.lit(segment).alias("segment"), value.alias("value")))
-    return reduce(DataFrame.union, found)
-
-
-def search_steps(edges: list[tuple[int, int]]) -> Iterator[tuple[dict[int, int], int]]:
-    """The order in which segment radii grow, each with the distance covered after it.
-
-    Small radii grow in all segments at once. Larger ones have so many values that they grow one
-    segment at a time, each step covering one more bit.
+    Where a segment has more values at a radius than there are codes, comparing every code is less
+    work. That is a last step on a segment without bits, whose only value all codes share.
     """
-    covered = -1
     for radius in range(min(width for _, width in edges) + 1):
-        grown = dict.fromkeys(range(len(edges)), radius)
-        cheap = math.comb(max(width for _, width in edges), radius) <= STEP_VALUES
-        for step in [grown] if cheap else [{segment: radius} for segment in grown]:
-            covered += len(step)
+        for segment, edge in enumerate(edges):
+            if math.comb(edge[1], radius) > codes:
+                yield (0, 0), 0, BITS
+                return
             # Once every value of a segment has been looked up, every code has been seen.
-            yield step, BITS if any(edges[s][1] == radius for s in step) else covered
+            yield edge, radius, BITS if edge[1] == radius else len(edges) * radius + segment
+
+
+def segment_index(codes: np.ndarray, low: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the codes by their value of a segment, and where each value starts among them."""
+    values = (codes >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << width))])
+    return np.argsort(values, kind="stable").astype(np.int32), starts.astype(np.int32)
+
+
+def candidates(
+    codes: np.ndarray, index: tuple[np.ndarray, np.ndarray], queries: np.ndarray, edge: tuple[int, int], radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(query, code, distance), by position, where a segment differs in exactly ``radius`` bits."""
+    (order, starts), (low, width) = index, edge
+    flips = np.array([sum(1 << b for b in bits) for bits in itertools.combinations(range(width), radius)], dtype=np.int64)
+    own = (queries >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64)
+    rows = max(1, BATCH // len(flips))
+    for first in range(0, len(queries), rows):
+        values = (own[first : first + rows, None] ^ flips).ravel()
+        sizes = starts[values + 1] - starts[values]
+        held = np.flatnonzero(sizes)
+        ends = np.cumsum(sizes[held], dtype=np.int64)
+        # Very many codes may share a value, so they too are compared a batch at a time.
+        for begin in range(0, int(ends[-1]) if len(ends) else 0, BATCH):
+            nth = np.arange(begin, min(begin + BATCH, int(ends[-1])))
+            at = np.searchsorted(ends, nth, side="right")
+            code = order[starts[values[held[at]] + 1] - (ends[at] - nth)].astype(np.int64)
+            query = first + held[at] // len(flips)
+            yield query, code, np.bitwise_count(codes[code] ^ queries[query]).astype(np.int64)
+
+
+def nearest_in_part(codes: np.ndarray, copies: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(query, code, distance), by position, of the ``k + 1`` codes nearest to each query.
+
+    Ties go to the earlier code. ``copies`` says how many rows share a code; codes beyond the first
+    ``k + 1`` rows may be missing.
+    """
+    # Segments of about log2(n) bits hold about one code per value.
+    edges = segment_edges(max(1, min(BITS // 2, round(BITS / max(1.0, math.log2(max(2, len(codes))))))))
+    indexes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    best = np.zeros(0, dtype=np.int64)  # query, distance and code in one number, in this order
+    farthest = np.full(len(queries), BITS)
+    pending = np.arange(len(queries))
+
+    def keep(best: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
+        best = np.unique(np.concatenate([best, *found]))
+        query = best >> 40
+        nth = np.arange(len(best)) - np.searchsorted(query, query)
+        farthest[query[nth == k]] = best[nth == k] >> 32 & 127
+        return best[nth <= k]
+
+    for edge, radius, covered in search_steps(edges, len(codes)):
+        if edge not in indexes:
+            indexes[edge] = segment_index(codes, *edge)
+        found: list[np.ndarray] = []
+        for row, code, distance in candidates(codes, indexes[edge], queries[pending], edge, radius):
+            query = pending[row]
+            near = distance <= farthest[query]
+            found.append(query[near] << 40 | distance[near] << 32 | code[near])
+            if sum(map(len, found)) > BATCH // 4:
+                best, found = keep(best, found), []
+        best = keep(best, found)
+        within = best[(best >> 32 & 127) <= covered]
+        rows = np.bincount(within >> 40, weights=copies[within & 0xFFFFFFFF], minlength=len(queries))
+        pending = pending[rows[pending] <= k]
+        if not len(pending) or covered >= BITS:
+            break
+    return best >> 40, best & 0xFFFFFFFF, best >> 32 & 127
 
 
 def nearest_codes(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -109,40 +167,37 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     first = items.select("id", "code").dropna().withColumn("nth", nth).where(F.col("nth") <= k + 1)
     codes = written(first.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "codes")
-    distinct = codes.count()
-    # Segments of about log2(n) bits hold about one code per value.
-    segments = max(1, min(BITS // 2, round(BITS / max(1.0, math.log2(max(2, distinct))))))
-    edges = segment_edges(segments)
-    entries = [
-        F.struct(F.lit(segment).alias("segment"), segment_value(F.col("code"), *edge).alias("value"))
-        for segment, edge in enumerate(edges)
-    ]
-    smallest, copies = F.col("ids")[0].alias("smallest"), F.size("ids").alias("copies")
-    rows = codes.select("code", smallest, copies, F.explode(F.array(*entries)).alias("e"))
-    index = written(rows.select("e.*", "code", "smallest", "copies"), "index")
-
     asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).dropna(subset=["query"])
-    # Few queries have very many values to look up, so they are spread over all tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pending = written(asked.select("query").distinct().repartition(tasks), "queries")
-    by_query = Window.partitionBy("query")
-    seen, finished = None, []
-    for number, (radii, covered) in enumerate(search_steps(edges)):
-        hits = probes(pending, edges, radii).join(index, ["segment", "value"])
-        hits = hits.select("query", "code", "smallest", "copies").distinct()
-        hits = hits.withColumn("distance", F.bit_count(F.col("code").bitwiseXOR(F.col("query"))))
-        if seen is not None:
-            hits = hits.union(seen.where("not done").select(hits.columns)).distinct()
-        nth = F.row_number().over(by_query.orderBy("distance", "smallest"))
-        best = hits.withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth")
-        within = F.sum(F.when(F.col("distance") <= covered, F.col("copies")).otherwise(0)).over(by_query)
-        seen = written(best.withColumn("done", (within > k) | F.lit(covered >= BITS)), f"seen-{number}")
-        finished.append(seen.where("done"))
-        left = pending.join(finished[-1].select("query").distinct(), "query", "left_anti")
-        pending = written(left.repartition(tasks), f"pending-{number}")
-        if pending.isEmpty():
-            break
-    found = reduce(DataFrame.union, finished)
+    sought = written(asked.select("query").distinct(), "queries")
+    parts = max(1, math.ceil(codes.count() / PART_CODES))
+    blocks = max(LEAST_BLOCKS, math.ceil(sought.count() / BLOCK_QUERIES))
+
+    def dealt(code: str, groups: int) -> Column:
+        return F.pmod(F.xxhash64(code), F.lit(groups)).cast("int")
+
+    def every(groups: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+
+    indexed = codes.select(
+        dealt("code", parts).alias("part"), every(blocks).alias("block"), "code",
+        F.col("ids")[0].alias("smallest"), F.size("ids").alias("copies"),
+    )
+    searched = sought.select(
+        every(parts).alias("part"), dealt("query", blocks).alias("block"), F.col("query").alias("code"),
+        F.lit(0).cast(items.schema["id"].dataType).alias("smallest"), F.lit(0).alias("copies"),
+    )
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        query = rows["code"][rows["copies"] == 0].to_numpy()
+        part = rows[rows["copies"] > 0].sort_values("smallest")
+        code = part["code"].to_numpy()
+        if not len(query) or not len(code):
+            return pd.DataFrame({"query": query[:0], "code": code[:0], "distance": code[:0]})
+        near = nearest_in_part(code.view(np.uint64), part["copies"].to_numpy(), query.view(np.uint64), k)
+        return pd.DataFrame({"query": query[near[0]], "code": code[near[1]], "distance": near[2]})
+
+    ship_library()
+    found = indexed.union(searched).groupBy("part", "block").applyInPandas(search, "query long, code long, distance int")
 
     # Per query code, the first k + 1 ids in order; every query with that code then leaves itself out.
     neighbours = found.join(codes, "code").select("query", "distance", F.explode("ids").alias("id"))

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.llm import hamming_search
 from roadlens.llm.hamming_search import nearest_codes, sign_code
 
 
@@ -44,3 +46,30 @@ def test_codes_of_odd_vectors(spark):
     codes = [r[0] for r in docs.orderBy("id").select(sign_code(F.col("v"))).collect()]
     assert codes[0] == codes[1] and codes[0] ^ codes[2] == -1
     assert codes[3:] == [None] * 4
+
+
+def test_distant_neighbours_take_few_jobs(spark):
+    # Random codes have distant neighbours, so each query looks up hundreds of values.
+    codes = spark.range(4000).select("id", F.xxhash64("id").alias("code"))
+    spark.sparkContext.setJobGroup("distant", "")
+    assert nearest_codes(codes, codes.where("id % 100 = 0"), 10).count() == 400
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("distant")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(jobs) < 25
+
+
+def test_search_in_parts_and_batches(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    codes = draw.integers(0, 2**63, 500, dtype=np.uint64)
+    codes[100:200] = codes[0] ^ (np.uint64(1) << draw.integers(0, 64, 100, dtype=np.uint64))  # a dense group
+    codes = np.unique(codes)
+    monkeypatch.setattr(hamming_search, "BATCH", 64)
+    query, code, distance = hamming_search.nearest_in_part(codes, np.ones(len(codes), int), codes[::9], 5)
+    every = np.bitwise_count(codes[::9, None] ^ codes).astype(int)
+    for q, row in enumerate(every):
+        best = np.lexsort([np.arange(len(codes)), row])[:6]
+        assert code[query == q].tolist() == best.tolist() and distance[query == q].tolist() == row[best].tolist()
+    monkeypatch.setattr(hamming_search, "PART_CODES", 100)
+    items = spark.createDataFrame(list(enumerate(codes.view(np.int64).tolist())), "id long, code long")
+    found = nearest_codes(items, items.where("id % 9 = 0"), 5).orderBy("query_id", "rank").collect()
+    assert [r.distance for r in found] == np.sort(every, axis=1)[:, 1:6].ravel().tolist()
