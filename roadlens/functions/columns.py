@@ -86,6 +86,20 @@ def valid_vin(col: str | Column = "VIN") -> Column:
     return F.coalesce(_col(col).rlike(r"^[0-9A-HJ-NPR-Z]{17}\z"), F.lit(False))
 
 
+ROW_HASHES = ("_row_hash_1", "_row_hash_2")
+
+
+def row_hashes(columns: Iterable[str]) -> dict[str, Column]:
+    """128 bits that stand for a row's values in ``columns``, as the two ``ROW_HASHES``.
+
+    Rows are equal (NULL equal to NULL, text exactly) when these are. They are far narrower than a
+    row of a crash table, so all rows that a task reads can be told apart in little memory.
+    """
+    # A hash skips NULLs, so each value goes with whether it is there.
+    cells = [c for name in columns for c in (F.col(name).isNull(), F.col(name))]
+    return dict(zip(ROW_HASHES, (F.xxhash64(*cells), F.xxhash64(F.lit(1), *cells))))
+
+
 def _micros(col: str | Column) -> Column:
     return F.unix_micros(_col(col))
 

@@ -9,6 +9,8 @@ from roadlens.session import job_dir
 
 # Largest proven row count of a side that may be broadcast.
 MAX_BROADCAST_ROWS = 100_000
+# Most rows of a counted table of a few numbers each that may be broadcast (some 100 MB).
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def proven_max_rows(df: DataFrame) -> int | None:
@@ -43,6 +45,14 @@ def keys_present_in_all(key: str, *sides: DataFrame) -> DataFrame:
     return out
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """A written table of keys for a join, sent to every task if it has at most ``max_rows``.
+
+    The other side of the join then stays where it is, which matters when its rows are wide.
+    """
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join raw ``rows`` to a table with one row per ``key``, however many rows share a key.
 

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import lenient_int
+from roadlens.functions.columns import ROW_HASHES, row_hashes
 from roadlens.operators import latest_versions
+from roadlens.operators.joins import broadcast_if_few
 from roadlens.schemas import CHILD_TABLES
 from roadlens.session import job_dir
 from roadlens.sources import read_table
@@ -29,28 +31,33 @@ UNIQUE_KEYS = ("crash_units", "crash_persons")
 
 
 def judged_rows(table: DataFrame, name: str, crashes: DataFrame, accepted_units: DataFrame | None) -> DataFrame:
-    """The distinct rows of a table with how often each occurs (``n_rows``) and its ``outcome``."""
-    rows = table.groupBy(*table.columns).agg(F.count("*").alias("n_rows"))
+    """The distinct rows of a table with how often each occurs (``n_rows``) and its ``outcome``.
+
+    Of each row there are its keys and the ``ROW_HASHES`` of all its values, which are all it takes.
+    """
+    rows = table.withColumns(row_hashes(table.columns))
+    rows = rows.groupBy(*ROW_KEYS[name], *ROW_HASHES).agg(F.count("*").alias("n_rows"))
     known = crashes.select("CRASH_ID").distinct().withColumn("_known", F.lit(True))
     rows = rows.join(known, "CRASH_ID", "left")
     outcome = F.when(F.col("CRASH_ID").isNull(), "no_crash_number").when(F.col("_known").isNull(), "unknown_crash")
     if name in UNIQUE_KEYS:
         # Rows without a crash number are told apart by their values, so they do not meet in one task.
-        apart = F.when(F.col("CRASH_ID").isNull(), F.xxhash64(*table.columns))
+        apart = F.when(F.col("CRASH_ID").isNull(), F.col(ROW_HASHES[0]))
         rows = rows.withColumn("_same_key", F.count("*").over(Window.partitionBy(*ROW_KEYS[name], apart)))
         outcome = outcome.when(F.col("_same_key") > 1, "conflicting")
     if accepted_units is not None:
         units = accepted_units.select("CRASH_ID", "UNIT_NBR").withColumn("_unit", F.lit(True))
         rows = rows.join(units, ["CRASH_ID", "UNIT_NBR"], "left")
         outcome = outcome.when(F.col("_unit").isNull(), "unknown_unit")
-    return rows.select(*table.columns, "n_rows", outcome.otherwise("accepted").alias("outcome"))
+    return rows.select(*ROW_KEYS[name], *ROW_HASHES, "n_rows", outcome.otherwise("accepted").alias("outcome"))
 
 
 def write_clean_extract(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean the four tables into ``out_dir`` and count the outcomes per row key.
 
     ``clean/<table>`` holds the distinct accepted rows, ``quarantine/<table>`` the distinct others
-    with their outcome. Values stay as they are.
+    with their outcome. Values stay as they are. Rows are judged by keys and hashes; accepted rows
+    that occur once, nearly all, then go from the input to the clean table without a shuffle.
     """
     crashes = read_table(spark, data_dir, "crashes")
     summaries, accepted_units = [], None
@@ -59,13 +66,17 @@ def write_clean_extract(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         judged = judged_rows(table, name, crashes, accepted_units if "UNIT_NBR" in ROW_KEYS[name] else None)
         judged.write.mode("overwrite").parquet(f"{out_dir}/judged/{name}")
         judged = spark.read.parquet(f"{out_dir}/judged/{name}")
-        accepted = judged.where(F.col("outcome") == "accepted").drop("outcome", "n_rows")
+        special = judged.where((F.col("outcome") != "accepted") | (F.col("n_rows") > 1))
+        special.select(*ROW_HASHES, "outcome").write.mode("overwrite").parquet(f"{out_dir}/special/{name}")
+        special = broadcast_if_few(spark.read.parquet(f"{out_dir}/special/{name}"))
+        rows = table.withColumns(row_hashes(table.columns))
+        others = rows.join(special, list(ROW_HASHES)).select(*table.columns, "outcome").distinct()
+        accepted = rows.join(special, list(ROW_HASHES), "left_anti").select(*table.columns)
+        accepted = accepted.union(others.where(F.col("outcome") == "accepted").drop("outcome"))
         accepted.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
-        judged.where(F.col("outcome") != "accepted").drop("n_rows").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/{name}"
-        )
+        others.where(F.col("outcome") != "accepted").write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
         if name == "crash_units":
-            accepted_units = spark.read.schema(table.schema).parquet(f"{out_dir}/clean/{name}")
+            accepted_units = judged.where(F.col("outcome") == "accepted")
         keys = [F.col(k) if k in ROW_KEYS[name] else F.lit(None).cast("int").alias(k) for k in ROW_KEYS["crash_persons"]]
         summaries.append(
             judged.select(F.lit(name).alias("table_name"), *keys, "outcome", "n_rows")
