@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
 
     A value or a label may be shared by very many nodes. Both sides of the joins that look one up
     are therefore read from written tables, which leaves adaptive execution free to split the
-    rows of such a key over several tasks.
+    rows of such a key over several tasks. No side is broadcast: the planner goes by the size of the
+    files, and their numbers take many times that in memory, again in every round.
     """
     spark = edges.sparkSession
     work = job_dir(spark, "components")
@@ -45,11 +46,11 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     labels = None
     for round_number in itertools.count():
         via_min = written(labelled.groupBy(via).agg(F.min("component").alias("_m")), f"values-{round_number}")
-        hop = edges.join(via_min, via).groupBy(node).agg(F.min("_m").alias("_m"))
+        hop = edges.join(via_min.hint("merge"), via).groupBy(node).agg(F.min("_m").alias("_m"))
         if labels is None:
             stepped = hop.select(node, F.col("_m").alias("_c1"), F.col(node).alias("_c0"))
         else:
-            stepped = labels.join(hop, node).select(
+            stepped = labels.join(hop.hint("merge"), node).select(
                 node, F.least("component", "_m").alias("_c1"), F.col("component").alias("_c0")
             )
         stepped = written(stepped, f"stepped-{round_number}")
@@ -57,7 +58,7 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
             return stepped.select(node, F.col("_c1").alias("component"))
         parent = stepped.select(F.col(node).alias("_p"), F.col("_c1").alias("_pc"))
         labels = written(
-            stepped.join(parent, F.col("_c1") == F.col("_p")).select(node, F.least("_c1", "_pc").alias("component")),
+            stepped.join(parent.hint("merge"), F.col("_c1") == F.col("_p")).select(node, F.least("_c1", "_pc").alias("component")),
             f"labels-{round_number}",
         )
-        labelled = edges.join(labels, node)
+        labelled = edges.join(labels.hint("merge"), node)

@@ -2,7 +2,9 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from roadlens.operators import connected_components
 from roadlens.plans import extracts
 from roadlens.sources import read_table
 from tests.compare import assert_same
@@ -29,3 +31,9 @@ def test_cleaned_rows_are_judged_by_keys(spark, odd_dir, scratch_dir, written_pl
         rejected = spark.read.parquet(f"{scratch_dir}/quarantine/{name}").drop("outcome")
         assert clean.columns == read_table(spark, odd_dir, name).columns
         assert_same(clean.union(rejected), odd_dir, f"SELECT DISTINCT * FROM {name}")
+
+
+def test_components_broadcast_no_labels(spark, written_plans):
+    edges = spark.range(50).select(F.col("id").alias("node"), (F.col("id") / 2).cast("int").alias("via"))
+    connected_components(edges, "node", "via")
+    assert len(written_plans) > 2 and not any("Broadcast" in plan for plan in written_plans.values())
