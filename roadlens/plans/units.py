@@ -19,9 +19,11 @@ from roadlens.functions import (
     damage_level,
     lenient_int,
 )
+from roadlens.functions.columns import ROW_HASHES, row_hashes
 from roadlens.operators import credited_sum, pair_counts, top_per_group
 from roadlens.operators.ranking import global_ranks
 from roadlens.plans.report import FACTOR_COLUMNS, ethnicity_pairs, make_casualties
+from roadlens.session import job_dir
 from roadlens.sources import read_table
 
 # Contributing-factor keywords counted by ``factor_keyword_unit_counts``.
@@ -234,15 +236,24 @@ def hit_and_run_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def helmet_use_motorcyclists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Helmet use of distinct person rows belonging to motorcycle units, with killed counts."""
+    """Helmet use of distinct person rows belonging to motorcycle units, with killed counts.
+
+    Riders are found first and hashes stand for whole rows, so few and narrow rows are made distinct.
+    """
     riders_units = (
         _units(spark, data_dir)
         .where(F.col("CRASH_ID").isNotNull() & F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE"))
         .select("CRASH_ID", "UNIT_NBR")
         .distinct()
     )
-    persons = _persons(spark, data_dir).distinct()
-    riders = persons.join(riders_units, ["CRASH_ID", "UNIT_NBR"], "left_semi")
+    # Read back as a plain table, it lets adaptive execution split a unit that holds very many persons.
+    path = f"{job_dir(spark, 'helmet_use')}/units"
+    riders_units.write.parquet(path)
+    persons = _persons(spark, data_dir)
+    narrow = persons.withColumns(row_hashes(persons.columns)).select(
+        "CRASH_ID", "UNIT_NBR", "PRSN_HELMET_ID", "PRSN_INJRY_SEV_ID", *ROW_HASHES
+    )
+    riders = narrow.join(spark.read.parquet(path), ["CRASH_ID", "UNIT_NBR"], "left_semi").distinct()
     return riders.groupBy("PRSN_HELMET_ID").agg(
         _n().alias("n_riders"),
         F.count(F.when(F.col("PRSN_INJRY_SEV_ID") == "KILLED", 1)).alias("n_killed"),

@@ -1,11 +1,13 @@
 """Whole rows of the crash tables are wide; jobs over all of them gather keys and hashes instead."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadlens.operators import connected_components
-from roadlens.plans import extracts
+from roadlens.plans import extracts, units
 from roadlens.sources import read_table
 from tests.compare import assert_same
 
@@ -23,6 +25,13 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.mark.parametrize("job", [units.helmet_use_motorcyclists])
+def test_rows_are_grouped_by_few_columns(spark, odd_dir, job):
+    plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    groups = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", plan)
+    assert groups and all(keys.count("#") <= 6 for keys in groups)
+
+
 def test_cleaned_rows_are_judged_by_keys(spark, odd_dir, scratch_dir, written_plans):
     extracts.write_clean_extract(spark, odd_dir, scratch_dir)
     for name in extracts.ROW_KEYS:
