@@ -1,8 +1,9 @@
 """Data-quality profiles of the five crash tables.
 
 Each profile aggregates every table in a single pass (one ``agg`` per table) and unions the
-per-table rows; exact repeats are found by grouping on all columns, which Spark combines inside
-each map task before the shuffle, so a row copied many times travels as one row per task.
+per-table rows; exact repeats are found by grouping equal rows, which Spark combines inside
+each map task before the shuffle, so a row copied many times travels as one row per task. Hashes
+stand for the rows there, which keeps the memory of a task small however wide a table is.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions import trimmed_upper
+from roadlens.functions.columns import ROW_HASHES, row_hashes
 from roadlens.schemas import ALL_TABLES, CHILD_TABLES, SCHEMAS
 from roadlens.sources import read_table
 
@@ -26,6 +28,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _hashes(df: DataFrame) -> list[F.Column]:
+    return [value.alias(name) for name, value in row_hashes(df.columns).items()]
+
+
 def _cells(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """One row per (column, value) cell: ``column_name`` and ``v``, the value as exact text.
 
@@ -164,7 +170,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_unit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit keys (crash, unit number) that carry at least two different rows."""
     units = read_table(spark, data_dir, "crash_units").where(F.col("CRASH_ID").isNotNull())
-    versions = units.groupBy(*units.columns).agg(_n().alias("_c"))
+    rows = units.select("CRASH_ID", "UNIT_NBR", *_hashes(units))
+    versions = rows.groupBy("CRASH_ID", "UNIT_NBR", *ROW_HASHES).agg(_n().alias("_c"))
     out = versions.groupBy("CRASH_ID", "UNIT_NBR").agg(
         F.sum("_c").cast("long").alias("n_rows"), _n().alias("n_versions")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadlens.operators import connected_components
-from roadlens.plans import extracts, units
+from roadlens.plans import extracts, quality, units
 from roadlens.sources import read_table
 from tests.compare import assert_same
 
@@ -25,7 +25,7 @@ def written_plans(monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("job", [units.helmet_use_motorcyclists])
+@pytest.mark.parametrize("job", [quality.conflicting_unit_keys, units.helmet_use_motorcyclists])
 def test_rows_are_grouped_by_few_columns(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     groups = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", plan)
