@@ -95,7 +95,7 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for name in ALL_TABLES:
         df = read_table(spark, data_dir, name)
-        copies = df.groupBy(*df.columns).agg(_n().alias("_c"))
+        copies = df.select(*_hashes(df)).groupBy(*ROW_HASHES).agg(_n().alias("_c"))
         frames.append(
             copies.agg(
                 F.sum("_c").cast("long").alias("n_rows"),

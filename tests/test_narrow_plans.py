@@ -25,7 +25,9 @@ def written_plans(monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("job", [quality.conflicting_unit_keys, units.helmet_use_motorcyclists])
+@pytest.mark.parametrize(
+    "job", [quality.duplicate_row_report, quality.conflicting_unit_keys, units.helmet_use_motorcyclists]
+)
 def test_rows_are_grouped_by_few_columns(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     groups = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", plan)
