@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions import utc_date
+from roadlens.functions.columns import row_hashes
+from roadlens.operators.joins import broadcast_if_few
 from roadlens.plans import batch_report
 from roadlens.schemas import CHILD_TABLES, SCHEMAS
 from roadlens.session import job_dir
@@ -86,19 +88,24 @@ def run_unit_dedup(
 ) -> StreamingQuery:
     """Pass unit rows on to ``out_dir``, leaving out rows equal in all columns to an earlier one.
 
-    A batch is first reduced to its distinct rows, so a row repeated very often reaches the
-    shuffle once per task. Earlier rows are recognised by 128 bits of hashes over all columns
-    (NULL equal to NULL), the only columns of the output that a batch reads back.
+    Rows are recognised by 128 bits of hashes over all columns (NULL equal to NULL), the only columns
+    of the output that a batch reads back. By these a batch first finds which rows occur in it more
+    than once or came before. All others pass straight on, so only repeated rows are gathered whole.
     """
     columns = SCHEMAS["crash_units"].fieldNames()
     table = BatchTable(spark, out_dir, f"{UNIT_SCHEMA}, {_ROW_KEY[0]} long, {_ROW_KEY[1]} long", checkpoint)
-    # A hash skips NULLs, so each value goes with whether it is there.
-    cells = [c for name in columns for c in (F.col(name).isNull(), F.col(name))]
-    keys = dict(zip(_ROW_KEY, (F.xxhash64(*cells), F.xxhash64(F.lit(1), *cells))))
+    keys = dict(zip(_ROW_KEY, row_hashes(columns).values()))
 
     def apply(batch: DataFrame, number: int) -> None:
-        new = batch.dropDuplicates().withColumns(keys)
-        table.write(new.join(table.read_before(number).select(*_ROW_KEY), list(_ROW_KEY), "left_anti"), number)
+        rows = batch.withColumns(keys)
+        known = table.read_before(number).select(*_ROW_KEY, F.lit(True).alias("known"))
+        counts = rows.groupBy(*_ROW_KEY).agg(F.count("*").alias("n")).join(known, list(_ROW_KEY), "left")
+        path = f"{job_dir(spark, 'unit_dedup')}/repeated"
+        counts.where((F.col("n") > 1) | F.col("known")).drop("n").write.parquet(path)
+        repeated = spark.read.parquet(path)
+        single = rows.join(broadcast_if_few(repeated), list(_ROW_KEY), "left_anti")
+        first = rows.join(broadcast_if_few(repeated.where("known IS NULL")), list(_ROW_KEY), "left_semi").dropDuplicates()
+        table.write(single.select(*columns, *_ROW_KEY).union(first.select(*columns, *_ROW_KEY)), number)
 
     stream = read_table_stream(spark, source, "crash_units", max_files_per_trigger)
     return _start_batches(stream, apply, checkpoint, available_now)

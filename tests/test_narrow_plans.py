@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from roadlens.operators import connected_components
 from roadlens.plans import extracts, quality, units
 from roadlens.sources import read_table
+from roadlens.sources.tables import table_path
+from roadlens.streaming import jobs
 from tests.compare import assert_same
 
 
@@ -34,6 +36,13 @@ def test_rows_are_grouped_by_few_columns(spark, odd_dir, job):
     assert groups and all(keys.count("#") <= 6 for keys in groups)
 
 
+def test_only_repeated_units_are_gathered_whole(spark, odd_dir, scratch_dir, written_plans):
+    source = table_path(odd_dir, "crash_units").replace("crash_units.parquet", "{crash_units.parquet}")
+    jobs.run_unit_dedup(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    (plan,) = [plan for path, plan in written_plans.items() if path.startswith(f"{scratch_dir}/out")]
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan
+
+
 def test_cleaned_rows_are_judged_by_keys(spark, odd_dir, scratch_dir, written_plans):
     extracts.write_clean_extract(spark, odd_dir, scratch_dir)
     for name in extracts.ROW_KEYS:
