@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roadlens.functions import utc_date
 from roadlens.operators import latest_versions
@@ -20,12 +21,36 @@ from roadlens.sources.tables import table_path
 
 ARCHIVED_TABLES = (*ALL_TABLES, "crash_roads")
 
+# Between the texts of a packed row, and in place of a NULL. Rows that hold these characters are not packed.
+_NEXT, _NULL = "\x01", "\x02"
+
 
 def crash_years(crashes: DataFrame) -> DataFrame:
     """(CRASH_ID, crash_year) per crash: the UTC year of its latest report's crash time."""
-    dated = crashes.select("CRASH_ID", "CRASH_DATE", "RPT_RECEIVED_TS")
-    current = latest_versions(dated, "CRASH_ID", "RPT_RECEIVED_TS")
-    return current.select("CRASH_ID", F.year(utc_date("CRASH_DATE")).alias("crash_year"))
+    dated = crashes.select("CRASH_ID", F.year(utc_date("CRASH_DATE")).alias("crash_year"), "RPT_RECEIVED_TS")
+    return latest_versions(dated, "CRASH_ID", "RPT_RECEIVED_TS").select("CRASH_ID", "crash_year")
+
+
+def with_crash_year(table: DataFrame, years: DataFrame) -> DataFrame:
+    """All rows of ``table`` with the ``crash_year`` that ``years`` gives for their crash, or NULL.
+
+    Each row travels to its crash's year with its texts joined into one. The crash tables consist mostly of
+    short labels, and as columns of their own these take more than twice the room in a shuffle.
+    """
+    texts = [f.name for f in table.schema if f.dataType == StringType() and f.name != "CRASH_ID"]
+    others = [c for c in table.columns if c not in texts]
+    packed = F.concat_ws(_NEXT, *[F.coalesce(c, F.lit(_NULL)) for c in texts])
+    values = F.concat_ws("", *texts)
+    packable = F.is_valid_utf8(packed) & ~values.contains(_NEXT) & ~values.contains(_NULL)
+    rows = table.select(
+        *others, F.when(packable, packed).alias("_packed"), F.when(~packable, F.array(*texts)).alias("_texts")
+    )
+    dated = rows.join(years, "CRASH_ID", "left").withColumn("_parts", F.split("_packed", _NEXT))
+    restored = {
+        name: F.when(F.col("_packed").isNull(), F.col("_texts")[i]).otherwise(F.nullif(F.col("_parts")[i], F.lit(_NULL)))
+        for i, name in enumerate(texts)
+    }
+    return dated.select(*[restored[c].alias(c) if c in restored else c for c in table.columns], "crash_year")
 
 
 def write_archive(tables: dict[str, DataFrame], archive: str) -> DataFrame:
@@ -41,7 +66,7 @@ def write_archive(tables: dict[str, DataFrame], archive: str) -> DataFrame:
     crash_years(tables["crashes"]).write.parquet(years)
     summaries = []
     for name, table in tables.items():
-        dated = table.join(spark.read.parquet(years), "CRASH_ID", "left").select(*table.columns, "crash_year")
+        dated = with_crash_year(table, spark.read.parquet(years))
         dated.write.mode("overwrite").partitionBy("crash_year").parquet(table_path(archive, name))
         stored = spark.read.schema(dated.schema).parquet(table_path(archive, name))
         n_input, n_stored = table.count(), stored.count()

@@ -42,6 +42,26 @@ def test_archive_holds_every_row_and_is_replaced(spark, sf0001, odd_dir, scratch
     assert "PartitionFilters: [isnotnull(crash_year" in plan
 
 
+def test_rows_meet_their_year_packed_and_stay_as_they_are(spark, sf0001):
+    # Made-up texts: separators, NULLs, empty texts and bytes that are no UTF-8.
+    texts = ["'a'", "''", "NULL", "'\x01'", "'\x02'", "'\x02\x01'", "'é\n,\"'", "CAST(X'FF41' AS STRING)"]
+    rows = [f"({i % 3}, {a}, {i}, {b})" for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    table = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(CRASH_ID, a, n, b)")
+    years = spark.createDataFrame([(0, 2019), (1, 2020)], "CRASH_ID int, crash_year int")
+    as_bytes = lambda df: df.select("CRASH_ID", F.col("a").cast("binary"), "n", F.col("b").cast("binary")).orderBy("n").collect()
+    dated = archive.with_crash_year(table, years)
+    assert dated.columns == [*table.columns, "crash_year"]
+    assert as_bytes(dated) == as_bytes(table)
+    assert {(r[0], r[1]) for r in dated.select("CRASH_ID", "crash_year").collect()} == {(0, 2019), (1, 2020), (2, None)}
+
+    units = read_table(spark, sf0001, "crash_units")
+    plan = archive.with_crash_year(units, years)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    n_texts = sum(kind == "string" for _, kind in units.dtypes)
+    assert plan.children().head().output().size() <= len(units.columns) - n_texts + 2
+
+
 def test_restraints_are_compared_within_crashes(spark, scratch_dir):
     # Made-up persons: crash 1 is violent, crash 2 is not, crash 3 has nobody belted.
     people = [(1, "NONE", True), (1, "NONE", True), (1, persons.BELTED, True), (1, persons.BELTED, False),
