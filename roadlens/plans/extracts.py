@@ -31,58 +31,58 @@ UNIQUE_KEYS = ("crash_units", "crash_persons")
 
 
 def judged_rows(table: DataFrame, name: str, crashes: DataFrame, accepted_units: DataFrame | None) -> DataFrame:
-    """The distinct rows of a table with how often each occurs (``n_rows``) and its ``outcome``.
+    """The ``outcome`` for the rows of each key of a table, with their number (``n_rows``) and how many differ.
 
-    Of each row there are its keys and the ``ROW_HASHES`` of all its values, which are all it takes.
+    All rows of a key share their outcome. They are told apart by the ``ROW_HASHES`` of their values and counted
+    per key before anything is looked up, so the joins move one short row per key.
     """
     rows = table.withColumns(row_hashes(table.columns))
     rows = rows.groupBy(*ROW_KEYS[name], *ROW_HASHES).agg(F.count("*").alias("n_rows"))
+    rows = rows.groupBy(*ROW_KEYS[name]).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_distinct"))
     known = crashes.select("CRASH_ID").distinct().withColumn("_known", F.lit(True))
     rows = rows.join(known, "CRASH_ID", "left")
     outcome = F.when(F.col("CRASH_ID").isNull(), "no_crash_number").when(F.col("_known").isNull(), "unknown_crash")
     if name in UNIQUE_KEYS:
-        # Rows without a crash number are told apart by their values, so they do not meet in one task.
-        apart = F.when(F.col("CRASH_ID").isNull(), F.col(ROW_HASHES[0]))
-        rows = rows.withColumn("_same_key", F.count("*").over(Window.partitionBy(*ROW_KEYS[name], apart)))
-        outcome = outcome.when(F.col("_same_key") > 1, "conflicting")
+        outcome = outcome.when(F.col("n_distinct") > 1, "conflicting")
     if accepted_units is not None:
         units = accepted_units.select("CRASH_ID", "UNIT_NBR").withColumn("_unit", F.lit(True))
         rows = rows.join(units, ["CRASH_ID", "UNIT_NBR"], "left")
         outcome = outcome.when(F.col("_unit").isNull(), "unknown_unit")
-    return rows.select(*ROW_KEYS[name], *ROW_HASHES, "n_rows", outcome.otherwise("accepted").alias("outcome"))
+    return rows.select(*ROW_KEYS[name], outcome.otherwise("accepted").alias("outcome"), "n_rows", "n_distinct")
 
 
 def write_clean_extract(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean the four tables into ``out_dir`` and count the outcomes per row key.
 
     ``clean/<table>`` holds the distinct accepted rows, ``quarantine/<table>`` the distinct others
-    with their outcome. Values stay as they are. Rows are judged by keys and hashes; accepted rows
-    that occur once, nearly all, then go from the input to the clean table without a shuffle.
+    with their outcome. Values stay as they are. Keys with rejected or repeated rows are few; only
+    their rows are set aside and compared whole. All others go from the input to the clean table
+    without a shuffle.
     """
     crashes = read_table(spark, data_dir, "crashes")
     summaries, accepted_units = [], None
+
+    def written(rows: DataFrame, path: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{path}")
+        return spark.read.parquet(f"{out_dir}/{path}")
+
     for name in CHILD_TABLES:  # units come first, as persons and charges refer to them
         table = read_table(spark, data_dir, name)
         judged = judged_rows(table, name, crashes, accepted_units if "UNIT_NBR" in ROW_KEYS[name] else None)
-        judged.write.mode("overwrite").parquet(f"{out_dir}/judged/{name}")
-        judged = spark.read.parquet(f"{out_dir}/judged/{name}")
-        special = judged.where((F.col("outcome") != "accepted") | (F.col("n_rows") > 1))
-        special.select(*ROW_HASHES, "outcome").write.mode("overwrite").parquet(f"{out_dir}/special/{name}")
-        special = broadcast_if_few(spark.read.parquet(f"{out_dir}/special/{name}"))
-        rows = table.withColumns(row_hashes(table.columns))
-        others = rows.join(special, list(ROW_HASHES)).select(*table.columns, "outcome").distinct()
-        accepted = rows.join(special, list(ROW_HASHES), "left_anti").select(*table.columns)
-        accepted = accepted.union(others.where(F.col("outcome") == "accepted").drop("outcome"))
+        judged = written(judged, f"judged/{name}")
+        special = judged.where((F.col("outcome") != "accepted") | (F.col("n_rows") > F.col("n_distinct")))
+        special = special.select(*(F.col(k).alias(f"_{k}") for k in ROW_KEYS[name]), "outcome")
+        special = broadcast_if_few(written(special, f"special/{name}"))
+        same_key = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ROW_KEYS[name]))
+        aside = written(table.join(special, same_key).select(*table.columns, "outcome").distinct(), f"aside/{name}")
+        accepted = table.join(special, same_key, "left_anti")
+        accepted = accepted.union(aside.where(F.col("outcome") == "accepted").drop("outcome"))
         accepted.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
-        others.where(F.col("outcome") != "accepted").write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+        aside.where(F.col("outcome") != "accepted").write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
         if name == "crash_units":
             accepted_units = judged.where(F.col("outcome") == "accepted")
         keys = [F.col(k) if k in ROW_KEYS[name] else F.lit(None).cast("int").alias(k) for k in ROW_KEYS["crash_persons"]]
-        summaries.append(
-            judged.select(F.lit(name).alias("table_name"), *keys, "outcome", "n_rows")
-            .groupBy("table_name", *ROW_KEYS["crash_persons"], "outcome")
-            .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_distinct"))
-        )
+        summaries.append(judged.select(F.lit(name).alias("table_name"), *keys, "outcome", "n_rows", "n_distinct"))
     return reduce(DataFrame.unionByName, summaries)
 
 

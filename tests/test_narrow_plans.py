@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import connected_components
 from roadlens.plans import extracts, quality, units
+from roadlens.schemas import SCHEMAS
 from roadlens.sources import read_table
 from roadlens.sources.tables import table_path
 from roadlens.streaming import jobs
@@ -53,6 +54,50 @@ def test_cleaned_rows_are_judged_by_keys(spark, odd_dir, scratch_dir, written_pl
         assert_same(clean.union(rejected), odd_dir, f"SELECT DISTINCT * FROM {name}")
 
 
+def test_cleaning_keeps_odd_rows_and_reads_each_table_three_times(spark, scratch_dir, written_plans):
+    # Made-up rows: repeats, conflicts, unknown crashes and units, and missing numbers.
+    rows = {
+        "crashes": [(1, None), (2, None), (2, None)],
+        "crash_units": [(1, 1, "A"), (1, 1, "A"), (1, 2, "A"), (1, 2, None), (2, None, "A"), (2, None, "A"), (3, 1, "A"),
+                        (None, 1, "A"), (None, 1, "A"), (None, 1, "B")],
+        "crash_persons": [(1, 1, 1), (1, 2, 1), (2, None, 1), (None, 1, 1)],
+        "crash_charges": [(1, 1, 1, "SPEEDING"), (1, 1, 1, "SPEEDING"), (1, 1, 1, None), (2, 1, 1, "SPEEDING")],
+        "crash_damages": [(1, "FENCE"), (1, "FENCE"), (1, None), (3, "FENCE")],
+    }
+    columns = {
+        "crashes": ("CRASH_ID", "CNTY_NAME"),
+        "crash_units": ("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID"),
+        "crash_persons": ("CRASH_ID", "UNIT_NBR", "PRSN_NBR"),
+        "crash_charges": ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE"),
+        "crash_damages": ("CRASH_ID", "DAMAGED_PROPERTY"),
+    }
+    for name, found in rows.items():
+        table = spark.createDataFrame([dict(zip(columns[name], row)) for row in found], SCHEMAS[name])
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    written_plans.clear()
+    extracts.write_clean_extract(spark, scratch_dir, f"{scratch_dir}/out")
+
+    def stored(kind, name, *more):
+        table = spark.read.parquet(f"{scratch_dir}/out/{kind}/{name}").select(*columns[name], *more)
+        return sorted((tuple(row) for row in table.collect()), key=repr)
+
+    assert {name: stored("clean", name) for name in extracts.ROW_KEYS} == {
+        "crash_units": [(1, 1, "A"), (2, None, "A")],
+        "crash_persons": [(1, 1, 1)],
+        "crash_charges": [(1, 1, 1, "SPEEDING"), (1, 1, 1, None)],
+        "crash_damages": [(1, "FENCE"), (1, None)],
+    }
+    assert {name: stored("quarantine", name, "outcome") for name in extracts.ROW_KEYS} == {
+        "crash_units": [(1, 2, "A", "conflicting"), (1, 2, None, "conflicting"), (3, 1, "A", "unknown_crash"),
+                        (None, 1, "A", "no_crash_number"), (None, 1, "B", "no_crash_number")],
+        "crash_persons": [(1, 2, 1, "unknown_unit"), (2, None, 1, "unknown_unit"), (None, 1, 1, "no_crash_number")],
+        "crash_charges": [(2, 1, 1, "SPEEDING", "unknown_unit")],
+        "crash_damages": [(3, "FENCE", "unknown_crash")],
+    }
+    for name in extracts.ROW_KEYS:
+        assert sum(plan.count(f"{scratch_dir}/{name}.parquet") for plan in written_plans.values()) == 3
+
+
 def test_components_broadcast_no_labels(spark, written_plans):
     edges = spark.range(50).select(F.col("id").alias("node"), (F.col("id") / 2).cast("int").alias("via"))
     connected_components(edges, "node", "via")
