Crash clusters: find current positions once and compare them in wide cells

Symptom: crash_clusters worked out the current reports twice, whole, first to count them and then to cluster them, and sent each position to about 15 cells, twice, to meet its neighbours.
Evidence: On ten times the sf0.1 tables it read 14.5 million rows, shuffled 630 MB and took 1885 CPU seconds per GB; sending positions to cells made 18.4 million rows.
Fix: Positions come from the four columns they need and are stored once, dense positions are stored apart for the steps that need only those, and positions in emptier cells meet others in cells of twice the reach, about 4 instead of 15; positions with nobody near are not looked at again.
Effect: at 1 GB of input CPU 1050 -> 783 s, shuffle 8.14 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.15 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 361 -> 319 MB; at 6 GB of input CPU 4325 -> 2746 s, shuffle 50.60 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 18.73 -> 13.36 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1181 -> 823 s, shuffle 8.13 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.15 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 361 -> 319 MB.

@@ -162,32 +162,38 @@ def position_clusters(positions: DataFrame, near_km: float, least_near: int = LE
     Density-based clustering over grid cells so small that all positions in one are near each other. A cell of
     ``least_near`` positions therefore needs no comparison to be dense, however many it holds, and only positions
     in emptier cells are compared with those around them. Cells are then linked where they hold cores near each
-    other, and chains of links are followed.
+    other, and chains of links are followed. ``positions`` are read twice, so they should come from a stored table.
     """
     spark = positions.sparkSession
     work = job_dir(spark, "position_clusters")
     grid = SphereGrid(0.99 * near_km / math.sqrt(2))
+    # Positions in emptier cells meet the others in wide cells, as each then goes to about 4 cells instead of 15.
+    wide = SphereGrid(2 * near_km)
     lat, lon = F.col("LATITUDE"), F.col("LONGITUDE")
 
     def written(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    def near(rows: DataFrame, others: DataFrame, other_cells: Column = F.lit(True)) -> DataFrame:
-        """Pairs of ``rows`` and ``others`` near each other, with their distance."""
-        others = others.select(*(F.col(c).alias(f"other_{c}") for c in ("cell", "CRASH_ID", "LATITUDE", "LONGITUDE")))
-        reached = rows.withColumn("other_cell", F.explode(grid.cells_within(lat, lon, near_km))).where(other_cells)
+    def near(rows: DataFrame, others: DataFrame, meeting: SphereGrid, met: Column = F.lit(True)) -> DataFrame:
+        """Pairs of ``rows`` and ``others`` near each other, with their distance; they meet in cells of ``meeting``."""
+        others = others.select(
+            meeting.cell(lat, lon).alias("met"),
+            *(F.col(c).alias(f"other_{c}") for c in ("cell", "CRASH_ID", "LATITUDE", "LONGITUDE")),
+        )
+        reached = rows.withColumn("met", F.explode(meeting.cells_within(lat, lon, near_km))).where(met)
         away = distance_km(lat, lon, F.col("other_LATITUDE"), F.col("other_LONGITUDE"))
-        return reached.join(others, "other_cell").withColumn("km", away).where(F.col("km") <= near_km)
+        return reached.join(others, "met").withColumn("km", away).where(F.col("km") <= near_km)
 
-    placed = written(positions.withColumn("cell", grid.cell(lat, lon)), "positions")
+    placed = positions.withColumn("cell", grid.cell(lat, lon))
     sizes = placed.groupBy("cell").agg((F.count("*") >= least_near).alias("is_full"))
     placed = written(join_per_key(placed, sizes, "cell"), "sized")
-    counts = near(placed.where("NOT is_full"), placed).groupBy("CRASH_ID").agg((F.count("*") >= least_near).alias("is_core"))
-    judged = written(placed.join(counts, "CRASH_ID", "left").withColumn("is_core", F.coalesce("is_core", "is_full")), "judged")
-    cores = judged.where("is_core")
+    counts = near(placed.where("NOT is_full"), placed, wide).groupBy("CRASH_ID").agg(F.count("*").alias("n_near"))
+    is_core = F.coalesce(F.col("n_near") >= least_near, "is_full")
+    judged = written(placed.join(counts, "CRASH_ID", "left").withColumn("is_core", is_core), "judged")
+    cores = written(judged.where("is_core"), "cores")
 
-    links = near(cores, cores, F.col("other_cell") > F.col("cell")).select("cell", F.col("other_cell").alias("via"))
+    links = near(cores, cores, grid, F.col("met") > F.col("cell")).select("cell", F.col("other_cell").alias("via"))
     every = cores.select("cell", F.col("cell").alias("via"))
     # A link is known by its greater cell, which also links to itself.
     groups = connected_components(links.unionByName(every).distinct(), "cell", "via")
@@ -196,7 +202,8 @@ def position_clusters(positions: DataFrame, near_km: float, least_near: int = LE
     cell_clusters = written(least.select("cell", "component").join(clusters, "component").select("cell", "cluster_id"), "cells")
 
     nearest = F.min(F.struct("km", "other_CRASH_ID", "other_cell")).alias("nearest")
-    borders = near(judged.where("NOT is_core"), cores).groupBy("CRASH_ID").agg(nearest)
+    # A position with only itself near is near no core.
+    borders = near(judged.where("NOT is_core AND n_near > 1"), cores, wide).groupBy("CRASH_ID").agg(nearest)
     members = cores.select("CRASH_ID", "cell", "is_core").unionByName(
         borders.select("CRASH_ID", F.col("nearest.other_cell").alias("cell"), F.lit(False).alias("is_core"))
     )
@@ -205,8 +212,10 @@ def position_clusters(positions: DataFrame, near_km: float, least_near: int = LE
 
 def crash_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups of crash positions; what counts as near shrinks as crashes grow in number."""
-    positions = current_crashes(read_table(spark, data_dir, "crashes")).where(on_earth())
-    positions = positions.select("CRASH_ID", "LATITUDE", "LONGITUDE")
+    crashes = read_table(spark, data_dir, "crashes").select("CRASH_ID", "RPT_RECEIVED_TS", "LATITUDE", "LONGITUDE")
+    path = f"{job_dir(spark, 'crash_clusters')}/positions"
+    current_crashes(crashes).where(on_earth()).select("CRASH_ID", "LATITUDE", "LONGITUDE").write.parquet(path)
+    positions = spark.read.parquet(path)
     return position_clusters(positions, 1000 / math.sqrt(max(1, positions.count())))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadlens.operators import connected_components
-from roadlens.plans import extracts, quality, units
+from roadlens.plans import extracts, places, quality, units
 from roadlens.schemas import SCHEMAS
 from roadlens.sources import read_table
 from roadlens.sources.tables import table_path
@@ -98,6 +98,16 @@ def test_cleaning_keeps_odd_rows_and_reads_each_table_three_times(spark, scratch
         assert sum(plan.count(f"{scratch_dir}/{name}.parquet") for plan in written_plans.values()) == 3
 
 
+def test_clusters_take_positions_from_one_narrow_read(spark, odd_dir, written_plans, monkeypatch):
+    counted, frame = [], type(spark.range(1))
+    count = frame.count
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(frame, "count", lambda self: counted.append(plan_of(self)) or count(self))
+    places.crash_clusters(spark, odd_dir)
+    (read,) = [plan for plan in (*written_plans.values(), *counted) if "/crashes.parquet" in plan]
+    assert "RPT_RECEIVED_TS" in read and "CNTY_NAME" not in read
+
+
 def test_components_broadcast_no_labels(spark, written_plans):
     edges = spark.range(50).select(F.col("id").alias("node"), (F.col("id") / 2).cast("int").alias("via"))
     connected_components(edges, "node", "via")

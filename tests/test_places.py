@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.distributions import binomial_upper
 from roadlens.functions.sphere import SphereGrid, distance_km
 from roadlens.plans import late_reports, places
+from roadlens.schemas import CRASHES
 from tests.compare import assert_same
 
 CASES = [
@@ -86,6 +87,20 @@ def test_cluster_job_on_odd_rows(spark, odd_dir):
     assert found.count() == found.select("CRASH_ID").distinct().count() > 0
 
 
+def test_clusters_go_by_the_latest_position_on_earth(spark, scratch_dir):
+    # Made-up deliveries: crash 1 comes twice, crash 6 moves away from the others, crash 8 loses its position.
+    places_of = [(1, 1, 30.0), (1, 1, 30.0), *((i, 1, 29.0) for i in (2, 3, 4, 5)), (6, 1, 29.0), (6, 2, -60.0),
+                 (7, 1, 33.0), (8, 1, 29.0), (8, 2, None), (9, 1, math.nan)]
+    rows = [{"CRASH_ID": i, "RPT_RECEIVED_TS": datetime(2020, 1, day), "LATITUDE": lat, "LONGITUDE": -97.0}
+            for i, day, lat in places_of]
+    crashes = spark.createDataFrame(rows, CRASHES)
+    crashes.write.parquet(f"{scratch_dir}/some/crashes.parquet")
+    found = places.crash_clusters(spark, f"{scratch_dir}/some").collect()
+    assert sorted(map(tuple, found)) == [*((i, 1, True) for i in (1, 2, 3, 4, 5)), (7, 1, False)]
+    crashes.limit(0).write.parquet(f"{scratch_dir}/none/crashes.parquet")
+    assert places.crash_clusters(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_binomial_tail():
     for n, p in [(1, 0.5), (7, 0.01), (200, 0.03), (5000, 0.4)]:
         mass = [math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(p) + (n - k) * math.log(1 - p)) for k in range(n + 1)]
