@@ -107,11 +107,11 @@ JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 def case_files(tables: dict[str, DataFrame]) -> DataFrame:
     """One nested row per reported crash: its current report, its place, and all that belongs to it."""
-    current = latest_versions(tables["crashes"], "CRASH_ID", "RPT_RECEIVED_TS")
+    report = ("CRASH_ID", "CRASH_DATE", "CRASH_SEV_ID", "CNTY_NAME")
+    # The latest version of a report moves with all columns it is given.
+    current = latest_versions(tables["crashes"].select(*report, "RPT_RECEIVED_TS"), "CRASH_ID", "RPT_RECEIVED_TS")
     place = ("CRASH_ID", "ROAD_SEG_ID", "WTHR_COND_ID", "SURF_COND_ID")
-    files = current.select("CRASH_ID", "CRASH_DATE", "CRASH_SEV_ID", "CNTY_NAME").join(
-        tables["crash_roads"].select(*place).distinct(), "CRASH_ID", "left"
-    )
+    files = current.select(*report).join(tables["crash_roads"].select(*place).distinct(), "CRASH_ID", "left")
     for name, table, fields in CASE_LISTS:
         # A set of structs keeps NULL values, which a set of plain values would leave out.
         rows = tables[table].groupBy("CRASH_ID").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias(name))

@@ -1,6 +1,7 @@
 """Whole rows of the crash tables are wide; jobs over all of them gather keys and hashes instead."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -98,6 +99,21 @@ def test_cleaning_keeps_odd_rows_and_reads_each_table_three_times(spark, scratch
         assert sum(plan.count(f"{scratch_dir}/{name}.parquet") for plan in written_plans.values()) == 3
 
 
+def test_case_files_take_only_their_columns_of_the_latest_report(spark, scratch_dir):
+    # Made-up deliveries: the later report of crash 1 lacks its county; crash 2 comes twice.
+    crashes = [(1, 1, "TRAVIS"), (1, 2, None), (2, 1, "HAYS"), (2, 1, "HAYS"), (None, 1, "HAYS")]
+    rows = {"crashes": [{"CRASH_ID": i, "RPT_RECEIVED_TS": datetime(2020, 1, day), "CNTY_NAME": county} for i, day, county in crashes]}
+    tables = {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in SCHEMAS.items()}
+    tables["crash_roads"] = spark.createDataFrame(
+        [(2, 7, None, "WET"), (2, 7, None, "WET")], "CRASH_ID long, ROAD_SEG_ID long, WTHR_COND_ID string, SURF_COND_ID string"
+    )
+    files = extracts.case_files(tables)
+    found = sorted(map(tuple, files.select("CRASH_ID", "CNTY_NAME", "ROAD_SEG_ID", "SURF_COND_ID", "units", "damages").collect()))
+    assert found == [(1, None, None, None, [], []), (2, "HAYS", 7, "WET", [], [])]
+    plan = files._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" in plan and "CITY_NAME" not in plan[plan.index("max_by") :].split("\n")[0]
+
+
 def test_clusters_take_positions_from_one_narrow_read(spark, odd_dir, written_plans, monkeypatch):
     counted, frame = [], type(spark.range(1))
     count = frame.count
